@@ -7,7 +7,7 @@ from tidemark.plans import messages, order_numbers, orders, purchases, quality,
 from tidemark.plans import reference_sql as R
 
 CASES = {
-    "ingest_orders": (orders.ingest_orders, R.INGEST_ORDERS, ("line_items",)),
+    "ingest_orders": (orders.ingest_orders, R.INGEST_ORDERS, ()),
     "dead_letter": (quality.dead_letter, R.DEAD_LETTER, ()),
     "skip_corrupt": (quality.skip_corrupt, R.SKIP_CORRUPT, ()),
     "error_budget": (quality.error_budget, R.ERROR_BUDGET, ()),

@@ -20,7 +20,7 @@ from tidemark.operators.joins import asof_lookup, replicated_lookup
 from tidemark.operators.scan import Spec, offset_block, running
 from tidemark.operators.tables import snapshot
 from tidemark.sources.decode import STORE_FIELDS, accepted, decode_orders, decode_stores, rejected
-from tidemark.sources.topics import distinct_records, read_topic
+from tidemark.sources.topics import decode_distinct, distinct_records, read_topic
 
 ORDER_ID = ["part_no", "log_offset"]
 ORDER_TYPE_BY_NAME = {"general_orders": "GENERAL", "restaurant_orders": "RESTAURANT"}
@@ -47,7 +47,8 @@ def decoded_orders(spark: SparkSession, base_dir: str, keep_payload: bool = Fals
     Decoding happens before the de-duplicating shuffle so that only typed,
     pruned columns cross the network, never the raw payloads.
     """
-    return distinct_records(decode_orders(read_topic(spark, base_dir, "order_log"), keep_payload), ORDER_ID)
+    raw = read_topic(spark, base_dir, "order_log")
+    return decode_distinct(raw, lambda df: decode_orders(df, keep_payload), ORDER_ID)
 
 
 def ingest_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def stream_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def store_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid store-table changes with a key: updates and deletions (invalid payloads skipped)."""
-    d = decode_stores(distinct_records(read_topic(spark, base_dir, "store_log"), ORDER_ID))
+    d = decode_distinct(read_topic(spark, base_dir, "store_log"), decode_stores, ORDER_ID)
     return d.filter(F.col("key").isNotNull() & F.col("reason").isNull()).drop("reason")
 
 
@@ -476,8 +477,7 @@ def split_branches(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from tidemark.sources.decode import order_branch_fields
 
-    raw = distinct_records(read_topic(spark, base_dir, "order_log"), ORDER_ID)
-    f = order_branch_fields(raw)
+    f = decode_distinct(read_topic(spark, base_dir, "order_log"), order_branch_fields, ORDER_ID)
     branch = (
         F.when(F.col("order_type") == "GENERAL", F.lit("general_orders"))
         .when(F.col("order_type") == "RESTAURANT", F.lit("restaurant_orders"))

@@ -97,7 +97,10 @@ snap AS (
 )"""
 
 INGEST_ORDERS = f"""WITH {_ORDERS}
-SELECT part_no, log_offset, order_id, location_id, final_amount, order_type, event_time, ts FROM acc"""
+SELECT part_no, log_offset, order_id, location_id, final_amount, order_type,
+       from_json(items, '[{{"item": "VARCHAR", "count": "INTEGER", "amount": "DECIMAL(18,2)"}}]') AS line_items,
+       event_time, ts
+FROM acc"""
 
 DEAD_LETTER = f"""WITH {_ORDERS}
 SELECT part_no, log_offset, key, payload, reason FROM cls WHERE reason IS NOT NULL"""
@@ -314,8 +317,6 @@ SUPPRESS_TIME_LIMIT = _sessions(60) + """,
 b AS (SELECT location_id, sid, max(et) AS emitted_at, count(*) AS n FROM s GROUP BY location_id, sid)
 SELECT location_id, emitted_at, sum(n) OVER (PARTITION BY location_id ORDER BY sid) AS order_count FROM b"""
 
-EXPORT_ORDERS_JSON = None
-
 # ------------------------------------------------------------------ word topics
 
 _WORDS = """
@@ -508,12 +509,3 @@ FROM ({STREAM_SOURCE}) WHERE payload IS NOT NULL AND octet_length(encode(payload
 TAP = f"""SELECT 'orders_in' AS label, count(*) AS records, count(*) FILTER (WHERE key IS NULL) AS null_keys,
        count(*) FILTER (WHERE payload IS NULL) AS null_payloads
 FROM ({STREAM_SOURCE})"""
-
-PROCESSED_ORDERS = None
-
-# Query name -> reference SQL, for the queries whose result can be stated exactly.
-BY_QUERY: dict[str, str] = {
-    name.lower(): sql
-    for name, sql in dict(globals()).items()
-    if name.isupper() and not name.startswith("_") and isinstance(sql, str) and name != "BY_QUERY"
-}

@@ -9,6 +9,8 @@ offsets and are kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -117,6 +119,29 @@ def distinct_records(df: DataFrame, name_or_cols: str | list[str]) -> DataFrame:
     return df.dropDuplicates(cols)
 
 
+def scan_partitions(df: DataFrame) -> int:
+    """Number of input splits of a scan (planning only, no job)."""
+    return df.rdd.getNumPartitions()
+
+
+def decode_distinct(raw: DataFrame, decode: Callable[[DataFrame], DataFrame], id_cols: list[str]) -> DataFrame:
+    """Decode records, then drop repeated identities.
+
+    Decoding runs before the de-duplicating shuffle, so only the narrow typed
+    columns cross the network; the de-duplicating aggregate also keeps later
+    filters on decoded fields from being pushed into the scan and re-parsing
+    the payload per condition.  When the input has fewer splits than the
+    session has cores (a few large files), rows are first spread round-robin
+    so that decoding runs in many tasks; with many input splits -- the normal
+    case at scale -- no extra shuffle is added.
+    """
+    spark = raw.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if scan_partitions(raw) < cores:
+        raw = raw.repartition(cores)
+    return decode(raw).dropDuplicates(id_cols)
+
+
 def read_records(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Distinct records of a landed topic."""
     return distinct_records(read_topic(spark, base_dir, name), name)
