@@ -130,6 +130,57 @@ def sliding_counts(
     )
 
 
+def session_summaries(
+    df: DataFrame,
+    key: str,
+    time_col: str,
+    gap: _dt.timedelta,
+    tiebreak: list[str],
+    slice_width: _dt.timedelta = _dt.timedelta(hours=1),
+) -> DataFrame:
+    """One row per session: ``key, session_start, session_end, count, count_through``.
+
+    A session is a maximal run of a key's rows whose consecutive times are at
+    most ``gap`` apart.  One ordered running pass gives every row the time and
+    number of rows before it; a row more than ``gap`` after its predecessor
+    starts a session.  A session then ends where the next one starts: its end
+    is the next start's predecessor time and its size the difference of
+    running counts -- computed on the start rows alone, which are far fewer
+    than the rows.  ``count_through`` counts the key's rows up to the
+    session's end, earlier sessions included.
+    """
+    order = [time_col, *tiebreak]
+    bucket = time_slice(time_col, to_micros(slice_width) // 1000)
+    r = running(
+        df.select(key, *order),
+        [key],
+        order,
+        bucket,
+        [Spec("max", time_col, "_prev_t"), Spec("count", F.lit(1), "_n_before")],
+        inclusive=False,
+    )
+    gap_us = F.lit(to_micros(gap))
+    is_start = F.col("_prev_t").isNull() | (F.unix_micros(F.col(time_col)) - F.unix_micros(F.col("_prev_t")) > gap_us)
+    starts = r.filter(is_start)
+    totals = df.groupBy(key).agg(F.count(F.lit(1)).alias("_total"), F.max(time_col).alias("_last_t"))
+    w = Window.partitionBy(key).orderBy(*order)
+    s = starts.select(
+        key,
+        F.col(time_col).alias("session_start"),
+        "_n_before",
+        F.lead("_prev_t").over(w).alias("_next_prev_t"),
+        F.lead("_n_before").over(w).alias("_next_n_before"),
+    ).join(totals, key)
+    through = F.coalesce(F.col("_next_n_before"), F.col("_total"))
+    return s.select(
+        key,
+        "session_start",
+        F.coalesce(F.col("_next_prev_t"), F.col("_last_t")).alias("session_end"),
+        (through - F.col("_n_before")).alias("count"),
+        through.alias("count_through"),
+    )
+
+
 def sessions(
     df: DataFrame,
     key: str,

@@ -253,8 +253,10 @@ def window_totals(
     by: tuple[str, ...] = ("order_type", "location_id"),
 ) -> tuple[DataFrame, Column]:
     """Count and revenue per key and window (open windows included), and the final stream time."""
-    o = with_event_time(ingest_orders(spark, base_dir))
-    final_time = W.max_time(o, "et")
+    orders = ingest_orders(spark, base_dir)
+    o = with_event_time(orders)
+    # The largest event time overall; partition-time fallbacks never exceed it.
+    final_time = W.max_time(orders, "event_time")
     t = counted_windows(o, size, grace).groupBy(*by, "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("final_amount").alias("revenue")
     )
@@ -492,21 +494,15 @@ def split_branches(spark: SparkSession, base_dir: str) -> DataFrame:
 def session_count(spark: SparkSession, base_dir: str, gap: _dt.timedelta = _dt.timedelta(minutes=5)) -> DataFrame:
     """Orders per store in sessions of activity ended by ``gap`` without an order."""
     o = with_event_time(ingest_orders(spark, base_dir)).select("part_no", "log_offset", "location_id", "et")
-    s = W.sessions(o, "location_id", "et", gap, ["part_no", "log_offset"])
-    return s.groupBy("location_id", "session_start").agg(
-        F.max("et").alias("session_end"), F.count(F.lit(1)).alias("order_count")
-    ).select("location_id", "session_start", "session_end", "order_count")
+    s = W.session_summaries(o, "location_id", "et", gap, ["part_no", "log_offset"])
+    return s.select("location_id", "session_start", "session_end", F.col("count").alias("order_count"))
 
 
 def suppress_time_limit(spark: SparkSession, base_dir: str, quiet: _dt.timedelta = _dt.timedelta(seconds=60)) -> DataFrame:
-    """A store's running order count, emitted only after a quiet period ends a burst."""
-    from pyspark.sql import Window
-
+    """A store's running order count, emitted only after a quiet period ends a burst of orders."""
     o = with_event_time(ingest_orders(spark, base_dir)).select("part_no", "log_offset", "location_id", "et")
-    s = W.sessions(o, "location_id", "et", quiet, ["part_no", "log_offset"])
-    bursts = s.groupBy("location_id", "session_start").agg(F.max("et").alias("emitted_at"), F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("location_id").orderBy("session_start").rowsBetween(Window.unboundedPreceding, 0)
-    return bursts.select("location_id", "emitted_at", F.sum("n").over(w).alias("order_count"))
+    s = W.session_summaries(o, "location_id", "et", quiet, ["part_no", "log_offset"])
+    return s.select("location_id", F.col("session_end").alias("emitted_at"), F.col("count_through").alias("order_count"))
 
 
 # ---------------------------------------------------------------- serialisation

@@ -101,16 +101,23 @@ def read_topic(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(topic_path(base_dir, name))
 
 
-def read_topic_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of the files of one topic in ``source_dir``.
-
-    The directory may hold a single ``<name>.parquet`` file or a folder of that
-    name with many part files; either way the declared schema is used.
+def read_topic_stream(
+    spark: SparkSession,
+    source_dir: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    glob: str | None = None,
+) -> DataFrame:
+    """Streaming read of the landed files of one topic in ``source_dir``.
+
+    ``glob`` selects the topic's files (default ``<name>*.parquet``, which
+    also matches a single ``<name>.parquet``); the declared schema is used,
+    never inference.  ``max_files_per_trigger`` bounds each micro-batch.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", "*.parquet").parquet(source_dir)
+    return reader.option("pathGlobFilter", glob or f"{name}*.parquet").parquet(source_dir)
 
 
 def distinct_records(df: DataFrame, name_or_cols: str | list[str]) -> DataFrame:
