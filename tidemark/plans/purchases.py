@@ -266,3 +266,55 @@ def processed_orders(spark: SparkSession, base_dir: str, now: Column | None = No
 
 def product_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return rejected(product_conformed(spark, base_dir))
+
+
+# ---------------------------------------------------------------- binary export
+
+# Field order and types of the CombinedOrder and ProcessedOrder record schemas.
+COMBINED_ORDER_FIELDS = [
+    ("electronic_order_id", "string"),
+    ("appliance_order_id", "string"),
+    ("appliance_id", "string"),
+    ("user_name", "string"),
+    ("time", "long"),
+]
+PROCESSED_ORDER_FIELDS = [("time_processed", "long"), ("product", "string")]
+
+
+def export_combined_orders_avro(spark: SparkSession, base_dir: str, schema_id: int = 1) -> DataFrame:
+    """Combined orders as registry-framed Avro values keyed by user id, ready for the output topic.
+
+    ``time`` carries the processing time; a missing user name takes the
+    schema's default, the empty string.
+    """
+    from tidemark.functions.avro import record, registry_framed
+
+    c = combined_orders(spark, base_dir)
+    values = {
+        "electronic_order_id": F.col("electronic_order_id"),
+        "appliance_order_id": F.col("appliance_order_id"),
+        "appliance_id": F.col("appliance_id"),
+        "user_name": F.coalesce(F.col("user_name"), F.lit("")),
+        "time": F.col("time_processed"),
+    }
+    body = record([(kind, values[name]) for name, kind in COMBINED_ORDER_FIELDS])
+    return c.select(
+        "appliance_part_no",
+        "appliance_log_offset",
+        "electronic_part_no",
+        "electronic_log_offset",
+        F.col("user_id").alias("key"),
+        registry_framed(schema_id, body).alias("value"),
+    )
+
+
+def export_processed_orders_avro(spark: SparkSession, base_dir: str, schema_id: int = 2) -> DataFrame:
+    """Processed orders as registry-framed ProcessedOrder values, keys unchanged."""
+    from tidemark.functions.avro import record, registry_framed
+
+    p = processed_orders(spark, base_dir)
+    keys = read_records(spark, base_dir, "product_orders").select("part_no", "log_offset", "key")
+    body = record([("long", F.col("time_processed")), ("string", F.col("product"))])
+    return p.join(keys, ["part_no", "log_offset"]).select(
+        "part_no", "log_offset", "key", registry_framed(schema_id, body).alias("value")
+    )
