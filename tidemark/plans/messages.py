@@ -59,3 +59,8 @@ def messages_as_json(upper: DataFrame) -> DataFrame:
         "key",
         F.to_json(body, {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS"}).alias("payload"),
     )
+
+
+def uppercase_messages_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The upper-cased messages as JSON payloads for the output topic."""
+    return messages_as_json(uppercase_messages(spark, base_dir))
