@@ -24,7 +24,9 @@ def test_views_survive_restart(spark, sf001):
     landing = f"{base}/landing"
     paths = J.AppPaths(f"{base}/app")
     raw = read_topic(spark, sf001, "order_log")
-    half = F.col("log_offset") % 2 == 0
+    # Land in arrival order: the first half of every partition's offsets, then the rest.
+    top = raw.select(F.max("log_offset")).scalar()
+    half = F.col("log_offset") * 2 <= top
     raw.filter(half).write.parquet(landing)
     J._finish(J.run_revenue_view(spark, landing, paths, glob="*.parquet", max_files=1))
     first = J.read_revenue_view(spark, paths).count()
