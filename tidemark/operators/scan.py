@@ -9,13 +9,15 @@ of all records, becomes a single straggler.
 :func:`running` splits each group into ordered buckets (offset blocks or time
 slices, any expression monotone in the order):
 
-1. aggregate every ``(group, bucket)`` -- partial aggregation, one small row each;
-2. an exclusive prefix over the buckets of a group, on that small table;
-3. a window within ``(group, bucket)`` combined with the bucket's prefix.
-
-The join of step 3 is an equi-join on ``(group, bucket)``, the same
-partitioning the within-bucket window needs, so it adds no extra exchange;
-adaptive execution broadcasts the bucket table when its measured size allows.
+1. one shuffle on ``(group, bucket)`` and one window pass give every row its
+   running value within the bucket and the bucket's total;
+2. an exclusive prefix over the buckets of a group, on the small table of
+   bucket totals;
+3. that prefix joined back on ``(group, bucket)`` and combined.
+
+Both uses of the shuffled rows share one exchange, so the input is computed
+once; adaptive execution broadcasts the bucket table when its measured size
+allows.
 """
 
 from __future__ import annotations
@@ -54,13 +56,22 @@ def running(
 ) -> DataFrame:
     """Add running aggregates over rows before (and, if ``inclusive``, at) each row.
 
-    ``order`` must be unique within a group; ``bucket`` must not decrease along
-    it.  ``max``/``min``/``sum``/``last`` are null when no earlier value exists;
+    ``by`` columns and ``bucket`` must not be null (rows where they are would
+    be dropped); ``order`` must be unique within a group; ``bucket`` must not
+    decrease along it.
+    ``max``/``min``/``sum``/``last`` are null when no earlier value exists;
     ``count`` is 0.
+
+    The input is shuffled once, on ``(group, bucket)``: one window pass yields
+    both the running value within the bucket and the bucket's total; the
+    totals (one row per bucket, no further shuffle of the rows) get an
+    exclusive prefix per group and are joined back on ``(group, bucket)``.
     """
-    d = df.withColumn(_BK, bucket)
-    # Step 1: one row per (group, bucket).
-    bucket_aggs = []
+    # A non-nullable bucket keeps inferred not-null filters identical in both uses of x.
+    d = df.withColumn(_BK, F.coalesce(bucket, F.lit(0).cast("long")))
+    wb = Window.partitionBy(*by, _BK)
+    ww = wb.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    within, totals = [], []
     for i, s in enumerate(specs):
         c = s.col()
         if s.kind == "max":
@@ -75,9 +86,16 @@ def running(
             a = F.max(_ordered(order, c))
         else:
             raise ValueError(f"unknown running aggregate {s.kind!r}")
-        bucket_aggs.append(a.alias(f"_b{i}"))
-    bt = d.groupBy(*by, _BK).agg(*bucket_aggs)
-    # Step 2: exclusive prefix over the buckets of each group (small table).
+        within.append(a.over(ww).alias(f"_w{i}"))
+        totals.append(a.over(wb).alias(f"_t{i}"))
+    x = d.select(*d.columns, *within, *totals)
+    # One row per (group, bucket); x is already partitioned on these columns.  The
+    # hash reads every column so that both uses of x keep the same columns and
+    # share one shuffle (otherwise pruning would give this branch its own).
+    bt = x.groupBy(*by, _BK).agg(
+        *[F.first(f"_t{i}").alias(f"_b{i}") for i in range(len(specs))],
+        F.max(F.xxhash64(*[F.col(c) for c in d.columns])).alias("_shared"),
+    )
     wp = Window.partitionBy(*by).orderBy(_BK).rowsBetween(Window.unboundedPreceding, -1)
     prefix = []
     for i, s in enumerate(specs):
@@ -89,29 +107,24 @@ def running(
         else:
             p = F.sum(b).over(wp)
         prefix.append(p.alias(f"_p{i}"))
-    bt = bt.select(*[F.col(c).alias(f"_g_{c}") for c in by], F.col(_BK).alias("_g_bk"), *prefix)
-    cond = [d[c].eqNullSafe(bt[f"_g_{c}"]) for c in by] + [d[_BK] == bt["_g_bk"]]
-    j = d.join(bt, cond, "left")
-    # Step 3: within the bucket, combined with its prefix.
-    ww = Window.partitionBy(*by, _BK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    bt = bt.select(*by, _BK, *prefix)
+    j = x.join(bt, [*by, _BK], "inner")
     outs = []
     for i, s in enumerate(specs):
-        c = s.col()
+        w = F.col(f"_w{i}")
         p = F.col(f"_p{i}")
         if s.kind == "max":
-            r = F.greatest(F.max(c).over(ww), p)
+            r = F.greatest(w, p)
         elif s.kind == "min":
-            r = F.least(F.min(c).over(ww), p)
+            r = F.least(w, p)
         elif s.kind == "sum":
-            w = F.sum(c).over(ww)
             r = F.when(w.isNull() & p.isNull(), F.lit(None)).otherwise(F.coalesce(w, F.lit(0)) + F.coalesce(p, F.lit(0)))
         elif s.kind == "count":
-            r = F.count(c).over(ww) + F.coalesce(p, F.lit(0))
+            r = w + F.coalesce(p, F.lit(0))
         else:
-            r = F.coalesce(F.max(_ordered(order, c)).over(ww), p)["v"]
+            r = F.coalesce(w, p)["v"]
         outs.append(r.alias(s.out))
-    keep = [F.col(c) for c in df.columns]
-    return j.select(*keep, *outs)
+    return j.select(*[F.col(c) for c in df.columns], *outs)
 
 
 def offset_block(offset_col: str = "log_offset", block: int = 1 << 20) -> Column:
