@@ -45,10 +45,11 @@ def stream_source(spark: SparkSession, base_dir: str) -> DataFrame:
 def materialize_order_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Maintain the count, revenue and window views as streams; return the count view."""
     paths = J.AppPaths(run_dir(spark, "order-views"))
+    J._finish(J.run_decode(spark, base_dir, paths))
     qs = [
-        J.run_revenue_view(spark, base_dir, paths),
-        J.run_window_view(spark, base_dir, paths, "window_count_view", J.COUNT_WINDOW, J.COUNT_GRACE),
-        J.run_window_view(spark, base_dir, paths, "window_revenue_view", J.REVENUE_WINDOW, _dt.timedelta(0)),
+        J.run_revenue_view(spark, None, paths),
+        J.run_window_view(spark, None, paths, "window_count_view", J.COUNT_WINDOW, J.COUNT_GRACE),
+        J.run_window_view(spark, None, paths, "window_revenue_view", J.REVENUE_WINDOW, _dt.timedelta(0)),
     ]
     for q in qs:
         J._finish(q)

@@ -45,9 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        d = tempfile.mkdtemp(prefix="tidemark-")
-        spark.sparkContext.setCheckpointDir(d)
-        spark.conf.set(CHECKPOINT_CONF, d)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 

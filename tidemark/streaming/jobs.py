@@ -4,7 +4,8 @@ Each job reads landed topic files as a stream with the declared schema,
 applies the same decoding as the batch jobs, and writes through checkpointed
 queries, so that a stop and restart changes no output:
 
-* ingest -- accepted orders and the quarantine, one folder per micro-batch;
+* decode -- the order topic decoded once into a typed table of accepted
+  orders and rejects (the quarantine), written by an exactly-once file sink;
 * store table -- every valid store change; the snapshot is the latest per key;
 * count and revenue view -- running totals per (order_type, location_id),
   each batch upserting the keys it changed;
@@ -62,15 +63,47 @@ def _finish(q: StreamingQuery) -> None:
         raise q.exception()
 
 
-def order_stream(spark: SparkSession, source_dir: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Distinct order records as a stream; copies of a record within the delay are dropped."""
+def decoded_order_stream(
+    spark: SparkSession, source_dir: str, glob: str | None = None, max_files: int | None = None, keep_payload: bool = False
+) -> DataFrame:
+    """Decoded order records as a stream, copies of a record within the delay dropped.
+
+    Decoding comes before the de-duplication, as in the batch jobs: filters on
+    decoded fields then stop at the de-duplication instead of being copied
+    into the decoding expressions.
+    """
     raw = read_topic_stream(spark, source_dir, "order_log", max_files, glob)
-    return raw.withWatermark("ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(ORDER_ID)
+    d = decode_orders(raw, keep_payload=keep_payload)
+    return d.withWatermark("ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(ORDER_ID)
+
+
+def decoded_schema(spark: SparkSession):
+    """Schema of decoded order records (the typed table written by :func:`run_decode`)."""
+    from tidemark.sources.topics import SCHEMAS
+
+    return decode_orders(spark.createDataFrame([], SCHEMAS["order_log"]), keep_payload=True).schema
+
+
+def run_decode(spark: SparkSession, source_dir: str, paths: AppPaths, glob: str | None = None, max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Decode the order topic once into a typed table (accepted rows and rejects with a reason).
+
+    The raw payload is kept only for rejects.  The file sink's commit log makes
+    the table exactly-once; downstream streams read it instead of decoding again.
+    """
+    d = decoded_order_stream(spark, source_dir, glob, max_files, keep_payload=True)
+    d = d.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    writer = d.writeStream.format("parquet").option("path", paths.out("decoded"))
+    return _run(writer, paths.checkpoint("decode"), available_now)
+
+
+def decoded_table_stream(spark: SparkSession, paths: AppPaths) -> DataFrame:
+    """The typed order table as a stream (only committed files are read)."""
+    return spark.readStream.schema(decoded_schema(spark)).parquet(paths.out("decoded"))
 
 
 def run_ingest(spark: SparkSession, source_dir: str, paths: AppPaths, glob: str | None = None, max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Accepted orders and the quarantine, written per micro-batch."""
-    decoded = decode_orders(order_stream(spark, source_dir, glob, max_files), keep_payload=True)
+    decoded = decoded_order_stream(spark, source_dir, glob, max_files, keep_payload=True)
     writer = decoded.writeStream.foreachBatch(
         fanout_writer(
             {
@@ -90,9 +123,21 @@ def run_store_table(spark: SparkSession, source_dir: str, paths: AppPaths, glob:
     return _run(changes.writeStream.foreachBatch(batch_writer(paths.out("store_changes"))), paths.checkpoint("stores"), available_now)
 
 
-def run_revenue_view(spark: SparkSession, source_dir: str, paths: AppPaths, glob: str | None = None, max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Running count and revenue per (order_type, location_id); each batch upserts changed keys."""
-    orders = accepted(decode_orders(order_stream(spark, source_dir, glob, max_files)))
+def run_revenue_view(
+    spark: SparkSession,
+    source_dir: str | None,
+    paths: AppPaths,
+    glob: str | None = None,
+    max_files: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Running count and revenue per (order_type, location_id); each batch upserts changed keys.
+
+    Reads the topic in ``source_dir``, or the typed table of :func:`run_decode`
+    when ``source_dir`` is None.
+    """
+    src = decoded_table_stream(spark, paths) if source_dir is None else decoded_order_stream(spark, source_dir, glob, max_files)
+    orders = accepted(src)
     totals = orders.groupBy("order_type", "location_id").agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("final_amount").alias("revenue")
     )
@@ -100,15 +145,18 @@ def run_revenue_view(spark: SparkSession, source_dir: str, paths: AppPaths, glob
     return _run(writer, paths.checkpoint("revenue_view"), available_now)
 
 
-def _windowed(spark: SparkSession, source_dir: str, size: _dt.timedelta, grace: _dt.timedelta, glob: str | None, max_files: int | None) -> DataFrame:
-    raw = read_topic_stream(spark, source_dir, "order_log", max_files, glob)
-    orders = accepted(decode_orders(raw))
-    et = orders.withColumn("et", F.coalesce(F.col("event_time"), F.col("ts")))
+def _windowed(spark: SparkSession, source_dir: str | None, paths: AppPaths, size: _dt.timedelta, grace: _dt.timedelta, glob: str | None, max_files: int | None) -> DataFrame:
+    delay = f"{int(grace.total_seconds())} seconds"
+    if source_dir is None:
+        typed = decoded_table_stream(spark, paths).withColumn("et", F.coalesce(F.col("event_time"), F.col("ts")))
+        orders = accepted(typed.withWatermark("et", delay))
+    else:
+        raw = read_topic_stream(spark, source_dir, "order_log", max_files, glob)
+        decoded = decode_orders(raw).withColumn("et", F.coalesce(F.col("event_time"), F.col("ts")))
+        orders = accepted(decoded.withWatermark("et", delay).dropDuplicatesWithinWatermark(ORDER_ID))
     secs = int(size.total_seconds())
     return (
-        et.withWatermark("et", f"{int(grace.total_seconds())} seconds")
-        .dropDuplicatesWithinWatermark(ORDER_ID)
-        .groupBy("order_type", "location_id", F.window("et", f"{secs} seconds"))
+        orders.groupBy("order_type", "location_id", F.window("et", f"{secs} seconds"))
         .agg(F.count(F.lit(1)).alias("order_count"), F.sum("final_amount").alias("revenue"))
         .select(
             "order_type",
@@ -123,7 +171,7 @@ def _windowed(spark: SparkSession, source_dir: str, size: _dt.timedelta, grace:
 
 def run_window_view(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: str | None,
     paths: AppPaths,
     name: str,
     size: _dt.timedelta,
@@ -134,7 +182,7 @@ def run_window_view(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Window totals: every update (open windows included) or, with ``final_only``, closed windows."""
-    w = _windowed(spark, source_dir, size, grace, glob, max_files)
+    w = _windowed(spark, source_dir, paths, size, grace, glob, max_files)
     mode = "append" if final_only else "update"
     writer = w.writeStream.outputMode(mode).foreachBatch(batch_writer(paths.out(name)))
     return _run(writer, paths.checkpoint(name), available_now)
@@ -143,11 +191,14 @@ def run_window_view(
 # ---------------------------------------------------------------- readers of the outputs
 
 def read_orders(spark: SparkSession, paths: AppPaths) -> DataFrame:
-    return read_batches(spark, paths.out("orders")).drop("batch_id").dropDuplicates(ORDER_ID)
+    """Accepted orders of the typed table."""
+    return accepted(spark.read.parquet(paths.out("decoded"))).drop("payload", "key")
 
 
 def read_quarantine(spark: SparkSession, paths: AppPaths) -> DataFrame:
-    return read_batches(spark, paths.out("quarantine")).drop("batch_id").dropDuplicates(ORDER_ID)
+    """Rejected order records with their raw payload and reason."""
+    d = spark.read.parquet(paths.out("decoded"))
+    return d.filter(F.col("reason").isNotNull()).select("part_no", "log_offset", "key", "payload", "reason")
 
 
 def read_revenue_view(spark: SparkSession, paths: AppPaths) -> DataFrame:
@@ -183,17 +234,20 @@ REVENUE_WINDOW = _dt.timedelta(seconds=15)
 def run_order_application(spark: SparkSession, source_dir: str, paths: AppPaths, glob: dict[str, str] | None = None, max_files: int | None = None) -> None:
     """Run every stream of the order application until the available input is processed.
 
+    The order topic is decoded once into the typed table (accepted orders and
+    quarantine); the count, revenue and window views stream from that table.
     Restarting with the same ``paths`` continues from the checkpoints.
     """
     og = (glob or {}).get("order_log")
     sg = (glob or {}).get("store_log")
-    queries = [
-        run_store_table(spark, source_dir, paths, sg),
-        run_ingest(spark, source_dir, paths, og, max_files),
-        run_revenue_view(spark, source_dir, paths, og, max_files),
-        run_window_view(spark, source_dir, paths, "window_count_view", COUNT_WINDOW, COUNT_GRACE, glob=og, max_files=max_files),
-        run_window_view(spark, source_dir, paths, "window_count_final", COUNT_WINDOW, COUNT_GRACE, final_only=True, glob=og, max_files=max_files),
-        run_window_view(spark, source_dir, paths, "window_revenue_view", REVENUE_WINDOW, _dt.timedelta(0), glob=og, max_files=max_files),
+    first = [run_store_table(spark, source_dir, paths, sg), run_decode(spark, source_dir, paths, og, max_files)]
+    for q in first:
+        _finish(q)
+    views = [
+        run_revenue_view(spark, None, paths),
+        run_window_view(spark, None, paths, "window_count_view", COUNT_WINDOW, COUNT_GRACE),
+        run_window_view(spark, None, paths, "window_count_final", COUNT_WINDOW, COUNT_GRACE, final_only=True),
+        run_window_view(spark, None, paths, "window_revenue_view", REVENUE_WINDOW, _dt.timedelta(0)),
     ]
-    for q in queries:
+    for q in views:
         _finish(q)
