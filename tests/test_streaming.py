@@ -37,3 +37,28 @@ def test_views_survive_restart(spark, sf001):
     cols = ["order_type", "location_id", "order_count", "revenue"]
     assert first > 0
     assert _rows(J.read_revenue_view(spark, paths), cols) == _rows(orders.revenue_view(spark, sf001), cols)
+
+
+def test_keyed_state_snapshots_equal_batch(spark, sf001):
+    from tidemark.plans import purchases
+    from tidemark.session import run_dir
+    from tidemark.streaming import stateful
+    from tidemark.streaming.sinks import read_view
+
+    d = run_dir(spark, "snapshots-test")
+    q = stateful.run_price_snapshots(spark, sf001, f"{d}/out", f"{d}/ck")
+    q.awaitTermination()
+    cols = ["part_no", "tick_time", "key", "total"]
+
+    def norm(df):
+        return sorted((p, t, k, round(v, 6)) for p, t, k, v in df.select(*cols).collect())
+
+    assert norm(stateful.read_snapshots(spark, f"{d}/out")) == norm(purchases.processor_price_snapshots(spark, sf001))
+    q = stateful.run_partition_totals(spark, sf001, f"{d}/totals", f"{d}/ck2")
+    q.awaitTermination()
+    got = read_view(spark, f"{d}/totals", ["part_no", "key"])
+    want = purchases.keyed_state_total(spark, sf001)
+    key = ["part_no", "key", "total"]
+    assert sorted((p, k, round(t, 6)) for p, k, t in got.select(*key).collect()) == sorted(
+        (p, k, round(t, 6)) for p, k, t in want.select(*key).collect()
+    )
