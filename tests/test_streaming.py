@@ -62,3 +62,16 @@ def test_keyed_state_snapshots_equal_batch(spark, sf001):
     assert sorted((p, k, round(t, 6)) for p, k, t in got.select(*key).collect()) == sorted(
         (p, k, round(t, 6)) for p, k, t in want.select(*key).collect()
     )
+
+
+def test_streamed_pairs_equal_batch(spark, sf001):
+    from tidemark.plans import purchases
+    from tidemark.session import run_dir
+    from tidemark.streaming import pairing
+
+    d = run_dir(spark, "pairs-test")
+    q = pairing.run_combined_orders(spark, sf001, f"{d}/out", f"{d}/ck")
+    q.awaitTermination()
+    cols = ["appliance_part_no", "appliance_log_offset", "electronic_part_no", "electronic_log_offset",
+            "user_id", "appliance_order_id", "appliance_id", "electronic_order_id", "user_name"]
+    assert _rows(pairing.read_combined(spark, f"{d}/out"), cols) == _rows(purchases.combined_orders(spark, sf001), cols)
