@@ -75,3 +75,24 @@ def test_streamed_pairs_equal_batch(spark, sf001):
     cols = ["appliance_part_no", "appliance_log_offset", "electronic_part_no", "electronic_log_offset",
             "user_id", "appliance_order_id", "appliance_id", "electronic_order_id", "user_name"]
     assert _rows(pairing.read_combined(spark, f"{d}/out"), cols) == _rows(purchases.combined_orders(spark, sf001), cols)
+
+
+def test_streamed_ingest_equals_batch(spark, sf001):
+    from tidemark.plans import messages, purchases
+    from tidemark.session import run_dir
+    from tidemark.streaming import ingest
+    from tidemark.streaming.sinks import read_batches
+
+    d = run_dir(spark, "ingest-test")
+    ingest.run_uppercase_messages(spark, sf001, f"{d}/msg", f"{d}/msg_bad", f"{d}/ck1").awaitTermination()
+    got = read_batches(spark, f"{d}/msg").drop("batch_id")
+    want = messages.uppercase_messages_json(spark, sf001)
+    assert _rows(got, want.columns) == _rows(want, want.columns)
+    bad = read_batches(spark, f"{d}/msg_bad").drop("batch_id")
+    assert _rows(bad, ["source_topic", "part_no", "log_offset", "reason"]) == _rows(
+        messages.message_rejects(spark, sf001), ["source_topic", "part_no", "log_offset", "reason"])
+    ingest.run_electronic_ingest(spark, sf001, f"{d}/el", f"{d}/el_bad", f"{d}/ck2").awaitTermination()
+    got = read_batches(spark, f"{d}/el").drop("batch_id")
+    want = purchases.ingest_electronic_orders(spark, sf001)
+    assert _rows(got, want.columns) == _rows(want, want.columns)
+    assert read_batches(spark, f"{d}/el_bad").filter("reason like 'missing:%'").count() == purchases.electronic_rejects(spark, sf001).count()
