@@ -131,7 +131,9 @@ def scan_partitions(df: DataFrame) -> int:
     return df.rdd.getNumPartitions()
 
 
-def decode_distinct(raw: DataFrame, decode: Callable[[DataFrame], DataFrame], id_cols: list[str]) -> DataFrame:
+def decode_distinct(
+    raw: DataFrame, decode: Callable[[DataFrame], DataFrame], id_cols: list[str], spread: int = 8
+) -> DataFrame:
     """Decode records, then drop repeated identities.
 
     Decoding runs before the de-duplicating shuffle, so only the narrow typed
@@ -139,13 +141,16 @@ def decode_distinct(raw: DataFrame, decode: Callable[[DataFrame], DataFrame], id
     filters on decoded fields from being pushed into the scan and re-parsing
     the payload per condition.  When the input has fewer splits than the
     session has cores (a few large files), rows are first spread round-robin
-    so that decoding runs in many tasks; with many input splits -- the normal
-    case at scale -- no extra shuffle is added.
+    over at most ``spread`` times as many tasks, so that decoding runs in
+    parallel without turning a tiny topic into thousands of empty tasks on a
+    large cluster; with many input splits -- the normal case at scale -- no
+    extra shuffle is added.
     """
     spark = raw.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if scan_partitions(raw) < cores:
-        raw = raw.repartition(cores)
+    splits = scan_partitions(raw)
+    if splits < cores:
+        raw = raw.repartition(min(cores, splits * spread))
     return decode(raw).dropDuplicates(id_cols)
 
 
