@@ -81,12 +81,19 @@ def decode_orders(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
     """
     env = ["part_no", "log_offset", "key", "ts"] + (["payload"] if keep_payload else [])
     v = F.col("_v")
-    parsed = raw.select(*env, F.col("payload").isNull().alias("_null"), F.try_parse_json(F.col("payload")).alias("_v"))
+    parsed = raw.select(
+        *env,
+        F.col("payload").isNull().alias("_null"),
+        F.try_parse_json(F.col("payload")).alias("_v"),
+        # A parsed payload is an object exactly when it opens with a brace;
+        # cheaper than rendering the schema of the whole parsed value.
+        F.col("payload").rlike(r"^[ \t\n\r]*\{").alias("_brace"),
+    )
     fields = parsed.select(
         *env,
         "_null",
         v.isNull().alias("_bad_json"),
-        _kind(v).startswith("OBJECT").alias("_obj"),
+        F.col("_brace").alias("_obj"),
         _kind(_get(v, "$.orderId")).alias("_oid_k"),
         F.try_variant_get(v, "$.orderId", "int").alias("_oid"),
         _kind(_get(v, "$.locationId")).alias("_loc_k"),
