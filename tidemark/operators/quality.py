@@ -22,7 +22,7 @@ def reject_counts(rejects: DataFrame, by: list[str]) -> DataFrame:
     return rejects.groupBy(*by).agg(F.count(F.lit(1)).alias("skipped"))
 
 
-def error_budget_report(errors: DataFrame, budget: int, partition_col: str = "part_no", offset_col: str = "log_offset", block: int = 1 << 20) -> DataFrame:
+def error_budget_report(errors: DataFrame, budget: int, partition_col: str = "part_no", offset_col: str = "log_offset", block: int = 1 << 13) -> DataFrame:
     """Per partition: error count, and the offset of the first error beyond the budget.
 
     The rank of each error within its partition comes from an ordered running

@@ -127,7 +127,7 @@ def running(
     return j.select(*[F.col(c) for c in df.columns], *outs)
 
 
-def offset_block(offset_col: str = "log_offset", block: int = 1 << 20) -> Column:
+def offset_block(offset_col: str = "log_offset", block: int = 1 << 13) -> Column:
     """Bucket of consecutive offsets: monotone in offset order."""
     return F.floor(F.col(offset_col) / F.lit(block)).cast("long")
 

@@ -24,7 +24,7 @@ def stream_time(
     partition_col: str = "part_no",
     offset_col: str = "log_offset",
     inclusive: bool = True,
-    block: int = 1 << 20,
+    block: int = 1 << 13,
 ) -> DataFrame:
     """Largest ``time_col`` of the same topic partition up to each record's offset."""
     return running(

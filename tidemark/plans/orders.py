@@ -190,7 +190,7 @@ def revenue_all_types(view: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- event time and lateness
 
-def with_event_time(orders: DataFrame, block: int = 1 << 20) -> DataFrame:
+def with_event_time(orders: DataFrame, block: int = 1 << 13) -> DataFrame:
     """Event time with partition-time fallback, and the partition's stream time.
 
     ``et`` is the order time when present, else the largest event time of

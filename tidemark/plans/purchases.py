@@ -121,7 +121,7 @@ def hourly_price_final(spark: SparkSession, base_dir: str, grace: _dt.timedelta
 
 
 def processor_price_snapshots(
-    spark: SparkSession, base_dir: str, every: _dt.timedelta = SNAPSHOT_EVERY, block: int = 1 << 20
+    spark: SparkSession, base_dir: str, every: _dt.timedelta = SNAPSHOT_EVERY, block: int = 1 << 13
 ) -> DataFrame:
     """Per partition, every ``every`` of stream time, the price totals of all keys seen so far.
 
