@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, duck
-from tidemark.plans import messages, order_numbers, orders, purchases, quality, queries, words
+from tidemark.plans import messages, orders, purchases, quality, queries, words
 from tidemark.plans import reference_sql as R
 
 CASES = {
