@@ -209,6 +209,7 @@ def with_event_time(orders: DataFrame, block: int = 1 << 13) -> DataFrame:
 
 
 def event_time_local(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each accepted order's event time: its local time at -06:00, else the partition time."""
     o = with_event_time(ingest_orders(spark, base_dir))
     return o.select("part_no", "log_offset", F.col("et").alias("event_time"), "source")
 

@@ -45,6 +45,7 @@ def electronic_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sum_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total electronic-order price per product key."""
     e = ingest_electronic_orders(spark, base_dir).filter(F.col("key").isNotNull())
     return e.groupBy("key").agg(F.sum("price").alias("total"))
 
@@ -71,6 +72,7 @@ def running_price_total(
 
 
 def event_time_epoch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each accepted electronic order's event time from its epoch-millisecond payload field."""
     return ingest_electronic_orders(spark, base_dir).select("part_no", "log_offset", "key", "event_time", "ts")
 
 

@@ -21,48 +21,60 @@ WINDOW_RANGE = (_dt.datetime(2026, 5, 5, 0, 0, 0), _dt.datetime(2026, 5, 5, 6, 0
 
 
 def counts_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order count of every store for general orders, from the count view."""
     return O.counts_by_type(O.count_view(spark, base_dir), DEFAULT_TYPE)
 
 
 def count_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order count of store store_1000 for general orders."""
     return O.count_by_location(O.count_view(spark, base_dir), DEFAULT_TYPE, DEFAULT_STORE)
 
 
 def counts_all_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order counts of every store for both types, tagged with the type."""
     return O.counts_all_types(O.count_view(spark, base_dir))
 
 
 def revenue_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order count and revenue of every store for restaurant orders, from the revenue view."""
     return O.revenue_by_type(O.revenue_view(spark, base_dir), "restaurant_orders")
 
 
 def revenue_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order count and revenue of store store_1000 for general orders."""
     return O.revenue_by_location(O.revenue_view(spark, base_dir), DEFAULT_TYPE, DEFAULT_STORE)
 
 
 def revenue_all_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order count and revenue of every store for both types, tagged with the type."""
     return O.revenue_all_types(O.revenue_view(spark, base_dir))
 
 
 def window_counts_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """60 s window counts of general orders per store, open windows included."""
     return O.window_counts_by_type(O.window_count_view(spark, base_dir), DEFAULT_TYPE)
 
 
 def window_counts_all_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """60 s window counts of both types per store, open windows included."""
     return O.window_counts_all_types(O.window_count_view(spark, base_dir))
 
 
 def window_counts_between(spark: SparkSession, base_dir: str) -> DataFrame:
+    """60 s window counts whose start lies between two UTC instants, both inclusive."""
     return O.window_counts_between(O.window_count_view(spark, base_dir), *WINDOW_RANGE)
 
 
 def window_revenue_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """15 s window count and revenue of general orders per store, open windows included."""
     return O.window_revenue_by_type(O.window_revenue_view(spark, base_dir), DEFAULT_TYPE)
 
 
 def window_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """60 s window counts with their bounds also as US Central wall-clock time."""
     return O.window_bounds(O.window_count_view(spark, base_dir))
 
 
 def unwindow_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final 15 s window counts keyed by type and store alone, window columns removed."""
     return O.unwindow_key(O.store_window_counts(spark, base_dir))

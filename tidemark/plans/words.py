@@ -36,6 +36,7 @@ def word_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- aggregates
 
 def count_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per key of the word topic (null keys and values are not aggregated)."""
     return word_stream(spark, base_dir).groupBy("key").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -100,6 +101,7 @@ def latest_long_words_changelog(spark: SparkSession, base_dir: str, min_len: int
 
 
 def table_table_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current abbreviation and current description of every letter live in both tables."""
     a = topic_table(spark, base_dir, "abbreviations").filter(F.col("value").isNotNull())
     d = topic_table(spark, base_dir, "descriptions").filter(F.col("value").isNotNull())
     return a.select("key", F.col("value").alias("abbreviation")).join(
@@ -159,6 +161,7 @@ def _word_times(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tumbling_count(spark: SparkSession, base_dir: str, size: _dt.timedelta = _dt.timedelta(seconds=5)) -> DataFrame:
+    """Final word counts per key and epoch-aligned window, late records dropped, closed windows only."""
     w = _word_times(spark, base_dir)
     final = W.max_time(word_stream(spark, base_dir), "ts")
     c = W.drop_late(W.tumbling(w, "ts", size)).groupBy("key", "window_start", "window_end").agg(
@@ -173,6 +176,7 @@ def hopping_count(
     size: _dt.timedelta = _dt.timedelta(seconds=5),
     step: _dt.timedelta = _dt.timedelta(seconds=3),
 ) -> DataFrame:
+    """Final word counts per key in overlapping windows (size 5 s, advance 3 s), late drops per window."""
     w = _word_times(spark, base_dir)
     final = W.max_time(word_stream(spark, base_dir), "ts")
     c = W.drop_late(W.hopping(w, "ts", size, step)).groupBy("key", "window_start", "window_end").agg(
@@ -228,13 +232,16 @@ def _stream_stream(spark: SparkSession, base_dir: str, how: str) -> DataFrame:
 
 
 def stream_stream_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every same-key pair of an abbreviation and a description at most 5 s apart."""
     return _stream_stream(spark, base_dir, "inner")
 
 
 def stream_stream_left_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The interval join, plus abbreviations that find no description within 5 s."""
     return _stream_stream(spark, base_dir, "left")
 
 
 def stream_stream_outer_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The interval join, plus unmatched records of both sides."""
     return _stream_stream(spark, base_dir, "full")
 
