@@ -3,6 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, duck
+from tests.conftest import data_dir
 from tidemark.plans import messages, orders, purchases, quality, queries, words
 from tidemark.plans import reference_sql as R
 
@@ -84,7 +85,24 @@ def con(sf001):
     return duck(sf001)
 
 
+@pytest.fixture(scope="module")
+def odd():
+    return data_dir("odd")
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd):
+    return duck(odd)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, sf001, con, name):
     job, sql, ignore = CASES[name]
     assert_same(job(spark, sf001), con, sql, ignore)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, odd, odd_con, name):
+    """The same comparison on a small copy of the tables full of nulls, repeats and repeated keys."""
+    job, sql, ignore = CASES[name]
+    assert_same(job(spark, odd), odd_con, sql, ignore)
