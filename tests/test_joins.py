@@ -58,3 +58,26 @@ def test_asof_lookup_brute_force(spark, how):
         if how == "left" or value is not None:
             want[e] = value
     assert got == want
+
+
+@pytest.mark.parametrize("slice_s", [11, 600])
+def test_sliding_counts_brute_force(spark, slice_s):
+    from tidemark.operators.windows import sliding_counts
+
+    rnd = random.Random(slice_s)
+    rows = [(rnd.choice(["hot", "hot", "a", "b"]), rnd.randrange(0, 120_000)) for _ in range(300)]
+    df = spark.createDataFrame([(k, _t(t)) for k, t in rows], "k string, ts timestamp")
+    d = 5000
+    out = sliding_counts(df, "k", "ts", dt.timedelta(milliseconds=d), dt.timedelta(seconds=slice_s)).collect()
+    got = {(r.k, round((r.window_start.astimezone(UTC) - T0).total_seconds() * 1000)): r["count"] for r in out}
+    want = {}
+    by_key = {}
+    for k, t in rows:
+        by_key.setdefault(k, []).append(t)
+    for k, ts in by_key.items():
+        for t in ts:
+            want[(k, t - d)] = sum(1 for u in ts if t - d <= u <= t)
+            n = sum(1 for u in ts if t + 1 <= u <= t + 1 + d)
+            if n:
+                want[(k, t + 1)] = n
+    assert got == want
