@@ -45,3 +45,27 @@ def test_running_matches_sequential(spark, seed, inclusive, width):
     )
     res = {(r.g, r.o): (r.mx, r.sm, r.cnt, r.last) for r in got.collect()}
     assert res == _expected(rows, inclusive)
+
+
+def test_session_tags_agree_with_summaries(spark):
+    import datetime as dt
+
+    from tidemark.operators.windows import session_summaries, sessions
+
+    rnd = random.Random(5)
+    t0 = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    rows = [(rnd.choice(["hot", "hot", "x"]), i, t0 + dt.timedelta(seconds=rnd.randrange(0, 4 * 3600))) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, off long, t timestamp")
+    gap = dt.timedelta(minutes=5)
+    tagged = sessions(df, "k", "t", gap, ["off"], slice_width=dt.timedelta(minutes=20))
+    from_tags = sorted(
+        (r.k, r.session_start, r["count"]) for r in tagged.groupBy("k", "session_start").count().collect()
+    )
+    summ = session_summaries(df, "k", "t", gap, ["off"], slice_width=dt.timedelta(minutes=20))
+    assert from_tags == sorted((r.k, r.session_start, r["count"]) for r in summ.collect())
+    # Sessions are separated by more than the gap and joined within it.
+    by_key = {}
+    for k, _, t in rows:
+        by_key.setdefault(k, []).append(t)
+    expected = sum(1 + sum(1 for a, b in zip(sorted(ts), sorted(ts)[1:]) if b - a > gap) for ts in by_key.values())
+    assert len(from_tags) == expected
