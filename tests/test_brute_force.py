@@ -201,3 +201,24 @@ def test_combined_orders_brute_force(spark, sf001):
     got = [(r.appliance_part_no, r.appliance_log_offset, r.electronic_part_no, r.electronic_log_offset, r.user_name)
            for r in purchases.combined_orders(spark, sf001).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    def snapshot(df):
+        cols = [F.unix_micros(c.name).alias(c.name) if isinstance(c.dataType, T.TimestampType)
+                else F.col(c.name).cast("string").alias(c.name) for c in df.schema]
+        return sorted(map(tuple, df.select(*cols).collect()), key=repr)
+
+    jobs = [orders.event_time_local, queries.window_bounds, orders.export_orders_json, queries.window_counts_between]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = [snapshot(j(spark, sf001)) for j in jobs]
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = [snapshot(j(spark, sf001)) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other
