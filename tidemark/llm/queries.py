@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate
-from tidemark.session import stored
+from tidemark.llm import credentials, decontaminate, packing, topk, warc
+from tidemark.session import run_dir, stored
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,3 +27,44 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(table(spark, folder, "documents"), tokenizer)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the three basic kinds, a digest of their spans, and all spans."""
+    found = credentials.find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    basic = [rule.kind for rule in (credentials.ASSIGN, credentials.ACCESS, credentials.HEX)]
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in basic],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(basic))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, equal ones once, and list the records that read back."""
+    archive = run_dir(spark, "warc")
+    files = stored(warc.write_archives(warc.with_revisits(table(spark, folder, "pages")), archive), "warc-files")
+    records = warc.read_archives(files, archive)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 vectors with the largest integer inner product for every hundredth vector."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    vectors = table(spark, folder, "embeddings").filter(finite).select("vec_id", whole.alias("vector"))
+    return topk.top_k(vectors.filter(F.col("vec_id") % 100 == 0), vectors, 10)
