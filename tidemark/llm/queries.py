@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import credentials, decontaminate, packing, topk, warc
+from tidemark.llm import credentials, decontaminate, language_model, packing, quality, topk, toxicity, warc
 from tidemark.session import run_dir, stored
 
 
@@ -68,3 +68,34 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
     vectors = table(spark, folder, "embeddings").filter(finite).select("vec_id", whole.alias("vector"))
     return topk.top_k(vectors.filter(F.col("vec_id") % 100 == 0), vectors, 10)
+
+
+def remainder(id_column: str, by: int) -> Column:
+    """CRC-32 of the id as text, modulo ``by``: splits documents into folds that never change."""
+    return F.crc32(F.col(id_column).cast("string").cast("binary")) % by
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from labelled ones outside the held-out fold."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = quality.fit_quality(docs, labels.filter(remainder("doc_id", 5) != 0))
+    return _predicted(quality.score_quality(docs, model), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from labelled ones outside the held-out fold."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = toxicity.fit_toxicity(docs, labels.filter(remainder("doc_id", 5) != 0))
+    return _predicted(toxicity.score_toxicity(docs, model), 0.5)
+
+
+def _predicted(scores: DataFrame, threshold: float) -> DataFrame:
+    return scores.select("doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a language model learned from six of seven folds."""
+    docs = table(spark, folder, "documents").withColumn("held_out", remainder("doc_id", 7) == 2)
+    model = language_model.fit_language_model(docs.filter(~F.col("held_out")))
+    scores = language_model.score_texts(docs, model)
+    return scores.select("doc_id", (remainder("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -26,6 +26,7 @@ BLANKS = np.where(_IS_BLANK, 0, _LOWER.astype(np.uint16) + 1)
 LETTERS = np.where(_IS_LETTER, _LOWER.astype(np.uint16) + 1, 0)
 
 CHUNK_BYTES = 1 << 21
+CHUNK_ROWS = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -58,19 +59,20 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches with at most ``limit`` bytes of text each; a longer text comes alone and whole."""
+    """Slices with at most ``limit`` bytes of text and CHUNK_ROWS rows each; a longer text comes alone and whole."""
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0
         while start < batch.num_rows:
             before = size[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(size, before + limit, "right")))
+            stop = min(stop, start + CHUNK_ROWS)
             yield batch.slice(start, stop - start)
             start = stop
 
 
-def word_spans(raw: np.ndarray, at: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of every word, and per text the number of the first word (n + 1 numbers), and the words' first bytes."""
+def word_spans(raw: np.ndarray, at: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hash of every word, the n + 1 word offsets of the n texts, and where each word starts and stops in ``raw``."""
     code = codes[raw]
     inside = code != 0
     first, last = inside.copy(), inside.copy()
@@ -84,13 +86,12 @@ def word_spans(raw: np.ndarray, at: np.ndarray, codes: np.ndarray) -> tuple[np.n
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(code * up[: len(raw)], out=sums[1:])
     hashes = mix((sums[stop] - sums[start]) * down[start]) if len(start) else np.zeros(0, np.uint64)
-    return hashes, np.searchsorted(start, at), start
+    return hashes, np.searchsorted(start, at), start, stop
 
 
 def word_hashes(texts: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts in order, and the n + 1 word offsets of the n texts."""
-    hashes, bounds, _ = word_spans(*utf8(texts), codes)
-    return hashes, bounds
+    return word_spans(*utf8(texts), codes)[:2]
 
 
 def hash_word(word: str, codes: np.ndarray = BLANKS) -> int:
