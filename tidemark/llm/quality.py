@@ -112,7 +112,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", samp
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """(doc_id, score) for every document, score being the share of good neighbours; a null text is an empty one."""
+    """The documents with ``score``, the share of good neighbours; a null text is an empty one."""
+    fields = [f for f in docs.schema if f.name != "score"]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + ", score double"
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,6 +123,6 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             for start in range(0, chunk.num_rows, 512):
                 part = chunk.slice(start, 512)
                 vectors = _unit(_weighted(term_counts(part.column("text"))) @ m.projection)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(vote(vectors, m))], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(vote(vectors, m))], [*part.schema.names, "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+    return docs.select(*[f"`{f.name}`" for f in fields]).mapInArrow(score, schema)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import credentials, decontaminate, language_model, packing, quality, topk, toxicity, warc
+from tidemark.llm import credentials, decontaminate, language_model, near_copies as copies, packing, quality, topk, toxicity, warc
 from tidemark.session import run_dir, stored
 
 
@@ -77,7 +77,7 @@ def remainder(id_column: str, by: int) -> Column:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from labelled ones outside the held-out fold."""
-    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    docs, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
     model = quality.fit_quality(docs, labels.filter(remainder("doc_id", 5) != 0))
     return _predicted(quality.score_quality(docs, model), 0.3)
 
@@ -99,3 +99,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = language_model.fit_language_model(docs.filter(~F.col("held_out")))
     scores = language_model.score_texts(docs, model)
     return scores.select("doc_id", (remainder("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles are at least 85 % alike."""
+    return copies.near_copy_groups(table(spark, folder, "documents")).withColumnRenamed("n_ngrams", "n_shingles")
