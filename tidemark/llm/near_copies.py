@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.words import BLANKS, mix, shingles, text_chunks, word_hashes
 from tidemark.session import stored
 
-BLOCK_NGRAMS = 4_000_000
+BLOCK_NGRAMS = 8_000_000
 FILTER_BITS = 1 << 24
 
 
@@ -49,6 +49,13 @@ def _spare(n: Column, percent: int) -> Column:
     return F.floor(n * (100 - percent) / 100)
 
 
+def _can_link(x: Column, y: Column, percent: int) -> Column:
+    """Whether two sets of n n-grams, ``alone`` of which no other set has, leave room for the similarity."""
+    both = F.least(x["n"] - x["alone"], y["n"] - y["alone"])
+    either = F.greatest(x["n"] + y["alone"], y["n"] + x["alone"])
+    return both * 100 >= either * percent
+
+
 def _shared_counts(blocks: DataFrame) -> DataFrame:
     """(key, shared): how many n-grams of each set some other set has, summed over (block, keys, sizes, ngrams) blocks."""
 
@@ -199,21 +206,20 @@ def near_copy_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> Data
     described, sets = _copies(docs, words, percent)
     rare = _rare(sets, percent)
 
-    member = F.struct("alone", "key", "n")
-    centre = rare.groupBy("ngram").agg(F.min(member).alias("centre"))
-    fits = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
-    pair = [F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")]
-    first = rare.join(centre, "ngram").select("key", "n", F.col("centre.key").alias("other"), F.col("centre.n").alias("m"))
-    first = stored(first.filter((F.col("key") != F.col("other")) & fits(F.col("n"), F.col("m"))).select(*pair).distinct(), "pairs")
+    pair = [F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b")]
+    possible = _can_link(F.struct("n", "alone"), F.col("other"), percent)
+    centre = rare.groupBy("ngram").agg(F.min(F.struct("alone", "key", "n")).alias("other"))
+    first = rare.join(centre, "ngram").filter((F.col("key") != F.col("other.key")) & possible)
+    first = stored(first.select(*pair).distinct(), "pairs")
     links = stored(_similar(first, sets, percent), "links")
     groups = connected(links)
 
     grouped = rare.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     open_ = grouped.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("ngram")
-    grouped = stored(grouped.join(open_, "ngram", "left_semi").select("ngram", "key", "n", "component"), "open-lists")
-    others = grouped.select("ngram", F.col("key").alias("other"), F.col("n").alias("m"), F.col("component").alias("apart"))
-    rest = grouped.join(others, "ngram").filter((F.col("key") < F.col("other")) & (F.col("component") != F.col("apart")) & fits(F.col("n"), F.col("m")))
-    rest = rest.select(*pair).distinct().join(first, ["a", "b"], "left_anti")
+    grouped = stored(grouped.join(open_, "ngram", "left_semi"), "open-lists")
+    others = grouped.select("ngram", F.struct("key", "n", "alone", "component").alias("other"))
+    apart = (F.col("key") < F.col("other.key")) & (F.col("component") != F.col("other.component"))
+    rest = grouped.join(others, "ngram").filter(apart & possible).select(*pair).distinct().join(first, ["a", "b"], "left_anti")
     groups = connected(links.unionAll(_similar(rest, sets, percent)))
 
     keyed = described.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
