@@ -28,7 +28,7 @@ from tidemark.session import stored
 
 CONTEXTS = 1024
 ENDING = 3
-BUCKET_BYTES = 64 << 20  # of text for each bucket of words
+BUCKET_BYTES = 32 << 20  # of text for each bucket of words
 CHUNK_BYTES = 8 << 20
 ROUNDS, BURN_IN, SAMPLES = 2, 2, 4
 STRENGTH = 1.0
