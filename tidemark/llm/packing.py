@@ -11,8 +11,11 @@ Each piece then looks its place up by its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,18 +32,45 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 KNOWN_WORDS = 500_000
 
 
+# Latin letters, and ASCII punctuation after them other than an apostrophe.
+_PLAIN = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u017F]+)([!-&(-/:-@\[-`{-~]*)")
+
+
 class WordEncoder:
     """Token ids of texts, for tokenizers that drop white space: each distinct word is encoded once and remembered."""
 
     def __init__(self, tokenizer: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        # Some tokenizers hand their model letters in lower case, as the characters that stand for their bytes.
+        letters = [c for c in map(chr, range(0x41, 0x180)) if _PLAIN.fullmatch(c)]
+        self.letters = {ord(c): self._prepared(c) for c in letters}
+        self.plain = self._prepared("Ab\u00c9z;.") == [*self._prepared("ab\u00e9z"), *self._prepared(";.")] and self._prepared("Ab") == ["ab"]
+        self.letters = {c: "".join(prepared) for c, prepared in self.letters.items()}
         self.forget()
 
+    def _prepared(self, text: str) -> list[str]:
+        """The pieces of a text that reach the tokenizer's model."""
+        t = self.tokenizer
+        text = t.normalizer.normalize_str(text) if t.normalizer else text
+        return [piece for piece, _ in t.pre_tokenizer.pre_tokenize_str(text)] if t.pre_tokenizer else [text]
+
     def forget(self) -> None:
         self.number: dict[str, int] = {}
+        self.parts: dict[str, list[int]] = {"": []}
         self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
+    def _encode_word(self, word: str) -> list[int]:
+        plain = _PLAIN.fullmatch(word) if self.plain else None
+        if not plain:
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        letters, marks = plain[1].translate(self.letters), plain[2]
+        if letters not in self.parts:
+            self.parts[letters] = [token.id for token in self.tokenizer.model.tokenize(letters)]
+        if marks not in self.parts:
+            self.parts[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
+        return self.parts[letters] + self.parts[marks]
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and how many each text has."""
         if len(self.number) > KNOWN_WORDS:
@@ -53,10 +83,10 @@ class WordEncoder:
             words += own
         new = [w for w in dict.fromkeys(words) if w not in self.number]
         if new:
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            encoded = [self._encode_word(w) for w in new]
             self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
             self.lengths = np.r_[self.lengths, [len(x) for x in encoded]].astype(np.int64)
-            self.ids = np.r_[self.ids, np.fromiter((i for x in encoded for i in x), np.uint32)]
+            self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32)]
         number = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
         starts = np.cumsum(self.lengths) - self.lengths
         each = self.lengths[number]
@@ -64,6 +94,12 @@ class WordEncoder:
         return self.ids[gather(starts[number], each)], np.bincount(text_of, each, len(texts)).astype(np.int64)
 
 
+@lru_cache(1)
+def _encoder(tokenizer: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process."""
+    return WordEncoder(tokenizer)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0, keep_ids: bool = False) -> DataFrame:
     """Every document's tokens and a closing ``end_id``, cut into pieces of ``capacity``; only a last piece is shorter.
 
@@ -75,7 +111,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = _encoder(shared.value)
         for chunk in text_chunks(batches):
             ids, counts = encoder.encode([t or "" for t in chunk.column("text").to_pylist()])
             ends = np.cumsum(counts)
