@@ -96,3 +96,29 @@ def test_streamed_ingest_equals_batch(spark, sf001):
     want = purchases.ingest_electronic_orders(spark, sf001)
     assert _rows(got, want.columns) == _rows(want, want.columns)
     assert read_batches(spark, f"{d}/el_bad").filter("reason like 'missing:%'").count() == purchases.electronic_rejects(spark, sf001).count()
+
+
+def test_no_record_is_lost_or_repeated_over_many_files(spark, sf001):
+    """Eight partitions land in eight files, newest first, and a copy of old records lands days later."""
+    base = tempfile.mkdtemp(prefix="tidemark-files-")
+    raw = read_topic(spark, sf001, "order_log").withColumn("part_no", F.pmod(F.xxhash64("ts", "log_offset"), F.lit(8)).cast("int"))
+    raw = raw.dropDuplicates(["part_no", "log_offset"])
+    raw.write.parquet(f"{base}/all")
+    raw = spark.read.parquet(f"{base}/all")
+    for part in range(7, -1, -1):
+        raw.filter(F.col("part_no") == part).coalesce(1).write.mode("append").parquet(f"{base}/in/order_log.parquet")
+    cols = ["part_no", "log_offset", "key", "payload", "ts"]
+    streams.run_stream_sink(spark, f"{base}/in", f"{base}/out", f"{base}/checkpoint", max_files=1)
+    assert _rows(streams.read_sink(spark, f"{base}/out"), cols) == _rows(raw, cols)
+    raw.orderBy("ts").limit(500).write.mode("append").parquet(f"{base}/in/order_log.parquet")
+    streams.run_stream_sink(spark, f"{base}/in", f"{base}/out", f"{base}/checkpoint", max_files=1)
+    assert _rows(streams.read_sink(spark, f"{base}/out"), cols) == _rows(raw, cols)
+
+
+def test_impossible_dates_are_rejected(spark):
+    from tidemark.sources.decode import decode_orders
+
+    order = '{"orderId": 1, "locationId": "s", "finalAmount": 1.5, "orderType": "GENERAL", "orderedDateTime": "2026-02-%sT10:00:00"}'
+    rows = [(0, i, "k", order % day) for i, day in enumerate(("28", "30"))]
+    raw = spark.createDataFrame(rows, "part_no int, log_offset long, key string, payload string").withColumn("ts", F.timestamp_seconds(F.lit(0)))
+    assert [r.reason for r in decode_orders(raw).orderBy("log_offset").collect()] == [None, "invalid_field"]

@@ -27,7 +27,8 @@ def to_micros(delta: _dt.timedelta | int) -> int:
 
 
 def is_iso_local(text: Column) -> Column:
-    return text.rlike(ISO_LOCAL_PATTERN)
+    """Whether the text is an ISO local date-time that exists: 30 February does not."""
+    return text.rlike(ISO_LOCAL_PATTERN) & text.try_cast("timestamp_ntz").isNotNull()
 
 
 def local_text_to_instant(text: Column, offset: str = ORDER_TIME_OFFSET) -> Column:

@@ -23,16 +23,13 @@ ORDER_ID = ["part_no", "log_offset"]
 def run_stream_sink(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, glob: str | None = None, max_files: int | None = None) -> None:
     """Copy the order topic's distinct records to ``out_dir``, exactly once per record."""
     src = read_topic_stream(spark, source_dir, "order_log", max_files, glob)
-    dedup = src.withWatermark("ts", J.DEDUP_DELAY).dropDuplicatesWithinWatermark(ORDER_ID)
-    q = dedup.writeStream.foreachBatch(batch_writer(out_dir)).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q = src.writeStream.foreachBatch(batch_writer(out_dir, record_id=ORDER_ID)).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     J._finish(q)
 
 
 def read_sink(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Records written by :func:`run_stream_sink`, one per identity."""
-    return read_batches(spark, out_dir).drop("batch_id").dropDuplicates(ORDER_ID).select(
-        "part_no", "log_offset", "key", "payload", "ts"
-    )
+    """Records as :func:`run_stream_sink` wrote them."""
+    return read_batches(spark, out_dir).select("part_no", "log_offset", "key", "payload", "ts")
 
 
 def stream_source(spark: SparkSession, base_dir: str) -> DataFrame:

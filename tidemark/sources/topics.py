@@ -110,14 +110,13 @@ def read_topic_stream(
 ) -> DataFrame:
     """Streaming read of the landed files of one topic in ``source_dir``.
 
-    ``glob`` selects the topic's files (default ``<name>*.parquet``, which
-    also matches a single ``<name>.parquet``); the declared schema is used,
-    never inference.  ``max_files_per_trigger`` bounds each micro-batch.
+    ``glob`` selects the topic's files, or folders of part files (default
+    ``<name>*.parquet``); the declared schema is used, never inference.  ``max_files_per_trigger`` bounds each micro-batch.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", glob or f"{name}*.parquet").parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{glob or f'{name}*.parquet'}")
 
 
 def distinct_records(df: DataFrame, name_or_cols: str | list[str]) -> DataFrame:

@@ -1,9 +1,8 @@
 """Streaming ingest with quarantine for the message and purchase topics.
 
-Each job reads a topic as a stream with its declared schema, drops copies of a
-record within the de-duplication delay, classifies every record, and writes
-accepted rows and rejects to two outputs from the same micro-batch,
-idempotently per batch id.
+Each job reads a topic as a stream with its declared schema, classifies every
+record, and writes accepted rows and rejects to two outputs from the same
+micro-batch, idempotently per batch id and each record once.
 """
 
 from __future__ import annotations
@@ -18,8 +17,6 @@ from tidemark.sources.decode import accepted, conform_electronic_orders, decode_
 from tidemark.sources.topics import IDENTITY, read_topic_stream
 from tidemark.streaming.sinks import fanout_writer
 
-DEDUP_DELAY = "1 day"
-
 
 def run_split(
     classified: DataFrame,
@@ -28,10 +25,11 @@ def run_split(
     ok_dir: str,
     bad_dir: str,
     checkpoint: str,
+    record_id: list[str],
 ) -> StreamingQuery:
     """Write accepted and rejected rows of a classified stream to two outputs."""
     writer = classified.writeStream.foreachBatch(
-        fanout_writer({"accepted": (lambda d: ok(accepted(d)), ok_dir), "rejected": (lambda d: bad(rejected(d)), bad_dir)})
+        fanout_writer({"accepted": (lambda d: ok(accepted(d)), ok_dir), "rejected": (lambda d: bad(rejected(d)), bad_dir)}, record_id)
     )
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
@@ -41,7 +39,7 @@ def run_uppercase_messages(spark: SparkSession, source_dir: str, out_dir: str, q
     from tidemark.plans.messages import guarded_upper, messages_as_json
 
     raw = read_topic_stream(spark, source_dir, "message_log")
-    decoded = decode_messages(raw).withWatermark("ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(IDENTITY["message_log"])
+    decoded = decode_messages(raw)
 
     def ok(d: DataFrame) -> DataFrame:
         upper = d.select(
@@ -53,14 +51,12 @@ def run_uppercase_messages(spark: SparkSession, source_dir: str, out_dir: str, q
     def bad(d: DataFrame) -> DataFrame:
         return d.select("source_topic", "part_no", "log_offset", "key", "payload", "reason")
 
-    return run_split(decoded, ok, bad, out_dir, quarantine_dir, checkpoint)
+    return run_split(decoded, ok, bad, out_dir, quarantine_dir, checkpoint, IDENTITY["message_log"])
 
 
 def run_electronic_ingest(spark: SparkSession, source_dir: str, out_dir: str, quarantine_dir: str, checkpoint: str) -> StreamingQuery:
     """Electronic orders conformed to their schema: typed table of accepted rows, rejects with the missing field."""
     raw = read_topic_stream(spark, source_dir, "electronic_orders")
-    conformed = conform_electronic_orders(raw).withWatermark("ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(
-        IDENTITY["electronic_orders"]
-    )
+    conformed = conform_electronic_orders(raw)
     cols = ["part_no", "log_offset", "key", "order_id", "electronic_id", "user_id", "price", "time", "event_time", "ts"]
-    return run_split(conformed, lambda d: d.select(*cols), lambda d: d, out_dir, quarantine_dir, checkpoint)
+    return run_split(conformed, lambda d: d.select(*cols), lambda d: d, out_dir, quarantine_dir, checkpoint, IDENTITY["electronic_orders"])

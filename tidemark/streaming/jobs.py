@@ -33,9 +33,6 @@ from tidemark.sources.topics import read_topic_stream
 from tidemark.streaming.sinks import batch_writer, fanout_writer, read_batches, read_view
 
 ORDER_ID = ["part_no", "log_offset"]
-# Copies of a record (re-landed files) arriving within this much event time are dropped;
-# it must exceed how late records arrive, or the watermark would drop late records.
-DEDUP_DELAY = "1 day"
 
 
 @dataclass(frozen=True)
@@ -66,15 +63,8 @@ def _finish(q: StreamingQuery) -> None:
 def decoded_order_stream(
     spark: SparkSession, source_dir: str, glob: str | None = None, max_files: int | None = None, keep_payload: bool = False
 ) -> DataFrame:
-    """Decoded order records as a stream, copies of a record within the delay dropped.
-
-    Decoding comes before the de-duplication, as in the batch jobs: filters on
-    decoded fields then stop at the de-duplication instead of being copied
-    into the decoding expressions.
-    """
-    raw = read_topic_stream(spark, source_dir, "order_log", max_files, glob)
-    d = decode_orders(raw, keep_payload=keep_payload)
-    return d.withWatermark("ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(ORDER_ID)
+    """Decoded order records as a stream; copies of a record are left to the writer (``record_id``)."""
+    return decode_orders(read_topic_stream(spark, source_dir, "order_log", max_files, glob), keep_payload=keep_payload)
 
 
 def decoded_schema(spark: SparkSession):
@@ -87,18 +77,20 @@ def decoded_schema(spark: SparkSession):
 def run_decode(spark: SparkSession, source_dir: str, paths: AppPaths, glob: str | None = None, max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Decode the order topic once into a typed table (accepted rows and rejects with a reason).
 
-    The raw payload is kept only for rejects.  The file sink's commit log makes
-    the table exactly-once; downstream streams read it instead of decoding again.
+    The raw payload is kept only for rejects.  Each record is written once,
+    whenever its copies land; the other streams read this table instead of
+    decoding again.
     """
     d = decoded_order_stream(spark, source_dir, glob, max_files, keep_payload=True)
     d = d.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-    writer = d.writeStream.format("parquet").option("path", paths.out("decoded"))
+    writer = d.writeStream.foreachBatch(batch_writer(paths.out("decoded"), record_id=ORDER_ID))
     return _run(writer, paths.checkpoint("decode"), available_now)
 
 
 def decoded_table_stream(spark: SparkSession, paths: AppPaths) -> DataFrame:
-    """The typed order table as a stream (only committed files are read)."""
-    return spark.readStream.schema(decoded_schema(spark)).parquet(paths.out("decoded"))
+    """The typed order table as a stream; start it once :func:`run_decode` has ended."""
+    schema = decoded_schema(spark)
+    return spark.readStream.schema(schema).parquet(paths.out("decoded")).select(schema.names)
 
 
 def run_ingest(spark: SparkSession, source_dir: str, paths: AppPaths, glob: str | None = None, max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
@@ -109,7 +101,8 @@ def run_ingest(spark: SparkSession, source_dir: str, paths: AppPaths, glob: str
             {
                 "accepted": (lambda d: accepted(d).drop("payload", "key"), paths.out("orders")),
                 "quarantine": (lambda d: rejected(d).select("part_no", "log_offset", "key", "payload", "reason"), paths.out("quarantine")),
-            }
+            },
+            record_id=ORDER_ID,
         )
     )
     return _run(writer, paths.checkpoint("ingest"), available_now)
@@ -118,9 +111,9 @@ def run_ingest(spark: SparkSession, source_dir: str, paths: AppPaths, glob: str
 def run_store_table(spark: SparkSession, source_dir: str, paths: AppPaths, glob: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Valid store changes (updates and deletions), written per micro-batch."""
     raw = read_topic_stream(spark, source_dir, "store_log", None, glob)
-    d = decode_stores(raw.withWatermark("ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(ORDER_ID))
+    d = decode_stores(raw)
     changes = d.filter(F.col("key").isNotNull() & F.col("reason").isNull()).drop("reason")
-    return _run(changes.writeStream.foreachBatch(batch_writer(paths.out("store_changes"))), paths.checkpoint("stores"), available_now)
+    return _run(changes.writeStream.foreachBatch(batch_writer(paths.out("store_changes"), record_id=ORDER_ID)), paths.checkpoint("stores"), available_now)
 
 
 def run_revenue_view(
@@ -133,11 +126,12 @@ def run_revenue_view(
 ) -> StreamingQuery:
     """Running count and revenue per (order_type, location_id); each batch upserts changed keys.
 
-    Reads the topic in ``source_dir``, or the typed table of :func:`run_decode`
-    when ``source_dir`` is None.
+    Reads the typed table of :func:`run_decode`, and first decodes what the
+    topic in ``source_dir`` has new, unless that is None.
     """
-    src = decoded_table_stream(spark, paths) if source_dir is None else decoded_order_stream(spark, source_dir, glob, max_files)
-    orders = accepted(src)
+    if source_dir is not None:
+        _finish(run_decode(spark, source_dir, paths, glob, max_files))
+    orders = accepted(decoded_table_stream(spark, paths))
     totals = orders.groupBy("order_type", "location_id").agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("final_amount").alias("revenue")
     )
@@ -147,13 +141,10 @@ def run_revenue_view(
 
 def _windowed(spark: SparkSession, source_dir: str | None, paths: AppPaths, size: _dt.timedelta, grace: _dt.timedelta, glob: str | None, max_files: int | None) -> DataFrame:
     delay = f"{int(grace.total_seconds())} seconds"
-    if source_dir is None:
-        typed = decoded_table_stream(spark, paths).withColumn("et", F.coalesce(F.col("event_time"), F.col("ts")))
-        orders = accepted(typed.withWatermark("et", delay))
-    else:
-        raw = read_topic_stream(spark, source_dir, "order_log", max_files, glob)
-        decoded = decode_orders(raw).withColumn("et", F.coalesce(F.col("event_time"), F.col("ts")))
-        orders = accepted(decoded.withWatermark("et", delay).dropDuplicatesWithinWatermark(ORDER_ID))
+    if source_dir is not None:
+        _finish(run_decode(spark, source_dir, paths, glob, max_files))
+    typed = decoded_table_stream(spark, paths).withColumn("et", F.coalesce(F.col("event_time"), F.col("ts")))
+    orders = accepted(typed.withWatermark("et", delay))
     secs = int(size.total_seconds())
     return (
         orders.groupBy("order_type", "location_id", F.window("et", f"{secs} seconds"))

@@ -19,16 +19,36 @@ from pyspark.sql import functions as F
 BATCH_COL = "batch_id"
 
 
-def batch_writer(out_dir: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing each batch to ``out_dir/batch_id=<id>`` (replace on replay)."""
+def batch_writer(out_dir: str, fmt: str = "parquet", record_id: list[str] | None = None) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function writing each batch to ``out_dir/batch_id=<id>`` (replace on replay).
+
+    With ``record_id``, each record is written once however late a copy of it
+    lands: copies within the batch are dropped, and so are records that an
+    earlier batch wrote.  Of those, only files that overlap the batch's
+    offsets are read.
+    """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").format(fmt).save(f"{out_dir.rstrip('/')}/{BATCH_COL}={batch_id}")
+        target = f"{out_dir.rstrip('/')}/{BATCH_COL}={batch_id}"
+        if record_id is None:
+            df.write.mode("overwrite").format(fmt).save(target)
+            return
+        df = df.persist()
+        try:
+            new = df.dropDuplicates(record_id)
+            if batch_id > 0:
+                low, high = df.select(F.min("log_offset"), F.max("log_offset")).first()
+                written = df.sparkSession.read.format(fmt).load(out_dir)
+                written = written.filter((F.col(BATCH_COL) < batch_id) & F.col("log_offset").between(low, high))
+                new = new.join(written.select(*record_id), record_id, "left_anti").select(df.columns)
+            new.write.mode("overwrite").format(fmt).save(target)
+        finally:
+            df.unpersist()
 
     return write
 
 
-def fanout_writer(targets: dict[str, tuple[Callable[[DataFrame], DataFrame], str]]) -> Callable[[DataFrame, int], None]:
+def fanout_writer(targets: dict[str, tuple[Callable[[DataFrame], DataFrame], str]], record_id: list[str] | None = None) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function sending one batch to several outputs, each idempotent.
 
     ``targets`` maps a name to ``(transform, out_dir)``; the batch is cached
@@ -39,7 +59,7 @@ def fanout_writer(targets: dict[str, tuple[Callable[[DataFrame], DataFrame], str
         df.persist()
         try:
             for transform, out_dir in targets.values():
-                batch_writer(out_dir)(transform(df), batch_id)
+                batch_writer(out_dir, record_id=record_id)(transform(df), batch_id)
         finally:
             df.unpersist()
 
