@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ from tidemark.session import stored
 
 CONTEXTS = 1024
 ENDING = 3
-BUCKET_BYTES = 32 << 20  # of text for each bucket of words
+BUCKET_BYTES = 16 << 20  # of text for each bucket of words
 CHUNK_BYTES = 8 << 20
 ROUNDS, BURN_IN, SAMPLES = 2, 2, 4
 STRENGTH = 1.0
@@ -155,18 +156,25 @@ def sample_bucket(pairs: np.ndarray, n: np.ndarray, seating: Seating, seed: int,
     return tuple(sums)
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[SimpleNamespace, list[pa.Array]]]:
+    """Each row with its binary values as buffers, which are not copied, and as columns of one value."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            columns = batch.slice(i, 1).columns
+            yield SimpleNamespace(**{n: c[0].as_buffer() if c.type == pa.binary() else c[0].as_py() for n, c in zip(batch.schema.names, columns)}), columns
+
+
 def _summed(cells: DataFrame, function, size: int) -> np.ndarray:
     """Sum over all buckets of a vector of fixed size that ``function`` makes of each row."""
 
-    def vectors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
-        for frame in frames:
-            for row in frame.itertuples():
-                total += function(row)
-        yield pd.DataFrame({"at": np.arange(size), "value": total})
+        for row, _ in _rows(batches):
+            total += function(row)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size, dtype=np.int32)), pa.array(total)], ["at", "value"])
 
     out = np.zeros(size)
-    for at, value in cells.mapInPandas(vectors, "at int, value double").groupBy("at").agg(F.sum("value")).collect():
+    for at, value in cells.mapInArrow(vectors, "at int, value double").groupBy("at").agg(F.sum("value")).collect():
         out[at] = value
     return out
 
@@ -196,14 +204,13 @@ def fit_language_model(docs: DataFrame, rounds: int = ROUNDS) -> LanguageModel:
 
     for turn in range(rounds):
 
-        def sample(frames: Iterator[pd.DataFrame], given=seating, turn=turn) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                for row in frame.itertuples():
-                    means = sample_bucket(*_pairs(row), given, seed=turn * 1_000_003 + row.bucket)
-                    sampled = {c: [m.astype(np.float32).tobytes()] for c, m in zip(("tables", "customers", "parent_tables"), means)}
-                    yield pd.DataFrame({"bucket": [row.bucket], "pairs": [row.pairs], "n": [row.n], **sampled})
+        def sample(batches: Iterator[pa.RecordBatch], given=seating, turn=turn) -> Iterator[pa.RecordBatch]:
+            for row, columns in _rows(batches):
+                means = sample_bucket(*_pairs(row), given, seed=turn * 1_000_003 + row.bucket)
+                columns = [*columns, *_binary(*(m.astype(np.float32) for m in means))]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "pairs", "n", "tables", "customers", "parent_tables"])
 
-        cells = counts.mapInPandas(sample, "bucket int, pairs binary, n binary, tables binary, customers binary, parent_tables binary")
+        cells = counts.mapInArrow(sample, "bucket int, pairs binary, n binary, tables binary, customers binary, parent_tables binary")
         if turn == rounds - 1:
             cells = stored(cells, "language-model")
 
@@ -211,7 +218,7 @@ def fit_language_model(docs: DataFrame, rounds: int = ROUNDS) -> LanguageModel:
             context = (np.frombuffer(row.pairs, np.uint64) & _CONTEXT).astype(np.int64)
             return np.r_[np.bincount(context, np.frombuffer(row.tables, np.float32), CONTEXTS), np.frombuffer(row.parent_tables, np.float32).sum(dtype=float)]
 
-        found = _summed(cells, tables, CONTEXTS + 1)
+        found = _summed(cells.select("pairs", "tables", "parent_tables"), tables, CONTEXTS + 1)
         seating = Seating(seating.customers, found[:CONTEXTS], found[CONTEXTS], seating.words, discounts)
 
     tokens = int(seating.customers.sum())
