@@ -30,7 +30,7 @@ from tidemark.session import stored
 CONTEXTS = 1024
 ENDING = 3
 BUCKET_BYTES = 16 << 20  # of text for each bucket of words
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 3 << 20
 ROUNDS, BURN_IN, SAMPLES = 2, 2, 4
 STRENGTH = 1.0
 
