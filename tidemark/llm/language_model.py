@@ -158,10 +158,13 @@ def sample_bucket(pairs: np.ndarray, n: np.ndarray, seating: Seating, seed: int,
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[SimpleNamespace, list[pa.Array]]]:
     """Each row with its binary values as buffers, which are not copied, and as columns of one value."""
+    batch = columns = None
     for batch in batches:
         for i in range(batch.num_rows):
             columns = batch.slice(i, 1).columns
             yield SimpleNamespace(**{n: c[0].as_buffer() if c.type == pa.binary() else c[0].as_py() for n, c in zip(batch.schema.names, columns)}), columns
+    del batch, columns
+    pa.default_memory_pool().release_unused()  # worker processes live on between tasks
 
 
 def _summed(cells: DataFrame, function, size: int) -> np.ndarray:
