@@ -15,9 +15,8 @@ slices, any expression monotone in the order):
    bucket totals;
 3. that prefix joined back on ``(group, bucket)`` and combined.
 
-Both uses of the shuffled rows share one exchange, so the input is computed
-once; adaptive execution broadcasts the bucket table when its measured size
-allows.
+The rows are shuffled once for each of their two uses; adaptive execution
+broadcasts the bucket table when its measured size allows.
 """
 
 from __future__ import annotations
