@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +28,7 @@ from tidemark.llm.words import BLANKS, mix, shingles, text_chunks, word_hashes
 from tidemark.session import stored
 
 BLOCK_NGRAMS = 8_000_000
+TURNS = 8  # in which a task counts a block, to sort less at once
 FILTER_BITS = 1 << 24
 
 
@@ -59,18 +59,27 @@ def _can_link(x: Column, y: Column, percent: int) -> Column:
 def _shared_counts(blocks: DataFrame) -> DataFrame:
     """(key, shared): how many n-grams of each set some other set has, summed over (block, keys, sizes, ngrams) blocks."""
 
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        ngrams = np.concatenate([np.frombuffer(x, np.uint64) for x in rows["ngrams"]])
-        keys = np.concatenate([np.repeat(np.frombuffer(k, np.int64), np.frombuffer(s, np.int32)) for k, s in zip(rows["keys"], rows["sizes"])])
-        order = np.lexsort((keys, ngrams))
-        ngrams, keys = ngrams[order], keys[order]
-        new = np.r_[True, (ngrams[1:] != ngrams[:-1]) | (keys[1:] != keys[:-1])]  # equal sets count once
-        ngrams, keys = ngrams[new], keys[new]
-        same = ngrams[1:] == ngrams[:-1]
-        found, shared = np.unique(keys[np.r_[same, False] | np.r_[False, same]], return_counts=True)
-        return pd.DataFrame({"key": found, "shared": shared})
-
-    return blocks.groupBy("block").applyInPandas(count, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared"))
+    def count(rows: pa.Table) -> pa.Table:
+        types = {"keys": np.int64, "sizes": np.int32, "ngrams": np.uint64}
+        parts = list(zip(*([np.frombuffer(x.as_buffer(), t) for x in rows[c]] for c, t in types.items())))
+        found = []
+        for turn in range(TURNS):
+            picked = [(n >> np.uint64(8)) % np.uint64(TURNS) == turn for *_, n in parts]
+            ngrams = np.concatenate([n[p] for (*_, n), p in zip(parts, picked)])
+            keys = np.concatenate([np.repeat(k, s)[p] for (k, s, _), p in zip(parts, picked)])
+            if not len(keys):
+                continue
+            order = np.lexsort((keys, ngrams))
+            ngrams, keys = ngrams[order], keys[order]
+            new = np.r_[True, (ngrams[1:] != ngrams[:-1]) | (keys[1:] != keys[:-1])]  # equal sets count once
+            ngrams, keys = ngrams[new], keys[new]
+            same = ngrams[1:] == ngrams[:-1]
+            found.append(np.unique(keys[np.r_[same, False] | np.r_[False, same]], return_counts=True))
+        keys, shared = (np.concatenate(x) for x in zip(*found))
+        keys, at = np.unique(keys, return_inverse=True)
+        return pa.table({"key": keys, "shared": np.bincount(at, shared, len(keys)).astype(np.int64)})
+
+    return blocks.groupBy("block").applyInArrow(count, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared"))
 
 
 def _blocks(keys: list[int], sets: list[np.ndarray], blocks: int) -> Iterator[pa.RecordBatch]:
@@ -108,7 +117,7 @@ def _copies(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataF
     blocks = (described.select(F.sum("n_ngrams")).first()[0] or 0) // (4 * BLOCK_NGRAMS) + 1
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, limit=4 << 20):
+        for chunk in text_chunks(batches):
             sets = _sets(chunk.column("text"), words)
             yield from _blocks([_key(s) for s in sets], [s[s % 4 == 0] for s in sets], blocks)
 
@@ -135,10 +144,8 @@ def _copies(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataF
     blocks = (sets.select(F.sum("n")).first()[0] or 0) // BLOCK_NGRAMS + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                yield from _blocks(part.column("key").to_pylist(), [np.frombuffer(s, np.uint64) for s in part.column("ngrams").to_pylist()], blocks)
+        for part in text_chunks(batches, "ngrams"):
+            yield from _blocks(part.column("key").to_pylist(), [np.frombuffer(s, np.uint64) for s in part.column("ngrams").to_pylist()], blocks)
 
     shared = _shared_counts(sets.select("key", "ngrams").mapInArrow(cut, BLOCK_SCHEMA))
     similar = sets.join(shared, "key").withColumn("alone", F.col("n") - F.col("shared")).filter(F.col("alone") <= _spare(F.col("n"), percent))
@@ -149,12 +156,10 @@ def _rare(sets: DataFrame, percent: int) -> DataFrame:
     """(ngram, key, n, alone): the spare(n) + 1 rarest n-grams of each set, without those that no other set has."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                own = [np.frombuffer(s, np.int64) for s in part.column("ngrams").to_pylist()]
-                rows = np.repeat(np.arange(len(own)), [len(s) for s in own])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own)), *(part.column(c).take(pa.array(rows)) for c in ("key", "n", "alone"))], ["ngram", "key", "n", "alone"])
+        for part in text_chunks(batches, "ngrams"):
+            own = [np.frombuffer(s, np.int64) for s in part.column("ngrams").to_pylist()]
+            rows = np.repeat(np.arange(len(own)), [len(s) for s in own])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own)), *(part.column(c).take(pa.array(rows)) for c in ("key", "n", "alone"))], ["ngram", "key", "n", "alone"])
 
     cells = stored(sets.select("key", "n", "alone", "ngrams").mapInArrow(each, "ngram long, key long, n long, alone long"), "similar-cells")
     often = cells.groupBy("ngram").agg(F.count("*").alias("sets")).filter("sets > 1")

@@ -69,6 +69,8 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", limit:
             stop = min(stop, start + CHUNK_ROWS)
             yield batch.slice(start, stop - start)
             start = stop
+    batch = size = None
+    pa.default_memory_pool().release_unused()  # worker processes live on between tasks
 
 
 def word_spans(raw: np.ndarray, at: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
