@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from types import SimpleNamespace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,16 +101,16 @@ def count_pairs(docs: DataFrame, buckets: int) -> DataFrame:
             for b, rows in _buckets(pairs, buckets):
                 yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), *_binary(pairs[rows], n[rows].astype(np.uint32))], ["bucket", "pairs", "n"])
 
-    def total(rows: pd.DataFrame) -> pd.DataFrame:
-        pairs = np.concatenate([np.frombuffer(x, np.uint64) for x in rows["pairs"]])
-        n = np.concatenate([np.frombuffer(x, np.uint32) for x in rows["n"]])
+    def total(rows: pa.Table) -> pa.Table:
+        pairs = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in rows["pairs"]])
+        n = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in rows["n"]])
         order = np.argsort(pairs, kind="stable")
         pairs, first = np.unique(pairs[order], return_index=True)
         n = np.add.reduceat(n[order].astype(np.int64), first)
-        return pd.DataFrame({"bucket": rows["bucket"].iloc[:1], "pairs": [pairs.tobytes()], "n": [n.tobytes()]})
+        return pa.table([rows["bucket"].slice(0, 1), *_binary(pairs, n)], ["bucket", "pairs", "n"])
 
     schema = "bucket int, pairs binary, n binary"
-    return docs.select("text").mapInArrow(partial, schema).groupBy("bucket").applyInPandas(total, schema)
+    return docs.select("text").mapInArrow(partial, schema).groupBy("bucket").applyInArrow(total, schema)
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -255,25 +254,26 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 split = pa.array([(number + int(ids[0])) % splits[b]], pa.int32())
                 yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), split, *columns], ["bucket", "split", "pairs", "n", "texts", "ids"])
 
-    def answer(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        cells = _Cells(next(known.itertuples(), None), seating)
-        out = []
-        for row in asked.itertuples():
+    columns = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        cells = _Cells(next((row for row, _ in _rows(known.to_batches())), None), seating)
+        out = [[np.zeros(0, np.int64), *[np.zeros(0)] * 4]]
+        for row, _ in _rows(asked.to_batches()):
             pairs, n = np.frombuffer(row.pairs, np.uint64), np.frombuffer(row.n, np.uint32)
             seen, probability = cells.look_up(pairs)
             text = np.frombuffer(row.texts, np.uint16)
             values = (np.ones(len(pairs)), seen > 0, np.log10((seen + 1) / (tokens + seating.words + 1)), np.log10(probability))
             sums = [np.bincount(text, np.repeat(v, n)) for v in values]
             used = np.flatnonzero(sums[0])
-            ids = np.frombuffer(row.ids, np.int64)[used]
-            out.append(pd.DataFrame({"doc_id": ids, **{c: s[used] for c, s in zip(("n_tokens", "n_known", "base_score", "score"), sums)}}))
-        return pd.concat(out) if out else pd.DataFrame(columns=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+            out.append([np.frombuffer(row.ids, np.int64)[used], *(s[used] for s in sums)])
+        return pa.table(dict(zip(columns, map(np.concatenate, zip(*out)))))
 
     asked = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(ask, "bucket int, split int, pairs binary, n binary, texts binary, ids binary")
     parts = F.explode(F.sequence(F.lit(0), F.element_at(F.array(*map(F.lit, splits)), F.col("bucket") + 1) - 1))
     known = model.cells.withColumn("split", parts)
     scored = asked.groupBy("bucket", "split").cogroup(known.groupBy("bucket", "split"))
-    scored = scored.applyInPandas(answer, "doc_id long, n_tokens double, n_known double, base_score double, score double")
+    scored = scored.applyInArrow(answer, "doc_id long, n_tokens double, n_known double, base_score double, score double")
     return scored.groupBy("doc_id").agg(
         F.sum("n_tokens").cast("long").alias("n_tokens"),
         F.sum("n_known").cast("long").alias("n_known"),
