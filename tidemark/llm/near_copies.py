@@ -50,10 +50,13 @@ def _spare(n: Column, percent: int) -> Column:
 
 
 def _can_link(x: Column, y: Column, percent: int) -> Column:
-    """Whether two sets of n n-grams, ``alone`` of which no other set has, leave room for the similarity."""
-    both = F.least(x["n"] - x["alone"], y["n"] - y["alone"])
-    either = F.greatest(x["n"] + y["alone"], y["n"] + x["alone"])
-    return both * 100 >= either * percent
+    """Whether two sets of n n-grams leave room for the similarity.
+
+    They meet at an n-gram that is the ``rank``-th of each in an order of all
+    n-grams.  At the first that they share, none before it adds to the overlap.
+    """
+    both = F.least(x["n"] - x["rank"], y["n"] - y["rank"]) + 1
+    return both * 100 >= (x["n"] + y["n"] - both) * percent
 
 
 def _shared_counts(blocks: DataFrame) -> DataFrame:
@@ -153,7 +156,7 @@ def _copies(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataF
 
 
 def _rare(sets: DataFrame, percent: int) -> DataFrame:
-    """(ngram, key, n, alone): the spare(n) + 1 rarest n-grams of each set, without those that no other set has."""
+    """(ngram, key, n, alone, rank): the spare(n) + 1 rarest n-grams of each set, without those that no other set has."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_chunks(batches, "ngrams"):
@@ -166,7 +169,7 @@ def _rare(sets: DataFrame, percent: int) -> DataFrame:
     # Those of no other set come first in the order, and ``alone`` counts them.
     rank = F.row_number().over(Window.partitionBy("key").orderBy("sets", "ngram"))
     rare = cells.join(often, "ngram").withColumn("rank", rank + F.col("alone")).filter(F.col("rank") <= _spare(F.col("n"), percent) + 1)
-    return stored(rare.select("ngram", "key", "n", "alone"), "rare-ngrams")
+    return stored(rare.select("ngram", "key", "n", "alone", "rank"), "rare-ngrams")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -212,8 +215,8 @@ def near_copy_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> Data
     rare = _rare(sets, percent)
 
     pair = [F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b")]
-    possible = _can_link(F.struct("n", "alone"), F.col("other"), percent)
-    centre = rare.groupBy("ngram").agg(F.min(F.struct("alone", "key", "n")).alias("other"))
+    possible = _can_link(F.struct("n", "rank"), F.col("other"), percent)
+    centre = rare.groupBy("ngram").agg(F.min(F.struct("alone", "key", "n", "rank")).alias("other"))
     first = rare.join(centre, "ngram").filter((F.col("key") != F.col("other.key")) & possible)
     first = stored(first.select(*pair).distinct(), "pairs")
     links = stored(_similar(first, sets, percent), "links")
@@ -222,7 +225,7 @@ def near_copy_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> Data
     grouped = rare.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     open_ = grouped.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("ngram")
     grouped = stored(grouped.join(open_, "ngram", "left_semi"), "open-lists")
-    others = grouped.select("ngram", F.struct("key", "n", "alone", "component").alias("other"))
+    others = grouped.select("ngram", F.struct("key", "n", "rank", "component").alias("other"))
     apart = (F.col("key") < F.col("other.key")) & (F.col("component") != F.col("other.component"))
     rest = grouped.join(others, "ngram").filter(apart & possible).select(*pair).distinct().join(first, ["a", "b"], "left_anti")
     groups = connected(links.unionAll(_similar(rest, sets, percent)))
