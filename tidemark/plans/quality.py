@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.quality import error_budget_report, enforce_error_budget, observed, reject_counts, size_guard
 from tidemark.plans.orders import ORDER_ID, order_rejects, stream_source
 from tidemark.sources.decode import MALFORMED_JSON, INVALID_FIELD
+from tidemark.sources.topics import read_topic
 
 DEFAULT_BUDGET = 25
 DEFAULT_MAX_BYTES = 8192
@@ -31,11 +32,15 @@ def skip_corrupt(spark: SparkSession, base_dir: str) -> DataFrame:
 def error_budget(spark: SparkSession, base_dir: str, budget: int = DEFAULT_BUDGET) -> DataFrame:
     """Per partition: undecodable records and the offset of the first one beyond ``budget``.
 
-    Null payloads are deletions, not errors.  Run :func:`run_error_budget` to
+    Null payloads are deletions, not errors, and a partition without errors
+    has a row too.  Run :func:`run_error_budget` to
     also stop the job when a budget is exceeded.
     """
     errors = order_rejects(spark, base_dir).filter(F.col("reason").isin(MALFORMED_JSON, INVALID_FIELD))
-    return error_budget_report(errors, budget)
+    partitions = read_topic(spark, base_dir, "order_log").select("part_no").distinct()
+    return partitions.join(error_budget_report(errors, budget), "part_no", "left").select(
+        "part_no", F.coalesce("undecodable", F.lit(0)).alias("undecodable"), "first_failure_offset"
+    )
 
 
 def run_error_budget(spark: SparkSession, base_dir: str, report_dir: str, budget: int = DEFAULT_BUDGET) -> DataFrame:

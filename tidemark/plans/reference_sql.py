@@ -111,8 +111,8 @@ SELECT part_no, reason, count(*) AS skipped FROM cls WHERE reason IS NOT NULL GR
 ERROR_BUDGET = f"""WITH {_ORDERS},
 e AS (SELECT part_no, log_offset, row_number() OVER (PARTITION BY part_no ORDER BY log_offset) AS rk
       FROM cls WHERE reason IN ('malformed_json', 'invalid_field'))
-SELECT part_no, count(*) AS undecodable, min(CASE WHEN rk = 26 THEN log_offset END) AS first_failure_offset
-FROM e GROUP BY part_no"""
+SELECT part_no, count(rk) AS undecodable, min(CASE WHEN rk = 26 THEN log_offset END) AS first_failure_offset
+FROM (SELECT DISTINCT part_no FROM order_log) LEFT JOIN e USING (part_no) GROUP BY part_no"""
 
 STORE_SNAPSHOT = f"""WITH {_STORES}
 SELECT key AS location_id, address_line1, address_line2, city, state, zip, contact_num FROM snap"""
