@@ -184,20 +184,18 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     places = best_two_fit(counts, capacity).sort_values(["length", "rank"])
     shared = spark.sparkContext.broadcast({c: places[c].to_numpy() for c in places})
 
-    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Only lengths and ranks pass through Python, never the ids.
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
         p = shared.value
         keys = p["length"] * (1 << 48) + p["rank"]
-        for frame in frames:
-            at = np.searchsorted(keys, frame["length"].to_numpy() * (1 << 48) + frame["_rank"].to_numpy(), "right") - 1
-            frame["sequence_id"] = p["sequence"][at] + frame["_rank"].to_numpy() - p["rank"][at]
-            frame["offset"] = p["offset"][at]
-            yield frame.drop(columns="_rank")
+        at = np.searchsorted(keys, length.to_numpy() * (1 << 48) + rank.to_numpy(), "right") - 1
+        return pd.DataFrame({"sequence_id": p["sequence"][at] + rank.to_numpy() - p["rank"][at], "offset": p["offset"][at]})
 
     own = Window.partitionBy("length", "_group").orderBy("doc_id", "piece")
     ranked = grouped.withColumn("_own", F.row_number().over(own)).join(sizes, ["length", "_group"])
-    ranked = ranked.select(*pieces.columns, (F.col("_before") + F.col("_own") - 1).alias("_rank"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInPandas(place, schema + ", sequence_id long, offset long")
+    placed = ranked.withColumn("_place", place("length", F.col("_before") + F.col("_own") - 1))
+    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
