@@ -17,6 +17,24 @@ def test_order_application_equals_batch(spark, sf001):
     got = streams.orders_application(spark, sf001)
     cols = ["order_type", "location_id", "order_count", "revenue", "city", "contact_num"]
     assert _rows(got, cols) == _rows(orders.store_revenue(spark, sf001), cols)
+    paths = streams.deployment(spark, sf001)
+    _side_outputs_equal_batch(spark, sf001, paths)
+    # A second start finds nothing new and changes nothing.
+    streams.orders_application(spark, sf001)
+    _side_outputs_equal_batch(spark, sf001, paths)
+
+
+def _side_outputs_equal_batch(spark, sf001, paths):
+    pairs = [
+        (J.read_closed_windows(spark, paths, "window_count_view"), orders.store_window_counts_grace(spark, sf001)),
+        (J.read_store_window_revenue(spark, paths), orders.store_window_revenue(spark, sf001)),
+        (J.read_window_view(spark, paths, "window_count_view"), orders.window_count_view(spark, sf001)),
+        (J.read_window_view(spark, paths, "window_revenue_view"), orders.window_revenue_view(spark, sf001)),
+        (J.read_count_view(spark, paths), orders.count_view(spark, sf001)),
+        (spark.read.parquet(paths.out("orders_by_type")), orders.ingest_orders(spark, sf001)),
+    ]
+    for got, want in pairs:
+        assert _rows(got, want.columns) == _rows(want, want.columns)
 
 
 def test_views_survive_restart(spark, sf001):
@@ -28,15 +46,18 @@ def test_views_survive_restart(spark, sf001):
     top = raw.select(F.max("log_offset")).scalar()
     half = F.col("log_offset") * 2 <= top
     raw.filter(half).write.parquet(landing)
-    J._finish(J.run_revenue_view(spark, landing, paths, glob="*.parquet", max_files=1))
+    J._finish(J.run_views(spark, landing, paths, glob="*.parquet", max_files=1))
     first = J.read_revenue_view(spark, paths).count()
     raw.filter(~half).write.mode("append").parquet(landing)
-    J._finish(J.run_revenue_view(spark, landing, paths, glob="*.parquet", max_files=1))
+    J._finish(J.run_views(spark, landing, paths, glob="*.parquet", max_files=1))
     # A third start with nothing new must not change the view.
-    J._finish(J.run_revenue_view(spark, landing, paths, glob="*.parquet", max_files=1))
+    J._finish(J.run_views(spark, landing, paths, glob="*.parquet", max_files=1))
     cols = ["order_type", "location_id", "order_count", "revenue"]
     assert first > 0
     assert _rows(J.read_revenue_view(spark, paths), cols) == _rows(orders.revenue_view(spark, sf001), cols)
+    for name, want in (("window_count_view", orders.window_count_view), ("window_revenue_view", orders.window_revenue_view)):
+        want = want(spark, sf001)
+        assert _rows(J.read_window_view(spark, paths, name), want.columns) == _rows(want, want.columns)
 
 
 def test_keyed_state_snapshots_equal_batch(spark, sf001):

@@ -18,7 +18,7 @@ from tidemark.functions.time import wall_clock_in_zone
 from tidemark.operators import windows as W
 from tidemark.operators.joins import asof_lookup, replicated_lookup
 from tidemark.operators.scan import Spec, offset_block, running
-from tidemark.operators.tables import snapshot
+from tidemark.operators.tables import latest_per_key, snapshot
 from tidemark.sources.decode import STORE_FIELDS, accepted, decode_orders, decode_stores, rejected
 from tidemark.sources.topics import decode_distinct, distinct_records, read_topic
 
@@ -84,6 +84,12 @@ def store_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return snap.select(F.col("key").alias("location_id"), *STORE_FIELDS)
 
 
+def store_snapshot_skipped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many payloads of each partition the store table had to skip as undecodable."""
+    stores = decode_distinct(read_topic(spark, base_dir, "store_log"), decode_stores, ORDER_ID)
+    return stores.groupBy("part_no").agg(F.count("reason").alias("skipped"))
+
+
 def store_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every change of the store table as an event, in table order."""
     return store_changes(spark, base_dir).select(
@@ -137,6 +143,16 @@ def store_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def revenue_without_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and revenue that :func:`store_revenue` leaves out, as their store was deleted or never known."""
+    totals = totals_by_type_and_store(ingest_orders(spark, base_dir))
+    last = latest_per_key(store_changes(spark, base_dir)).select(F.col("key").alias("location_id"), "deleted")
+    reason = F.when(F.col("deleted"), F.lit("deleted")).otherwise(F.lit("unknown"))
+    return totals.join(last, "location_id", "left").filter("deleted is null or deleted").select(
+        "order_type", "location_id", reason.alias("reason"), "order_count", "revenue"
+    )
+
+
 def count_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """The count view: order count per (order_type, location_id), unknown stores included."""
     return totals_by_type_and_store(ingest_orders(spark, base_dir)).select("order_type", "location_id", "order_count")

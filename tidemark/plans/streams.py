@@ -1,18 +1,22 @@
 """Jobs that run as Structured Streaming queries and return what they wrote.
 
 Each job runs its streams until the available input is processed
-(``availableNow``), under a fresh folder of the session's shared checkpoint
-folder, then reads its outputs back.  Restarting a job on the same folder
-resumes from the checkpoints without loss or duplicates.
+(``availableNow``) under the session's shared checkpoint folder, then reads its
+outputs back.  The order application keeps one folder per input folder: a later
+start, also in another session with the same shared folder, takes in only files
+that have landed since.  Landed files must not be changed in place.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.session import run_dir
+from tidemark.session import run_dir, shared_dir
+from tidemark.sources.decode import accepted
 from tidemark.sources.topics import read_topic_stream
 from tidemark.streaming import jobs as J
 from tidemark.streaming.sinks import batch_writer, read_batches
@@ -39,22 +43,68 @@ def stream_source(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_sink(spark, f"{base}/out")
 
 
+def deployment(spark: SparkSession, base_dir: str) -> J.AppPaths:
+    """The folders of the order application that reads ``base_dir``, the same on every start."""
+    return J.AppPaths(f"{shared_dir(spark)}/orders-{hashlib.sha256(base_dir.encode()).hexdigest()[:16]}")
+
+
+def order_views(spark: SparkSession, base_dir: str) -> J.AppPaths:
+    """Bring the stored order views up to date with what has landed in ``base_dir``."""
+    paths = deployment(spark, base_dir)
+    J._finish(J.run_views(spark, base_dir, paths))
+    return paths
+
+
 def materialize_order_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Maintain the count, revenue and window views as streams; return the count view."""
-    paths = J.AppPaths(run_dir(spark, "order-views"))
-    J._finish(J.run_decode(spark, base_dir, paths))
-    qs = [
-        J.run_revenue_view(spark, None, paths),
-        J.run_window_view(spark, None, paths, "window_count_view", J.COUNT_WINDOW, J.COUNT_GRACE),
-        J.run_window_view(spark, None, paths, "window_revenue_view", J.REVENUE_WINDOW, _dt.timedelta(0)),
-    ]
-    for q in qs:
-        J._finish(q)
-    return J.read_count_view(spark, paths)
+    return J.read_count_view(spark, order_views(spark, base_dir))
 
 
 def orders_application(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the whole order application as streams; return store revenue with store details."""
-    paths = J.AppPaths(run_dir(spark, "orders-app"))
+    paths = deployment(spark, base_dir)
     J.run_order_application(spark, base_dir, paths)
     return J.read_store_revenue(spark, paths)
+
+
+def window_revenue_final(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final count and revenue per order type, store and 15 s window, once the window has closed."""
+    return J.read_closed_windows(spark, order_views(spark, base_dir), "window_revenue_view")
+
+
+def rebuild_views(spark: SparkSession, source_dir: str, lost: J.AppPaths, glob: str | None = None, max_files: int | None = None) -> J.AppPaths:
+    """Build all order views anew from the earliest offset after the saved progress in ``lost`` is gone.
+
+    The new views stand in a folder of their own, so nothing is added to what
+    remains of the old ones.  Start the streams on the returned folders to go on.
+    """
+    paths = J.AppPaths(f"{lost.base}/rebuilt-{uuid.uuid4().hex[:12]}")
+    J._finish(J.run_views(spark, source_dir, paths, glob, max_files))
+    return paths
+
+
+def run_first_sends(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, glob: str | None = None, max_files: int | None = None) -> None:
+    """Write every accepted order record once, with a digest of its payload."""
+    orders = accepted(J.decoded_order_stream(spark, source_dir, glob, max_files, keep_payload=True))
+    orders = orders.withColumn("digest", F.sha2("payload", 256)).drop("payload")
+    J._finish(J._run(orders.writeStream.foreachBatch(batch_writer(out_dir, record_id=ORDER_ID)), checkpoint))
+
+
+def read_first_sends(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per order that a producer sent, from its first record; ``resends`` counts the others.
+
+    Records are the same send if partition, key and payload agree, however
+    late the repeat came.
+    """
+    records = read_batches(spark, out_dir)
+    cols = ["log_offset", "order_id", "location_id", "final_amount", "order_type", "line_items", "event_time", "ts"]
+    first = F.min_by(F.struct(*cols), "log_offset").alias("first")
+    sends = records.groupBy("part_no", "key", "digest").agg(first, (F.count("*") - 1).alias("resends"))
+    return sends.select("part_no", "first.*", "resends")
+
+
+def deduplicate_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted orders without those that their producer sent again."""
+    base = run_dir(spark, "first-sends")
+    run_first_sends(spark, base_dir, f"{base}/out", f"{base}/checkpoint")
+    return read_first_sends(spark, f"{base}/out").drop("resends")

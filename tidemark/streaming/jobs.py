@@ -7,15 +7,14 @@ queries, so that a stop and restart changes no output:
 * decode -- the order topic decoded once into a typed table of accepted
   orders and rejects (the quarantine), written by an exactly-once file sink;
 * store table -- every valid store change; the snapshot is the latest per key;
-* count and revenue view -- running totals per (order_type, location_id),
-  each batch upserting the keys it changed;
-* window views -- 60 s counts with 15 s grace and 15 s revenue, open windows
-  included, plus the final 60 s windows once the watermark closes them.
-
-Streaming event time uses the order time, or the record time when the order
-has none; lateness follows Spark's watermark, which advances between
-micro-batches rather than per record (see the batch jobs for the exact
-per-partition rules).
+* views -- count and revenue per (order_type, location_id), and the same per 60 s
+  window with 15 s grace and per 15 s window; every batch adds the totals of its
+  own orders, and a reader sums them up per key.
+
+Lateness follows each topic partition's stream time, as in the batch jobs.  The
+view job keeps that time beside the views and starts every batch from it, so
+results do not depend on where one batch ends, as long as the records of a
+partition land in offset order.
 """
 
 from __future__ import annotations
@@ -23,16 +22,25 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.operators.joins import asof_lookup
 from tidemark.operators.tables import snapshot
+from tidemark.operators.windows import closed, max_time
+from tidemark.plans.orders import COUNT_GRACE, COUNT_WINDOW, ORDER_ID, REVENUE_WINDOW, counted_windows, with_event_time
 from tidemark.sources.decode import STORE_FIELDS, accepted, decode_orders, decode_stores, rejected
 from tidemark.sources.topics import read_topic_stream
-from tidemark.streaming.sinks import batch_writer, fanout_writer, read_batches, read_view
+from tidemark.streaming.sinks import BATCH_COL, batch_writer, fanout_writer, read_batches, read_totals, write_totals
 
-ORDER_ID = ["part_no", "log_offset"]
+STORE_KEYS = ["order_type", "location_id"]
+WINDOW_KEYS = [*STORE_KEYS, "window_start", "window_end"]
+# Size and grace of the windows of each view.
+WINDOW_VIEWS = {
+    "window_count_view": (COUNT_WINDOW, COUNT_GRACE),
+    "window_revenue_view": (REVENUE_WINDOW, _dt.timedelta(0)),
+}
 
 
 @dataclass(frozen=True)
@@ -116,7 +124,7 @@ def run_store_table(spark: SparkSession, source_dir: str, paths: AppPaths, glob:
     return _run(changes.writeStream.foreachBatch(batch_writer(paths.out("store_changes"), record_id=ORDER_ID)), paths.checkpoint("stores"), available_now)
 
 
-def run_revenue_view(
+def run_views(
     spark: SparkSession,
     source_dir: str | None,
     paths: AppPaths,
@@ -124,59 +132,61 @@ def run_revenue_view(
     max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Running count and revenue per (order_type, location_id); each batch upserts changed keys.
+    """Keep all order views up to date, and one output of accepted orders per order type.
 
     Reads the typed table of :func:`run_decode`, and first decodes what the
     topic in ``source_dir`` has new, unless that is None.
     """
     if source_dir is not None:
         _finish(run_decode(spark, source_dir, paths, glob, max_files))
-    orders = accepted(decoded_table_stream(spark, paths))
-    totals = orders.groupBy("order_type", "location_id").agg(
-        F.count(F.lit(1)).alias("order_count"), F.sum("final_amount").alias("revenue")
+    writer = decoded_table_stream(spark, paths).writeStream.foreachBatch(_view_writer(paths))
+    return _run(writer, paths.checkpoint("views"), available_now)
+
+
+def _view_writer(paths: AppPaths):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        orders = accepted(batch).drop("payload").persist()
+        timed = orders
+        if batch_id > 0:
+            # One row per partition, ahead of the batch, brings the time that the partition had reached.
+            reached = read_totals(spark, paths.out("stream_time"), ["part_no"], _latest_time, before=batch_id)
+            timed = orders.unionByName(reached.withColumn("log_offset", F.lit(-1).cast("long")), allowMissingColumns=True)
+        timed = with_event_time(timed).filter("log_offset >= 0").persist()
+        try:
+            routed = f"{paths.out('orders_by_type')}/{BATCH_COL}={batch_id}"
+            orders.drop("key").write.mode("overwrite").partitionBy("order_type").parquet(routed)
+            write_totals(_totals(orders, STORE_KEYS), batch_id, paths.out("revenue_view"), STORE_KEYS, _merged)
+            for name, (size, grace) in WINDOW_VIEWS.items():
+                write_totals(_totals(counted_windows(timed, size, grace), WINDOW_KEYS), batch_id, paths.out(name), WINDOW_KEYS, _merged)
+            times = orders.filter("event_time is not null").groupBy("part_no").agg(*_latest_time())
+            write_totals(times, batch_id, paths.out("stream_time"), ["part_no"], _latest_time)
+        finally:
+            timed.unpersist()
+            orders.unpersist()
+
+    return write
+
+
+def _totals(orders: DataFrame, keys: list[str]) -> DataFrame:
+    return orders.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("final_amount").alias("revenue"),
+        F.max(F.struct("ts", "part_no", "log_offset")).alias("last_order"),
     )
-    writer = totals.writeStream.outputMode("update").foreachBatch(batch_writer(paths.out("revenue_view")))
-    return _run(writer, paths.checkpoint("revenue_view"), available_now)
 
 
-def _windowed(spark: SparkSession, source_dir: str | None, paths: AppPaths, size: _dt.timedelta, grace: _dt.timedelta, glob: str | None, max_files: int | None) -> DataFrame:
-    delay = f"{int(grace.total_seconds())} seconds"
-    if source_dir is not None:
-        _finish(run_decode(spark, source_dir, paths, glob, max_files))
-    typed = decoded_table_stream(spark, paths).withColumn("et", F.coalesce(F.col("event_time"), F.col("ts")))
-    orders = accepted(typed.withWatermark("et", delay))
-    secs = int(size.total_seconds())
-    return (
-        orders.groupBy("order_type", "location_id", F.window("et", f"{secs} seconds"))
-        .agg(F.count(F.lit(1)).alias("order_count"), F.sum("final_amount").alias("revenue"))
-        .select(
-            "order_type",
-            "location_id",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "order_count",
-            "revenue",
-        )
-    )
+def _merged() -> list[Column]:
+    """Totals of several batches as one."""
+    return [
+        F.sum("order_count").alias("order_count"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.max("last_order").alias("last_order"),
+    ]
 
 
-def run_window_view(
-    spark: SparkSession,
-    source_dir: str | None,
-    paths: AppPaths,
-    name: str,
-    size: _dt.timedelta,
-    grace: _dt.timedelta,
-    final_only: bool = False,
-    glob: str | None = None,
-    max_files: int | None = None,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Window totals: every update (open windows included) or, with ``final_only``, closed windows."""
-    w = _windowed(spark, source_dir, paths, size, grace, glob, max_files)
-    mode = "append" if final_only else "update"
-    writer = w.writeStream.outputMode(mode).foreachBatch(batch_writer(paths.out(name)))
-    return _run(writer, paths.checkpoint(name), available_now)
+def _latest_time() -> list[Column]:
+    return [F.max("event_time").alias("event_time")]
 
 
 # ---------------------------------------------------------------- readers of the outputs
@@ -193,7 +203,7 @@ def read_quarantine(spark: SparkSession, paths: AppPaths) -> DataFrame:
 
 
 def read_revenue_view(spark: SparkSession, paths: AppPaths) -> DataFrame:
-    return read_view(spark, paths.out("revenue_view"), ["order_type", "location_id"])
+    return read_totals(spark, paths.out("revenue_view"), STORE_KEYS, _merged).drop("last_order")
 
 
 def read_count_view(spark: SparkSession, paths: AppPaths) -> DataFrame:
@@ -201,12 +211,30 @@ def read_count_view(spark: SparkSession, paths: AppPaths) -> DataFrame:
 
 
 def read_window_view(spark: SparkSession, paths: AppPaths, name: str) -> DataFrame:
-    return read_view(spark, paths.out(name), ["order_type", "location_id", "window_start"])
+    """Count and revenue per store and window, open windows included."""
+    return read_totals(spark, paths.out(name), WINDOW_KEYS, _merged).drop("last_order")
+
+
+def read_closed_windows(spark: SparkSession, paths: AppPaths, name: str) -> DataFrame:
+    """The rows of a window view that no later order can change."""
+    final_time = max_time(read_batches(spark, paths.out("stream_time")), "event_time")
+    return closed(read_window_view(spark, paths, name), final_time, WINDOW_VIEWS[name][1])
+
+
+def read_store_changes(spark: SparkSession, paths: AppPaths) -> DataFrame:
+    return read_batches(spark, paths.out("store_changes")).drop(BATCH_COL)
+
+
+def read_store_window_revenue(spark: SparkSession, paths: AppPaths) -> DataFrame:
+    """15 s window totals with the store details current at the window's last order."""
+    totals = read_totals(spark, paths.out("window_revenue_view"), WINDOW_KEYS, _merged)
+    totals = totals.withColumn("last_ts", F.col("last_order.ts")).drop("last_order")
+    details = ["address_line1", "city", "state", "zip", "contact_num"]
+    return asof_lookup(totals, read_store_changes(spark, paths), "location_id", "last_ts", details).drop("last_ts")
 
 
 def read_store_snapshot(spark: SparkSession, paths: AppPaths) -> DataFrame:
-    ch = read_batches(spark, paths.out("store_changes")).drop("batch_id").dropDuplicates(ORDER_ID)
-    return snapshot(ch).select(F.col("key").alias("location_id"), *STORE_FIELDS)
+    return snapshot(read_store_changes(spark, paths)).select(F.col("key").alias("location_id"), *STORE_FIELDS)
 
 
 def read_store_revenue(spark: SparkSession, paths: AppPaths) -> DataFrame:
@@ -217,11 +245,6 @@ def read_store_revenue(spark: SparkSession, paths: AppPaths) -> DataFrame:
 
 # ---------------------------------------------------------------- the application
 
-COUNT_WINDOW = _dt.timedelta(seconds=60)
-COUNT_GRACE = _dt.timedelta(seconds=15)
-REVENUE_WINDOW = _dt.timedelta(seconds=15)
-
-
 def run_order_application(spark: SparkSession, source_dir: str, paths: AppPaths, glob: dict[str, str] | None = None, max_files: int | None = None) -> None:
     """Run every stream of the order application until the available input is processed.
 
@@ -234,11 +257,4 @@ def run_order_application(spark: SparkSession, source_dir: str, paths: AppPaths,
     first = [run_store_table(spark, source_dir, paths, sg), run_decode(spark, source_dir, paths, og, max_files)]
     for q in first:
         _finish(q)
-    views = [
-        run_revenue_view(spark, None, paths),
-        run_window_view(spark, None, paths, "window_count_view", COUNT_WINDOW, COUNT_GRACE),
-        run_window_view(spark, None, paths, "window_count_final", COUNT_WINDOW, COUNT_GRACE, final_only=True),
-        run_window_view(spark, None, paths, "window_revenue_view", REVENUE_WINDOW, _dt.timedelta(0)),
-    ]
-    for q in views:
-        _finish(q)
+    _finish(run_views(spark, None, paths))

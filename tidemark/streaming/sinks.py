@@ -7,16 +7,21 @@ the replay idempotent: output equals one uninterrupted run.
 
 Views keep "the current row per key" the same way: each batch writes only the
 keys it changed; a reader takes, per key, the row of the highest batch id.
+
+Totals are kept without state between batches: each batch writes the totals of
+its own rows, and a reader merges them per key.  Every ``WHOLE_EVERY``-th batch
+also takes in all before it, so a reader never merges more than that many.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch_id"
+WHOLE_EVERY = 20
 
 
 def batch_writer(out_dir: str, fmt: str = "parquet", record_id: list[str] | None = None) -> Callable[[DataFrame, int], None]:
@@ -80,3 +85,20 @@ def read_view(spark: SparkSession, out_dir: str, key_cols: list[str]) -> DataFra
     others = [c for c in df.columns if c not in key_cols and c != BATCH_COL]
     latest = F.max_by(F.struct(*others), F.col(BATCH_COL)).alias("_row")
     return df.groupBy(*key_cols).agg(latest).select(*key_cols, *[F.col(f"_row.{c}").alias(c) for c in others])
+
+
+def write_totals(totals: DataFrame, batch_id: int, out_dir: str, keys: list[str], merged: Callable[[], list[Column]]) -> None:
+    """Write a batch's totals per key; ``merged`` gives the aggregates that make several batches' totals one."""
+    if batch_id > 0 and batch_id % WHOLE_EVERY == 0:
+        earlier = read_totals(totals.sparkSession, out_dir, keys, merged, before=batch_id)
+        totals = totals.unionByName(earlier).groupBy(*keys).agg(*merged())
+    batch_writer(out_dir)(totals, batch_id)
+
+
+def read_totals(spark: SparkSession, out_dir: str, keys: list[str], merged: Callable[[], list[Column]], before: int | None = None) -> DataFrame:
+    """Totals per key over all batches, or over those before one."""
+    df = read_batches(spark, out_dir)
+    if before is not None:
+        df = df.filter(F.col(BATCH_COL) < before)
+    last = df.agg(F.max(BATCH_COL)).first()[0] or 0
+    return df.filter(F.col(BATCH_COL) >= last - last % WHOLE_EVERY).groupBy(*keys).agg(*merged())
