@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import BLANKS, mix, text_chunks, utf8, word_spans
+from tidemark.llm.words import BLANKS, mix, release_memory, text_chunks, utf8, word_spans
 from tidemark.session import stored
 
 CONTEXTS = 1024
@@ -163,7 +163,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[SimpleNamespace,
             columns = batch.slice(i, 1).columns
             yield SimpleNamespace(**{n: c[0].as_buffer() if c.type == pa.binary() else c[0].as_py() for n, c in zip(batch.schema.names, columns)}), columns
     del batch, columns
-    pa.default_memory_pool().release_unused()  # worker processes live on between tasks
+    release_memory()
 
 
 def _summed(cells: DataFrame, function, size: int) -> np.ndarray:

@@ -10,7 +10,9 @@ with probability near n^2 / 2^65 over n distinct words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,21 +27,32 @@ _IS_LETTER = ((_LOWER >= 97) & (_LOWER <= 122)) | ((_BYTES >= 48) & (_BYTES <= 5
 BLANKS = np.where(_IS_BLANK, 0, _LOWER.astype(np.uint16) + 1)
 LETTERS = np.where(_IS_LETTER, _LOWER.astype(np.uint16) + 1, 0)
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd base and of its inverse modulo 2^64."""
+    up, down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
+    up[0] = down[0] = 1
+    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+
+
+_chunk_powers = lru_cache(1)(_powers)
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse modulo 2^64, for chunks of up to n bytes."""
-    size = max(CHUNK_BYTES, 1 << (n - 1).bit_length() if n > 1 else 1)
-    if size not in _powers:
-        up, down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
-        up[0] = down[0] = 1
-        _powers.clear()
-        _powers[size] = np.multiply.accumulate(up), np.multiply.accumulate(down)
-    return _powers[size]
+    """Powers for chunks of up to n bytes; only tables of the usual size are kept."""
+    return _powers(n) if n > CHUNK_BYTES else _chunk_powers(CHUNK_BYTES)
+
+
+def release_memory() -> None:
+    """Give free memory back to the system, as worker processes live on between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -70,7 +83,7 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", limit:
             yield batch.slice(start, stop - start)
             start = stop
     batch = size = None
-    pa.default_memory_pool().release_unused()  # worker processes live on between tasks
+    release_memory()
 
 
 def word_spans(raw: np.ndarray, at: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
