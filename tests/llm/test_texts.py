@@ -135,13 +135,27 @@ def test_language_model(spark, odd_docs, no_docs):
 
 def test_language_model_probabilities_sum_to_one(spark, odd_docs):
     model = language_model.fit_language_model(odd_docs)
-    cells = language_model._Cells(next(model.cells.toPandas().itertuples()), model.seating)
-    for context in (0, 1, int(cells.pairs[0]) % language_model.CONTEXTS):
-        _, known = cells.look_up(cells.words | np.uint64(context))
-        _, unseen = cells.look_up(np.array([(12345 << 10) + context], np.uint64))
+    contexts = language_model._joined(list(model.contexts.filter("bucket is not null").toPandas().itertuples()))
+    cells = language_model._Cells(next(model.cells.toPandas().itertuples()), contexts, model.seating)
+    for context in (*cells.contexts, 1 << 54):
+        _, known, _ = cells.look_up(cells.words, np.full(len(cells.words), context, np.uint64))
+        _, unseen, _ = cells.look_up(np.array([12345], np.uint64), np.array([context], np.uint64))
         assert known.sum() + unseen[0] == pytest.approx(1, abs=1e-5)
 
 
+def test_words_of_one_ending_are_contexts_of_their_own(spark, monkeypatch):
+    texts = ["nation red", "station blue"] * 50
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = spark.createDataFrame(list(enumerate(["nation red", "nation blue", "nation new", "new red"])), "doc_id long, text string")
+    scores = []
+    for size in (language_model.BUCKET_BYTES, 100):  # in one bucket and in many
+        monkeypatch.setattr(language_model, "BUCKET_BYTES", size)
+        found = language_model.score_texts(asked, language_model.fit_language_model(docs)).orderBy("doc_id").collect()
+        scores.append([r.score for r in found])
+        assert scores[-1][0] > scores[-1][1] + 1
+    assert scores[0] == pytest.approx(scores[1], abs=0.3)
+
+
 def test_seating_follows_the_restaurant_process():
     """Mean number of tables of three customers against the sum over all seatings."""
     new, discount = 0.7, 0.4

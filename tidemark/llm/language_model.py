@@ -1,15 +1,16 @@
 """A hierarchical Pitman-Yor language model, sampled by Gibbs and scored with averaged predictions.
 
-Every context is a restaurant whose customers are the tokens that follow it.
-Contexts are classes of the preceding word: short words stand for themselves,
-longer ones share a class by their ending.  All context restaurants share one
-parent, where each of their tables is a customer, and the parent's own base is
-uniform over the vocabulary and one event for all unseen words.
-
-Counts are kept by word: all that concerns one word, in every context and in
-the parent, lies in one bucket.  A sweep takes the customers of each (context,
-word) pair out and seats them again, given all other tables.  Between rounds
-the buckets exchange no more than the number of tables of each context.
+Every word is a context: a restaurant whose customers are the tokens that
+follow it.  Words that end alike form a class with a restaurant of its own,
+where each table of its words is a customer.  All classes share one parent in
+the same way, and the parent's own base is uniform over the vocabulary and one
+event for all unseen words.
+
+Counts are kept by the word that follows: all that concerns it, in every
+context, class and in the parent, lies in one bucket.  A sweep takes the
+customers of each (context, word) pair out and seats them again, given all other
+tables.  Between rounds the buckets exchange the number of tables of each
+context, which are added up in a table split by context, and of each class.
 """
 
 from __future__ import annotations
@@ -26,44 +27,50 @@ from pyspark.sql import functions as F
 from tidemark.llm.words import BLANKS, mix, release_memory, text_chunks, utf8, word_spans
 from tidemark.session import stored
 
-CONTEXTS = 1024
+CLASSES = 1024
 ENDING = 3
 BUCKET_BYTES = 16 << 20  # of text for each bucket of words
 CHUNK_BYTES = 3 << 20
 ROUNDS, BURN_IN, SAMPLES = 2, 2, 4
 STRENGTH = 1.0
 
-# A pair of word and context is one number: 54 bits of the word's hash above the context.
-_CONTEXT = np.uint64(CONTEXTS - 1)
+# A context is one number: its class above 54 bits of the word's hash.
+_CLASS = np.uint64(54)
 END = mix(np.array([1], np.uint64))[0]  # the token that closes a text
 
 
 @dataclass(frozen=True)
 class Seating:
-    """What the buckets share: customers and tables of every context, tables in the parent, and the vocabulary's size."""
+    """What all buckets share: customers and tables of every class, tables in the parent, and the vocabulary's size."""
 
     customers: np.ndarray
     tables: np.ndarray
     parent_tables: float
     words: int
-    discounts: tuple[float, float]  # of the contexts and of their parent
+    discounts: tuple[float, float, float]  # of the contexts, of their classes and of the parent
 
     def parent(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
         """Probability in the parent of words with so many customers and tables there."""
-        base = (STRENGTH + self.discounts[1] * self.parent_tables) / (self.words + 1)
-        return (customers - self.discounts[1] * tables + base) / (STRENGTH + self.tables.sum())
+        base = (STRENGTH + self.discounts[2] * self.parent_tables) / (self.words + 1)
+        return (customers - self.discounts[2] * tables + base) / (STRENGTH + self.tables.sum())
+
+    def in_class(self, kind: np.ndarray, customers: np.ndarray, tables: np.ndarray, parent: np.ndarray) -> np.ndarray:
+        """Probability in classes of words with so many customers and tables there."""
+        rest = STRENGTH + self.discounts[1] * self.tables[kind]
+        return (customers - self.discounts[1] * tables + rest * parent) / (STRENGTH + self.customers[kind])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     cells: DataFrame
+    contexts: DataFrame  # customers and tables of each bucket's contexts, and of all contexts where the bucket is null
     seating: Seating
     tokens: int
     splits: list[int]  # per bucket, among how many tasks its scoring is split
 
 
-def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every token, those that close a text included, its word and context as one number, and its text."""
+def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every token, those that close a text included, its word, its context and its text."""
     raw, at = utf8(texts)
     words, bounds, start, stop = word_spans(raw, at, BLANKS)
     text = np.repeat(np.arange(len(texts)), np.diff(bounds) + 1)
@@ -74,13 +81,21 @@ def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for back in range(1, ENDING + 1):
         letter = BLANKS[raw[np.maximum(stop - back, 0)]].astype(np.uint64) if len(words) else ending
         ending = ending * np.uint64(257) + np.where(stop - back >= start, letter, 0).astype(np.uint64)
-    context[place + 1] = np.uint64(1) + mix(ending) % np.uint64(CONTEXTS - 1)  # 0 opens a text
-    return (tokens & ~_CONTEXT) | context, text
+    kind = np.uint64(1) + mix(ending) % np.uint64(CLASSES - 1)  # 0 opens a text
+    context[place + 1] = kind << _CLASS | words >> (np.uint64(64) - _CLASS)
+    return tokens, context, text
+
+
+def _distinct(words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order by word and context, and where each distinct pair starts in it."""
+    order = np.lexsort((contexts, words))
+    words, contexts = words[order], contexts[order]
+    return order, np.flatnonzero(np.r_[True, (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])])
 
 
-def _buckets(pairs: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
+def _buckets(hashes: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
     """Rows of each bucket, in their order."""
-    bucket = ((pairs >> np.uint64(32)) % np.uint64(count)).astype(np.int32)
+    bucket = ((hashes >> np.uint64(32)) % np.uint64(count)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     bounds = np.searchsorted(bucket[order], np.arange(count + 1))
     for b in np.flatnonzero(np.diff(bounds)):
@@ -91,26 +106,100 @@ def _binary(*columns: np.ndarray) -> list[pa.Array]:
     return [pa.array([c.tobytes()], pa.binary()) for c in columns]
 
 
+def _read(column: pa.Buffer, kind: type = np.uint64) -> np.ndarray:
+    return np.frombuffer(column, kind)
+
+
 def count_pairs(docs: DataFrame, buckets: int) -> DataFrame:
-    """How often each word follows each context: (bucket, pairs, n), pairs in ascending order, one row per bucket."""
+    """How often each word follows each context, one row per bucket.
+
+    ``words`` and ``contexts`` are distinct and ascending.  A word has ``sizes``
+    cells, each with the place ``at`` of its context and a count n.  For every
+    context come its customers and tables in this bucket, and ``shared`` has
+    what this bucket adds to the classes and the parent.
+    """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, limit=CHUNK_BYTES):
-            pairs = np.concatenate([token_pairs(part.column("text"))[0] for part in text_chunks(iter([chunk]))])
-            pairs, n = np.unique(pairs, return_counts=True)
-            for b, rows in _buckets(pairs, buckets):
-                yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), *_binary(pairs[rows], n[rows].astype(np.uint32))], ["bucket", "pairs", "n"])
+            words, contexts, _ = map(np.concatenate, zip(*(token_pairs(part.column("text")) for part in text_chunks(iter([chunk])))))
+            order, first = _distinct(words, contexts)
+            n = np.diff(np.r_[first, len(order)]).astype(np.uint32)
+            words, contexts = words[order[first]], contexts[order[first]]
+            for b, rows in _buckets(words, buckets):
+                yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), *_binary(words[rows], contexts[rows], n[rows])], ["bucket", "words", "contexts", "n"])
 
     def total(rows: pa.Table) -> pa.Table:
-        pairs = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in rows["pairs"]])
-        n = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in rows["n"]])
-        order = np.argsort(pairs, kind="stable")
-        pairs, first = np.unique(pairs[order], return_index=True)
+        release_memory()  # of the groups before
+        words, contexts = (np.concatenate([_read(x.as_buffer()) for x in rows[c]]) for c in ("words", "contexts"))
+        n = np.concatenate([_read(x.as_buffer(), np.uint32) for x in rows["n"]])
+        order, first = _distinct(words, contexts)
         n = np.add.reduceat(n[order].astype(np.int64), first)
-        return pa.table([rows["bucket"].slice(0, 1), *_binary(pairs, n)], ["bucket", "pairs", "n"])
+        words, sizes = np.unique(words[order[first]], return_counts=True)
+        contexts, at = np.unique(contexts[order[first]], return_inverse=True)
+        row = SimpleNamespace(sizes=sizes.astype(np.int32), at=at.astype(np.int32), n=n, contexts=contexts)
+        once = np.ones(len(n))
+        levels = _levels(row)
+        shared = _shared(levels, once, np.ones(len(levels.first)), np.ones(len(words)))
+        columns = _binary(words, row.sizes, row.at, n, contexts, np.bincount(at, n), np.bincount(at).astype(float), shared)
+        return pa.table([rows["bucket"].slice(0, 1), *columns], COUNTED)
+
+    schema = "bucket int, words binary, contexts binary, n binary"
+    return docs.select("text").mapInArrow(partial, schema).groupBy("bucket").applyInArrow(total, _schema(COUNTED))
+
 
-    schema = "bucket int, pairs binary, n binary"
-    return docs.select("text").mapInArrow(partial, schema).groupBy("bucket").applyInArrow(total, schema)
+COUNTED = ["bucket", "words", "sizes", "at", "n", "contexts", "customers", "tables", "shared"]
+SEATED = [*COUNTED, "cell_tables", "class_tables", "parent_tables"]
+
+
+def _schema(columns: list[str]) -> str:
+    return ", ".join(f"{c} {'int' if c in ('bucket', 'part') else 'binary'}" for c in columns)
+
+
+def _levels(row) -> SimpleNamespace:
+    """How a bucket's cells, ordered by word and context, form pairs of word and class, and these form words."""
+    sizes, at = _read(row.sizes, np.int32), _read(row.at, np.int32)
+    word = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    kind = (_read(row.contexts) >> _CLASS).astype(np.int16)[at]
+    new = np.r_[True, (word[1:] != word[:-1]) | (kind[1:] != kind[:-1])]
+    first = np.flatnonzero(new)
+    pairs = word[first].astype(np.int64) * CLASSES + kind[first]
+    start = np.searchsorted(pairs, np.arange(len(sizes)) * CLASSES)
+    return SimpleNamespace(n=_read(row.n, np.int64), at=at, word=word, pairs=pairs, first=first, group=np.cumsum(new, dtype=np.int32) - 1, start=start)
+
+
+def _shared(levels: SimpleNamespace, cells: np.ndarray, classes: np.ndarray, parent: np.ndarray) -> np.ndarray:
+    """Customers and tables by class, and tables in the parent."""
+    kind = levels.pairs % CLASSES
+    customers = np.add.reduceat(cells, levels.first)
+    return np.r_[np.bincount(kind, customers, CLASSES), np.bincount(kind, classes, CLASSES), parent.sum(dtype=float)]
+
+
+def context_totals(counts: DataFrame, parts: int) -> DataFrame:
+    """Customers and tables of every bucket's contexts, summed over all buckets; rows without a bucket list each context once."""
+    columns = ["part", "bucket", "contexts", "customers", "tables"]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, _ in _rows(batches):
+            contexts, customers, tables = _read(row.contexts), _read(row.customers, float), _read(row.tables, float)
+            for part, rows in _buckets(contexts, parts):
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([row.bucket], pa.int32()), *_binary(contexts[rows], customers[rows], tables[rows])], columns)
+
+    def total(rows: pa.Table) -> pa.Table:
+        own = [_read(x.as_buffer()) for x in rows["contexts"]]
+        contexts, at = np.unique(np.concatenate(own), return_inverse=True)
+        sums = [np.bincount(at, np.concatenate([_read(x.as_buffer(), float) for x in rows[c]])) for c in columns[3:]]
+        places = [*np.split(at, np.cumsum([len(x) for x in own])[:-1]), np.arange(len(contexts))]
+        found = [[x[i].tobytes() for i in places] for x in (contexts, *sums)]
+        return pa.table([pa.array([*rows["bucket"].to_pylist(), None], pa.int32()), *(pa.array(x, pa.binary()) for x in found)], columns[1:])
+
+    return counts.select(columns[1:]).mapInArrow(split, _schema(columns)).groupBy("part").applyInArrow(total, _schema(columns[1:]))
+
+
+def _joined(rows: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Contexts in ascending order with their customers and tables."""
+    contexts, customers, tables = (np.concatenate([np.zeros(0, t), *(_read(getattr(row, c), t) for row in rows)]) for c, t in (("contexts", np.uint64), ("customers", float), ("tables", float)))
+    order = np.argsort(contexts)
+    return contexts[order], customers[order], tables[order]
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -134,23 +223,28 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, random:
     return tables
 
 
-def sample_bucket(pairs: np.ndarray, n: np.ndarray, seating: Seating, seed: int, burn_in: int = BURN_IN, samples: int = SAMPLES) -> tuple[np.ndarray, ...]:
-    """Mean number of tables of every pair, and of customers and tables of every word in the parent."""
+def sample_bucket(levels: SimpleNamespace, context_tables: np.ndarray, seating: Seating, seed: int, burn_in: int = BURN_IN, samples: int = SAMPLES) -> tuple[np.ndarray, ...]:
+    """Mean number of tables of every cell, of every pair of word and class, and of every word in the parent."""
     random = np.random.default_rng(seed)
-    context = (pairs & _CONTEXT).astype(np.int64)
-    _, first, word = np.unique(pairs & ~_CONTEXT, return_index=True, return_inverse=True)
-    open_weight = STRENGTH + seating.discounts[0] * seating.tables[context]
-    base = np.full(len(first), (STRENGTH + seating.discounts[1] * seating.parent_tables) / (seating.words + 1))
-    customers = np.diff(np.r_[first, len(pairs)])
-    probability = seating.parent(customers, np.minimum(customers, 1))
-    sums = [np.zeros(len(pairs)), np.zeros(len(first)), np.zeros(len(first))]
+    kind, word = levels.pairs % CLASSES, levels.pairs // CLASSES
+    open_weight = STRENGTH + seating.discounts[0] * context_tables[levels.at]
+    class_weight = STRENGTH + seating.discounts[1] * seating.tables[kind]
+    base = np.full(len(levels.start), (STRENGTH + seating.discounts[2] * seating.parent_tables) / (seating.words + 1))
+    customers = np.diff(np.r_[levels.start, len(word)])
+    parent = seating.parent(customers, np.minimum(customers, 1))
+    customers = np.diff(np.r_[levels.first, len(levels.n)])
+    probability = seating.in_class(kind, customers, np.minimum(customers, 1), parent[word])
+    sums = [np.zeros(len(levels.n)), np.zeros(len(word)), np.zeros(len(base))]
     for sweep in range(burn_in + samples):
-        tables = seat(n, open_weight * probability[word], seating.discounts[0], random)
-        customers = np.add.reduceat(tables, first)
-        parent_tables = seat(customers, base, seating.discounts[1], random)
-        probability = seating.parent(customers, parent_tables)
+        tables = seat(levels.n, open_weight * probability[levels.group], seating.discounts[0], random)
+        class_customers = np.add.reduceat(tables, levels.first)
+        class_tables = seat(class_customers, class_weight * parent[word], seating.discounts[1], random)
+        customers = np.add.reduceat(class_tables, levels.start)
+        parent_tables = seat(customers, base, seating.discounts[2], random)
+        parent = seating.parent(customers, parent_tables)
+        probability = seating.in_class(kind, class_customers, class_tables, parent[word])
         if sweep >= burn_in:
-            for total, value in zip(sums, (tables, customers, parent_tables)):
+            for total, value in zip(sums, (tables, class_tables, parent_tables)):
                 total += value / samples
     return tuple(sums)
 
@@ -181,52 +275,47 @@ def _summed(cells: DataFrame, function, size: int) -> np.ndarray:
     return out
 
 
-def _pairs(row) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(row.pairs, np.uint64), np.frombuffer(row.n, np.int64)
-
-
 def _counted(row) -> np.ndarray:
-    """Customers and distinct words by context; then words, and pairs and words that occur once and twice."""
-    pairs, n = _pairs(row)
-    context = (pairs & _CONTEXT).astype(np.int64)
-    _, contexts = np.unique(pairs & ~_CONTEXT, return_counts=True)
-    few = [len(contexts), (n == 1).sum(), (n == 2).sum(), (contexts == 1).sum(), (contexts == 2).sum()]
-    return np.r_[np.bincount(context, n, CONTEXTS), np.bincount(context, minlength=CONTEXTS), few]
+    """Tokens and words; then how many cells, pairs of word and class, and words have one and two customers."""
+    levels = _levels(row)
+    customers = (levels.n, np.diff(np.r_[levels.first, len(levels.n)]), np.diff(np.r_[levels.start, len(levels.pairs)]))
+    return np.array([levels.n.sum(), len(levels.start), *((c == few).sum() for c in customers for few in (1, 2))], float)
 
 
 def fit_language_model(docs: DataFrame, rounds: int = ROUNDS) -> LanguageModel:
     """Learn from every text of ``docs``; a null text is an empty one, of one closing token."""
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
-    counts = stored(count_pairs(docs, buckets), "word-counts")
-    found = _summed(counts, _counted, 2 * CONTEXTS + 5)
-    words, once, twice, once_above, twice_above = found[2 * CONTEXTS :]
-    discounts = tuple(float(np.clip(a / max(a + 2 * b, 1), 0.1, 0.95)) for a, b in ((once, twice), (once_above, twice_above)))
-    seating = Seating(found[:CONTEXTS], found[CONTEXTS : 2 * CONTEXTS], words, int(words), discounts)
+    counts = cells = stored(count_pairs(docs, buckets), "word-counts")
+    tokens, words, *few = _summed(counts, _counted, 8)
+    discounts = tuple(float(np.clip(a / max(a + 2 * b, 1), 0.1, 0.95)) for a, b in zip(few[::2], few[1::2]))
+
+    def shared(cells: DataFrame) -> Seating:
+        found = _summed(cells.select("shared"), lambda row: _read(row.shared, float), 2 * CLASSES + 1)
+        return Seating(found[:CLASSES], found[CLASSES:-1], found[-1], int(words), discounts)
+
+    def sampler(given: Seating, turn: int):
+        def sample(counted: pa.Table, totals: pa.Table) -> pa.Table:
+            release_memory()  # of the groups before
+            [(row, columns)] = _rows(counted.to_batches())
+            levels = _levels(row)
+            means = sample_bucket(levels, _joined([r for r, _ in _rows(totals.to_batches())])[2], given, seed=turn * 1_000_003 + row.bucket)
+            means = [m.astype(np.float32) for m in means]
+            changed = _binary(np.bincount(levels.at, means[0]), _shared(levels, *means))
+            return pa.table([*columns[:-2], *changed, *_binary(*means)], SEATED)
+
+        return sample
 
     for turn in range(rounds):
+        totals = context_totals(cells, buckets).filter("bucket is not null")
+        cells = counts.groupBy("bucket").cogroup(totals.groupBy("bucket")).applyInArrow(sampler(shared(cells), turn), _schema(SEATED))
+        if turn < rounds - 1:
+            cells = cells.select("bucket", "contexts", "customers", "tables", "shared")
+        cells = stored(cells, "language-model")
 
-        def sample(batches: Iterator[pa.RecordBatch], given=seating, turn=turn) -> Iterator[pa.RecordBatch]:
-            for row, columns in _rows(batches):
-                means = sample_bucket(*_pairs(row), given, seed=turn * 1_000_003 + row.bucket)
-                columns = [*columns, *_binary(*(m.astype(np.float32) for m in means))]
-                yield pa.RecordBatch.from_arrays(columns, ["bucket", "pairs", "n", "tables", "customers", "parent_tables"])
-
-        cells = counts.mapInArrow(sample, "bucket int, pairs binary, n binary, tables binary, customers binary, parent_tables binary")
-        if turn == rounds - 1:
-            cells = stored(cells, "language-model")
-
-        def tables(row) -> np.ndarray:
-            context = (np.frombuffer(row.pairs, np.uint64) & _CONTEXT).astype(np.int64)
-            return np.r_[np.bincount(context, np.frombuffer(row.tables, np.float32), CONTEXTS), np.frombuffer(row.parent_tables, np.float32).sum(dtype=float)]
-
-        found = _summed(cells.select("pairs", "tables", "parent_tables"), tables, CONTEXTS + 1)
-        seating = Seating(seating.customers, found[:CONTEXTS], found[CONTEXTS], seating.words, discounts)
-
-    tokens = int(seating.customers.sum())
-    load = _summed(counts, lambda row: np.bincount([row.bucket], [_pairs(row)[1].sum()], buckets), buckets)
+    load = _summed(counts.select("bucket", "n"), lambda row: np.bincount([row.bucket], [_read(row.n, np.int64).sum()], buckets), buckets)
     splits = np.maximum(np.ceil(load / max(2 * tokens / buckets, 1)), 1).astype(int).tolist()
-    return LanguageModel(cells, seating, tokens, splits)
+    return LanguageModel(cells.drop("customers", "tables", "shared"), stored(context_totals(cells, buckets), "contexts"), shared(cells), int(tokens), splits)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -242,38 +331,54 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for number, chunk in enumerate(text_chunks(batches, limit=CHUNK_BYTES)):
             found, before = [], 0
             for part in text_chunks(iter([chunk])):
-                pairs, text = token_pairs(part.column("text"))
-                found.append((pairs, text + before))
+                words, contexts, text = token_pairs(part.column("text"))
+                found.append((words, contexts, text + before))
                 before += part.num_rows
-            pairs, text = (np.concatenate(x) for x in zip(*found))
+            words, contexts, text = (np.concatenate(x) for x in zip(*found))
             ids = chunk.column("doc_id").to_numpy(zero_copy_only=False)
-            for b, rows in _buckets(pairs, buckets):
-                rows = rows[np.argsort(pairs[rows], kind="stable")]
-                own, n = np.unique(pairs[rows], return_counts=True)
-                columns = _binary(own, n.astype(np.uint32), text[rows].astype(np.uint16), ids)
+            for b, rows in _buckets(words, buckets):
+                order, first = _distinct(words[rows], contexts[rows])
+                rows = rows[order]
+                n = np.diff(np.r_[first, len(rows)]).astype(np.uint32)
+                columns = _binary(words[rows[first]], contexts[rows[first]], n, text[rows].astype(np.uint16), ids)
                 split = pa.array([(number + int(ids[0])) % splits[b]], pa.int32())
-                yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), split, *columns], ["bucket", "split", "pairs", "n", "texts", "ids"])
+                yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), split, *columns], ["bucket", "split", "words", "contexts", "n", "texts", "ids"])
 
-    columns = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
+    columns = ["doc_id", "n_tokens", "n_known", "base_score", "score", "context"]
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        cells = _Cells(next((row for row, _ in _rows(known.to_batches())), None), seating)
-        out = [[np.zeros(0, np.int64), *[np.zeros(0)] * 4]]
+        """Sums by text, and a row without tokens for each token whose context this bucket doesn't have."""
+        rows = [row for row, _ in _rows(known.to_batches())]
+        cells = _Cells(next((r for r in rows if r.words is not None), None), _joined([r for r in rows if r.words is None]), seating)
+        out = [[np.zeros(0, np.int64), *[np.zeros(0)] * 4, np.zeros(0, np.int64)]]
         for row, _ in _rows(asked.to_batches()):
-            pairs, n = np.frombuffer(row.pairs, np.uint64), np.frombuffer(row.n, np.uint32)
-            seen, probability = cells.look_up(pairs)
-            text = np.frombuffer(row.texts, np.uint16)
-            values = (np.ones(len(pairs)), seen > 0, np.log10((seen + 1) / (tokens + seating.words + 1)), np.log10(probability))
+            contexts, n = _read(row.contexts), _read(row.n, np.uint32)
+            seen, probability, near = cells.look_up(_read(row.words), contexts)
+            text, ids = _read(row.texts, np.uint16), _read(row.ids, np.int64)
+            values = (np.ones(len(n)), seen > 0, np.log10((seen + 1) / (tokens + seating.words + 1)), np.log10(probability))
             sums = [np.bincount(text, np.repeat(v, n)) for v in values]
             used = np.flatnonzero(sums[0])
-            out.append([np.frombuffer(row.ids, np.int64)[used], *(s[used] for s in sums)])
+            out.append([ids[used], *(s[used] for s in sums), np.zeros(len(used), np.int64)])
+            far = np.repeat(~near, n)
+            out.append([ids[text[far]], *[np.zeros(far.sum())] * 4, np.repeat(contexts, n)[far].view(np.int64)])
         return pa.table(dict(zip(columns, map(np.concatenate, zip(*out)))))
 
-    asked = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(ask, "bucket int, split int, pairs binary, n binary, texts binary, ids binary")
+    def rests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, _ in _rows(batches):
+            contexts, customers, tables = _joined([row])
+            rest = (STRENGTH + seating.discounts[0] * tables) / (STRENGTH + customers)
+            yield pa.RecordBatch.from_arrays([pa.array(contexts.view(np.int64)), pa.array(np.log10(rest))], ["context", "rest"])
+
+    asked = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(ask, "bucket int, split int, words binary, contexts binary, n binary, texts binary, ids binary")
     parts = F.explode(F.sequence(F.lit(0), F.element_at(F.array(*map(F.lit, splits)), F.col("bucket") + 1) - 1))
-    known = model.cells.withColumn("split", parts)
+    known = model.cells.unionByName(model.contexts.filter("bucket is not null"), allowMissingColumns=True).withColumn("split", parts)
     scored = asked.groupBy("bucket", "split").cogroup(known.groupBy("bucket", "split"))
-    scored = scored.applyInArrow(answer, "doc_id long, n_tokens double, n_known double, base_score double, score double")
+    scored = stored(scored.applyInArrow(answer, "doc_id long, n_tokens double, n_known double, base_score double, score double, context long"), "scores")
+
+    # A word never seen in a context has the context's rest times its probability in the class; new contexts are all rest.
+    rest = model.contexts.filter("bucket is null").mapInArrow(rests, "context long, rest double")
+    far = scored.filter("n_tokens = 0").join(rest, "context").withColumn("score", F.col("rest"))
+    scored = scored.filter("n_tokens > 0").select(columns[:-1]).unionAll(far.select(columns[:-1]))
     return scored.groupBy("doc_id").agg(
         F.sum("n_tokens").cast("long").alias("n_tokens"),
         F.sum("n_known").cast("long").alias("n_known"),
@@ -285,25 +390,39 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 class _Cells:
     """Counts and predictions of one bucket of words."""
 
-    def __init__(self, row, seating: Seating) -> None:
+    def __init__(self, row, contexts: tuple[np.ndarray, np.ndarray, np.ndarray], seating: Seating) -> None:
         self.seating = seating
-        self.pairs, self.n = _pairs(row) if row else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-        read = (lambda c: np.frombuffer(getattr(row, c), np.float32).astype(float)) if row else (lambda c: np.zeros(0))
-        self.tables = read("tables")
-        self.words, first = np.unique(self.pairs & ~_CONTEXT, return_index=True)
-        self.seen = np.add.reduceat(self.n, first) if len(first) else self.n
-        self.parent = seating.parent(read("customers"), read("parent_tables"))
-
-    def look_up(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often each pair's word was seen in all contexts, and its probability in this one."""
-        word, known = _find(self.words, pairs & ~_CONTEXT)
-        cell, met = _find(self.pairs, pairs)
-        seen, own, parent = np.zeros(len(pairs), np.int64), np.zeros(len(pairs)), np.full(len(pairs), self.seating.parent(np.zeros(1), np.zeros(1))[0])
+        self.contexts, self.customers, tables = contexts
+        self.rest = STRENGTH + seating.discounts[0] * tables
+        self.words = self.cells = self.pairs = self.seen = np.zeros(0, np.uint64)
+        self.own = self.in_class = self.parent = np.zeros(0)
+        if row:
+            levels = _levels(row)
+            cell_tables, class_tables, parent_tables = (_read(c, np.float32).astype(float) for c in (row.cell_tables, row.class_tables, row.parent_tables))
+            self.words, self.pairs = _read(row.words), levels.pairs
+            self.cells = levels.word.astype(np.int64) * len(self.contexts) + levels.at
+            self.seen = np.bincount(levels.word, levels.n).astype(np.int64)
+            self.own = levels.n - seating.discounts[0] * cell_tables
+            self.parent = seating.parent(np.add.reduceat(class_tables, levels.start), parent_tables)
+            customers = np.add.reduceat(cell_tables, levels.first)
+            self.in_class = seating.in_class(levels.pairs % CLASSES, customers, class_tables, self.parent[levels.pairs // CLASSES])
+
+    def look_up(self, words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How often each word was seen, its probability in the context, and whether the context is known here; if not, in its class."""
+        (word, known), (at, near) = _find(self.words, words), _find(self.contexts, contexts)
+        kind = (contexts >> _CLASS).astype(np.int64)
+        seen, own, parent = np.zeros(len(words), np.int64), np.zeros(len(words)), np.full(len(words), self.seating.parent(np.zeros(1), np.zeros(1))[0])
         seen[known], parent[known] = self.seen[word[known]], self.parent[word[known]]
-        own[met] = self.n[cell[met]] - self.seating.discounts[0] * self.tables[cell[met]]
-        context = (pairs & _CONTEXT).astype(np.int64)
-        rest = STRENGTH + self.seating.discounts[0] * self.seating.tables[context]
-        return seen, (own + rest * parent) / (STRENGTH + self.seating.customers[context])
+        probability = self.seating.in_class(kind, 0, 0, parent)
+        pair, met = _find(self.pairs, word * CLASSES + kind)
+        met &= known
+        probability[met] = self.in_class[pair[met]]
+        cell, met = _find(self.cells, word * len(self.contexts) + at)
+        met &= known & near
+        own[met] = self.own[cell[met]]
+        at = at[near]
+        probability[near] = (own[near] + self.rest[at] * probability[near]) / (STRENGTH + self.customers[at])
+        return seen, probability, near
 
 
 def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
