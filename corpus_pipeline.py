@@ -26,8 +26,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies; documents without words stay."""
-    groups = near_copies.near_copy_groups(docs)
+    """The document with the smallest id of every group that shares 80 % of its five-word passages; documents without words stay."""
+    groups = near_copies.near_copy_groups(docs, words=5, percent=80)
     return docs.join(groups.filter("doc_id = component_id"), "doc_id", "left_semi").select(docs.columns)
 
 

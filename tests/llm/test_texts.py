@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidemark.llm import credentials, decontaminate, language_model, near_copies, packing
 from tidemark.llm.words import BLANKS, LETTERS, word_hashes
 from tests.llm.conftest import ODD_TEXTS
@@ -119,6 +120,14 @@ def test_near_copies(spark, odd_docs, no_docs):
     assert near_copies.near_copy_groups(no_docs).count() == 0
 
 
+def test_pipeline_keeps_one_of_looser_copies(spark):
+    """One changed word in 50 leaves 80 % of the five-word passages, but less than 85 % of those of four words."""
+    words = [f"w{i}" for i in range(50)]
+    texts = [" ".join(words), " ".join([*words[:25], "other", *words[26:]]), "something else"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_copies(spark, docs, "").collect()} == {0, 2}
+
+
 def test_language_model(spark, odd_docs, no_docs):
     model = language_model.fit_language_model(odd_docs)
     counts = collections.Counter(w for t in ODD_TEXTS for w in [*blank_words(t), "\n"])
