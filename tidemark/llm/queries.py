@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import credentials, decontaminate, language_model, near_copies as copies, packing, quality, topk, toxicity, warc
+from tidemark.llm import credentials, decontaminate, fingerprints, language_model, merkle, near_copies as copies, packing, quality, topk, toxicity, warc, whitening
 from tidemark.session import run_dir, stored
 
 
@@ -104,3 +104,56 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 85 % alike."""
     return copies.near_copy_groups(table(spark, folder, "documents")).withColumnRenamed("n_ngrams", "n_shingles")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Proof of every document in a hash tree over all of them, checked against documents of which some were altered."""
+    docs = table(spark, folder, "documents")
+
+    def leaf(n_chars: Column) -> Column:
+        return merkle.digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    original, length = leaf(F.col("n_chars")), F.col("n_chars")
+    found = F.when(remainder("doc_id", 7) == 0, leaf(length + 1)).otherwise(original)
+    proofs = merkle.with_proofs(docs.select("doc_id", "lang", original.alias("leaf"), found.alias("found_leaf")))
+    folded = merkle.fold(F.col("found_leaf"), F.col("path"))
+    proofs = proofs.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited form whose last quarter comes from the next document."""
+    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = fingerprints.with_next(fingerprints.with_fingerprints(docs), "doc_id", ["text", "fingerprint"])
+    size = F.length("text")
+    new = F.floor(size / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), size - new), F.substring("next_text", F.lit(1), new))
+    docs = docs.select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", "next_fingerprint")
+    docs = fingerprints.with_fingerprints(docs.withColumn("edited_sha256", F.sha2("edited", 256)), "edited", "edited_fingerprint", keep=False)
+    return docs.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        "fingerprint",
+        "edited_fingerprint",
+        fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 strongest components of every vector, whitened, with vectors rounded to 64ths."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("long") + 1_000_000)
+    vectors = table(spark, folder, "embeddings").filter(finite).select("vec_id", whole.alias("vector"))
+    model = whitening.fit_whitening(vectors, components=16)
+    white = whitening.whiten(vectors, model)
+    return white.select(
+        "vec_id",
+        "component",
+        F.lit(model.rows).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"),
+        "whitened",
+        "explained",
+        F.lit(model.identity_error).alias("identity_error"),
+    )
