@@ -130,15 +130,16 @@ def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array((a == b).mean(axis=1) if len(left) else np.zeros(0))
 
 
-def with_next(df: DataFrame, id_column: str, columns: list[str]) -> DataFrame:
+def with_next(df: DataFrame, id_column: str, columns: list[str], starts: list[int] | None = None) -> DataFrame:
     """The rows with ``next_<column>`` of the row that follows by id; the first row follows the last.
 
     Rows are dealt to tasks by ranges of ids, and the first of every range is
     copied to the range before it.  Null ids come first; rows with the same id
-    follow each other in the order of their values.
+    follow each other in the order of their values.  Give the range ``starts``
+    of the ids where ``df`` is costly to compute, as finding them takes passes.
     """
     key = order_key(id_column)
-    starts = range_starts(df, id_column)
+    starts = range_starts(df, id_column) if starts is None else starts
     number = range_number(F.col("key"), starts) - 1
     before = F.when(F.col("range") == 0, len(starts) - 1).otherwise(F.col("range") - 1)
     rows = df.select(F.struct(*df.columns).alias("row"), key.alias("key")).withColumns({"range": number, "is_start": starts_range(F.col("key"), starts)})

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from tidemark.llm import credentials, decontaminate, fingerprints, language_model, merkle, near_copies as copies, packing, quality, topk, toxicity, warc, whitening
+from tidemark.llm.ranges import range_starts
 from tidemark.session import run_dir, stored
 
 
@@ -121,15 +125,30 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
 
 
+@F.arrow_udf(BinaryType())
+def _deflated(texts: pa.Array) -> pa.Array:
+    return pa.array([zlib.compress(text.encode(), 1) for text in texts.to_pylist()], pa.binary())
+
+
+@F.arrow_udf(StringType())
+def _edited(texts: pa.Array, following: pa.Array) -> pa.Array:
+    """Deflated texts whose last quarter is replaced by the start of the next one."""
+    found = []
+    for own, other in zip(texts, following):
+        text = zlib.decompress(own.as_py()).decode()
+        new = len(text) // 4
+        found.append(text[: len(text) - new] + (zlib.decompress(other.as_py()).decode()[:new] if new else ""))
+    return pa.array(found, pa.string())
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited form whose last quarter comes from the next document."""
     docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = fingerprints.with_next(fingerprints.with_fingerprints(docs), "doc_id", ["text", "fingerprint"])
-    size = F.length("text")
-    new = F.floor(size / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - new), F.substring("next_text", F.lit(1), new))
-    docs = docs.select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", "next_fingerprint")
-    docs = fingerprints.with_fingerprints(docs.withColumn("edited_sha256", F.sha2("edited", 256)), "edited", "edited_fingerprint", keep=False)
+    starts = range_starts(docs, "doc_id")
+    docs = fingerprints.with_fingerprints(docs.withColumns({"n_chars": F.length("text").cast("long"), "deflated": _deflated("text")}), keep=False)
+    docs = fingerprints.with_next(docs, "doc_id", ["deflated", "fingerprint"], starts).withColumn("edited", _edited("deflated", "next_deflated"))
+    docs = docs.drop("deflated", "next_deflated").withColumn("edited_sha256", F.sha2("edited", 256))
+    docs = fingerprints.with_fingerprints(docs, "edited", "edited_fingerprint", keep=False)
     return docs.select(
         "doc_id",
         "n_chars",
