@@ -27,9 +27,11 @@ from tidemark.llm.words import BLANKS, mix, shingles, text_chunks, word_hashes
 
 SAMPLES = 128
 WORDS = 2
+CHUNK_BYTES = 1 << 18  # of text at a time, so that its terms stay in the processor's cache
 NOTHING = 0xFFFF  # every sample of a text without words
 
 _TERM_BITS = np.uint64(48)
+_LOW_HALF = np.uint64(0xFFFFFFFF)
 _CELLS = 1 << 16
 
 
@@ -41,6 +43,7 @@ def _uniform(stream: int) -> np.ndarray:
 
 # Gamma(2, 1) is the sum of two exponential draws.
 _RATE, _SCALE = (-np.log(_uniform(i) * _uniform(i + 1)) for i in (0, 2))
+_LOG_SCALE = np.log(_SCALE)
 _SHIFT = _uniform(4)
 _PICK = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -52,7 +55,7 @@ def _ordered(cost: np.ndarray) -> np.ndarray:
     return bits.astype(np.uint64) << np.uint64(32)
 
 
-_COST_OF_ONE = _ordered(np.log(_SCALE) - _RATE * (1 - _SHIFT))
+_COST_OF_ONE = _ordered(_LOG_SCALE - _RATE * (1 - _SHIFT))
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,19 +84,23 @@ def sample_texts(texts: pa.Array) -> np.ndarray:
     if not len(terms):
         return kept
     starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+    name = terms & _LOW_HALF
     many = np.flatnonzero(counts > 1)
-    weight = np.log(counts[many])
-    name = terms & np.uint64(0xFFFFFFFF)
+    weight, repeated = np.log(counts[many]), terms[many]
+    cell, key = np.empty_like(terms), np.empty_like(terms)
+    best = np.empty((SAMPLES, len(starts)), np.uint64)
     for k, pick in enumerate(_PICK):
-        cell = (terms * pick) >> np.uint64(48)
-        key = _COST_OF_ONE[cell] | name
+        np.multiply(terms, pick, out=cell)
+        np.right_shift(cell, np.uint64(48), out=cell)
+        np.take(_COST_OF_ONE, cell.view(np.int64), out=key, mode="clip")
+        np.bitwise_or(key, name, out=key)
         if len(many):
-            own = cell[many]
+            own = cell[many].view(np.int64)
             level = np.floor(weight / _RATE[own] + _SHIFT[own])
-            cost = np.log(_SCALE[own]) - _RATE[own] * (level + 1 - _SHIFT[own])
-            key[many] = _ordered(cost) | ((terms[many] + level.astype(np.uint64) * _PICK[0]) & np.uint64(0xFFFFFFFF))
-        best = mix(np.minimum.reduceat(key, starts) & np.uint64(0xFFFFFFFF))
-        kept[owner[starts], k] = best % np.uint64(NOTHING)
+            cost = _LOG_SCALE[own] - _RATE[own] * (level + 1 - _SHIFT[own])
+            key[many] = _ordered(cost) | ((repeated + level.astype(np.uint64) * _PICK[0]) & _LOW_HALF)
+        np.minimum.reduceat(key, starts, out=best[k])
+    kept[owner[starts]] = (mix(best & _LOW_HALF) % np.uint64(NOTHING)).T
     return kept
 
 
@@ -115,7 +122,7 @@ def with_fingerprints(docs: DataFrame, column: str = "text", name: str = "finger
     columns = [c for c in docs.columns if keep or c != column]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, column):
+        for batch in text_chunks(batches, column, CHUNK_BYTES):
             found = _hex(sample_texts(batch.column(column)))
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in columns], found], [*columns, name])
 
