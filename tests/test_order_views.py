@@ -84,7 +84,7 @@ def test_final_window_revenue(spark, topics):
 def test_view_queries_push_their_filters_to_the_stored_view(spark, topics):
     found = queries.count_by_location(spark, topics)
     plan = found._jdf.queryExecution().toString()
-    assert "revenue_view" in plan and "order_log" not in plan
+    assert found.inputFiles() and all("/revenue_view/" in file for file in found.inputFiles())
     assert "EqualTo(location_id," in plan.split("PushedFilters: ")[-1]
 
 

@@ -2,15 +2,18 @@
 
 Each job runs its streams until the available input is processed
 (``availableNow``) under the session's shared checkpoint folder, then reads its
-outputs back.  The order application keeps one folder per input folder: a later
+outputs back.  The order application keeps its views per input folder: a later
 start, also in another session with the same shared folder, takes in only files
-that have landed since.  Landed files must not be changed in place.
+that have landed since.  Landed files must not be changed in place.  Queries
+read the stored views while a start is under way; they start no stream.
 """
 
 from __future__ import annotations
 
 import hashlib
+import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +22,7 @@ from tidemark.session import run_dir, shared_dir
 from tidemark.sources.decode import accepted
 from tidemark.sources.topics import read_topic_stream
 from tidemark.streaming import jobs as J
+from tidemark.streaming.progress import Records
 from tidemark.streaming.sinks import batch_writer, read_batches
 
 ORDER_ID = ["part_no", "log_offset"]
@@ -43,27 +47,60 @@ def stream_source(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_sink(spark, f"{base}/out")
 
 
-def deployment(spark: SparkSession, base_dir: str) -> J.AppPaths:
-    """The folders of the order application that reads ``base_dir``, the same on every start."""
-    return J.AppPaths(f"{shared_dir(spark)}/orders-{hashlib.sha256(base_dir.encode()).hexdigest()[:16]}")
+# One job of this process at a time writes the views.
+_WRITING = threading.Lock()
 
 
-def order_views(spark: SparkSession, base_dir: str) -> J.AppPaths:
-    """Bring the stored order views up to date with what has landed in ``base_dir``."""
-    paths = deployment(spark, base_dir)
-    J._finish(J.run_views(spark, base_dir, paths))
+def _application_folder(spark: SparkSession, base_dir: str) -> str:
+    return f"{shared_dir(spark)}/orders-{hashlib.sha256(base_dir.encode()).hexdigest()[:16]}"
+
+
+def deployment(spark: SparkSession, base_dir: str) -> J.AppPaths | None:
+    """The folders that readers of the order views of ``base_dir`` look at, if there are views yet."""
+    base = _application_folder(spark, base_dir)
+    state = Records(spark, f"{base}/folders").latest()
+    return J.AppPaths(f"{base}/{state['read']}") if state and state["read"] else None
+
+
+def _keep_up(spark: SparkSession, base_dir: str, run: Callable[[J.AppPaths], None]) -> J.AppPaths:
+    """Let ``run`` take in what has landed since the last start, and return the folders it wrote to.
+
+    If a checkpoint of the stored views is gone, ``run`` gets a new folder and
+    builds everything anew.  Readers stay with the old views until that is
+    done.  A build that was interrupted goes on where it stopped.
+    """
+    base = _application_folder(spark, base_dir)
+    with _WRITING:
+        folders = Records(spark, f"{base}/folders")
+        state = folders.latest() or {"read": None, "write": None}
+        if not state["write"] or J.lost_streams(spark, J.AppPaths(f"{base}/{state['write']}")):
+            state = {"read": state["read"], "write": uuid.uuid4().hex[:12]}
+            folders.add(folders.last() + 1, state)
+        paths = J.AppPaths(f"{base}/{state['write']}")
+        run(paths)
+        if state["read"] != state["write"]:
+            folders.add(folders.last() + 1, {"read": state["write"], "write": state["write"]})
     return paths
 
 
+def update_order_views(spark: SparkSession, base_dir: str) -> J.AppPaths:
+    """Bring the stored order views up to date with what has landed in ``base_dir``."""
+    return _keep_up(spark, base_dir, lambda paths: J._finish(J.run_views(spark, base_dir, paths)))
+
+
+def order_views(spark: SparkSession, base_dir: str) -> J.AppPaths:
+    """The stored order views as they are, for readers; only if there are none yet are they built."""
+    return deployment(spark, base_dir) or update_order_views(spark, base_dir)
+
+
 def materialize_order_views(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Maintain the count, revenue and window views as streams; return the count view."""
-    return J.read_count_view(spark, order_views(spark, base_dir))
+    """Bring the count, revenue and window views up to date as streams; return the count view."""
+    return J.read_count_view(spark, update_order_views(spark, base_dir))
 
 
 def orders_application(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the whole order application as streams; return store revenue with store details."""
-    paths = deployment(spark, base_dir)
-    J.run_order_application(spark, base_dir, paths)
+    paths = _keep_up(spark, base_dir, lambda paths: J.run_order_application(spark, base_dir, paths))
     return J.read_store_revenue(spark, paths)
 
 
@@ -85,9 +122,14 @@ def rebuild_views(spark: SparkSession, source_dir: str, lost: J.AppPaths, glob:
 
 def run_first_sends(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, glob: str | None = None, max_files: int | None = None) -> None:
     """Write every accepted order record once, with a digest of its payload."""
-    orders = accepted(J.decoded_order_stream(spark, source_dir, glob, max_files, keep_payload=True))
-    orders = orders.withColumn("digest", F.sha2("payload", 256)).drop("payload")
-    J._finish(J._run(orders.writeStream.foreachBatch(batch_writer(out_dir, record_id=ORDER_ID)), checkpoint))
+    write = batch_writer(out_dir, record_id=ORDER_ID)
+
+    def write_accepted(batch: DataFrame, batch_id: int) -> None:
+        # A filter on the stream itself would parse each payload once more for every condition.
+        write(accepted(batch).withColumn("digest", F.sha2("payload", 256)).drop("payload"), batch_id)
+
+    decoded = J.decoded_order_stream(spark, source_dir, glob, max_files, keep_payload=True)
+    J._finish(J._run(decoded.writeStream.foreachBatch(write_accepted), checkpoint))
 
 
 def read_first_sends(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ partition land in offset order.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,7 @@ from tidemark.operators.windows import closed, max_time
 from tidemark.plans.orders import COUNT_GRACE, COUNT_WINDOW, ORDER_ID, REVENUE_WINDOW, counted_windows, with_event_time
 from tidemark.sources.decode import STORE_FIELDS, accepted, decode_orders, decode_stores, rejected
 from tidemark.sources.topics import read_topic_stream
+from tidemark.streaming.progress import LostProgress, Records, is_lost, recorded
 from tidemark.streaming.sinks import BATCH_COL, batch_writer, fanout_writer, read_batches, read_totals, write_totals
 
 STORE_KEYS = ["order_type", "location_id"]
@@ -55,6 +57,10 @@ class AppPaths:
     def checkpoint(self, name: str) -> str:
         return f"{self.base.rstrip('/')}/checkpoints/{name}"
 
+    def progress(self, name: str) -> str:
+        """Records of the whole batches that a stream has written."""
+        return f"{self.base.rstrip('/')}/progress/{name}"
+
 
 def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     w = writer.option("checkpointLocation", checkpoint)
@@ -62,6 +68,19 @@ def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     return w.start()
 
 
+def _start(stream: DataFrame, write: Callable[[DataFrame, int], None], paths: AppPaths, name: str, available_now: bool = True) -> StreamingQuery:
+    """Start a stream of the application, unless its outputs come from a checkpoint that is gone."""
+    if is_lost(stream.sparkSession, paths.progress(name), paths.checkpoint(name)):
+        raise LostProgress(f"{paths.checkpoint(name)} is not the checkpoint that wrote the outputs; build them anew in another folder")
+    write = recorded(write, paths.progress(name), paths.checkpoint(name))
+    return _run(stream.writeStream.foreachBatch(write), paths.checkpoint(name), available_now)
+
+
+def lost_streams(spark: SparkSession, paths: AppPaths) -> list[str]:
+    """Streams that have written outputs but whose checkpoint is gone."""
+    return [name for name in ("decode", "stores", "views") if is_lost(spark, paths.progress(name), paths.checkpoint(name))]
+
+
 def _finish(q: StreamingQuery) -> None:
     q.awaitTermination()
     if q.exception() is not None:
@@ -91,8 +110,7 @@ def run_decode(spark: SparkSession, source_dir: str, paths: AppPaths, glob: str
     """
     d = decoded_order_stream(spark, source_dir, glob, max_files, keep_payload=True)
     d = d.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-    writer = d.writeStream.foreachBatch(batch_writer(paths.out("decoded"), record_id=ORDER_ID))
-    return _run(writer, paths.checkpoint("decode"), available_now)
+    return _start(d, batch_writer(paths.out("decoded"), record_id=ORDER_ID), paths, "decode", available_now)
 
 
 def decoded_table_stream(spark: SparkSession, paths: AppPaths) -> DataFrame:
@@ -104,24 +122,23 @@ def decoded_table_stream(spark: SparkSession, paths: AppPaths) -> DataFrame:
 def run_ingest(spark: SparkSession, source_dir: str, paths: AppPaths, glob: str | None = None, max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Accepted orders and the quarantine, written per micro-batch."""
     decoded = decoded_order_stream(spark, source_dir, glob, max_files, keep_payload=True)
-    writer = decoded.writeStream.foreachBatch(
-        fanout_writer(
-            {
-                "accepted": (lambda d: accepted(d).drop("payload", "key"), paths.out("orders")),
-                "quarantine": (lambda d: rejected(d).select("part_no", "log_offset", "key", "payload", "reason"), paths.out("quarantine")),
-            },
-            record_id=ORDER_ID,
-        )
-    )
-    return _run(writer, paths.checkpoint("ingest"), available_now)
+    outputs = {
+        "accepted": (lambda d: accepted(d).drop("payload", "key"), paths.out("orders")),
+        "quarantine": (lambda d: rejected(d).select("part_no", "log_offset", "key", "payload", "reason"), paths.out("quarantine")),
+    }
+    return _start(decoded, fanout_writer(outputs, record_id=ORDER_ID), paths, "ingest", available_now)
 
 
 def run_store_table(spark: SparkSession, source_dir: str, paths: AppPaths, glob: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Valid store changes (updates and deletions), written per micro-batch."""
     raw = read_topic_stream(spark, source_dir, "store_log", None, glob)
-    d = decode_stores(raw)
-    changes = d.filter(F.col("key").isNotNull() & F.col("reason").isNull()).drop("reason")
-    return _run(changes.writeStream.foreachBatch(batch_writer(paths.out("store_changes"), record_id=ORDER_ID)), paths.checkpoint("stores"), available_now)
+    write = batch_writer(paths.out("store_changes"), record_id=ORDER_ID)
+
+    def write_valid(batch: DataFrame, batch_id: int) -> None:
+        # A filter on the stream itself would parse each payload once more for every condition.
+        write(batch.filter(F.col("key").isNotNull() & F.col("reason").isNull()).drop("reason"), batch_id)
+
+    return _start(decode_stores(raw), write_valid, paths, "stores", available_now)
 
 
 def run_views(
@@ -139,8 +156,7 @@ def run_views(
     """
     if source_dir is not None:
         _finish(run_decode(spark, source_dir, paths, glob, max_files))
-    writer = decoded_table_stream(spark, paths).writeStream.foreachBatch(_view_writer(paths))
-    return _run(writer, paths.checkpoint("views"), available_now)
+    return _start(decoded_table_stream(spark, paths), _view_writer(paths), paths, "views", available_now)
 
 
 def _view_writer(paths: AppPaths):
@@ -191,19 +207,32 @@ def _latest_time() -> list[Column]:
 
 # ---------------------------------------------------------------- readers of the outputs
 
+def _whole(spark: SparkSession, paths: AppPaths, name: str) -> int:
+    """The number of batches that a stream has written whole; readers look at no others."""
+    return Records(spark, paths.progress(name)).last() + 1
+
+
+def _records(spark: SparkSession, paths: AppPaths, name: str, stream: str) -> DataFrame:
+    return read_batches(spark, paths.out(name)).filter(F.col(BATCH_COL) < _whole(spark, paths, stream)).drop(BATCH_COL)
+
+
+def _view(spark: SparkSession, paths: AppPaths, name: str, keys: list[str]) -> DataFrame:
+    return read_totals(spark, paths.out(name), keys, _merged, before=_whole(spark, paths, "views"))
+
+
 def read_orders(spark: SparkSession, paths: AppPaths) -> DataFrame:
     """Accepted orders of the typed table."""
-    return accepted(spark.read.parquet(paths.out("decoded"))).drop("payload", "key")
+    return accepted(_records(spark, paths, "decoded", "decode")).drop("payload", "key")
 
 
 def read_quarantine(spark: SparkSession, paths: AppPaths) -> DataFrame:
     """Rejected order records with their raw payload and reason."""
-    d = spark.read.parquet(paths.out("decoded"))
+    d = _records(spark, paths, "decoded", "decode")
     return d.filter(F.col("reason").isNotNull()).select("part_no", "log_offset", "key", "payload", "reason")
 
 
 def read_revenue_view(spark: SparkSession, paths: AppPaths) -> DataFrame:
-    return read_totals(spark, paths.out("revenue_view"), STORE_KEYS, _merged).drop("last_order")
+    return _view(spark, paths, "revenue_view", STORE_KEYS).drop("last_order")
 
 
 def read_count_view(spark: SparkSession, paths: AppPaths) -> DataFrame:
@@ -212,22 +241,22 @@ def read_count_view(spark: SparkSession, paths: AppPaths) -> DataFrame:
 
 def read_window_view(spark: SparkSession, paths: AppPaths, name: str) -> DataFrame:
     """Count and revenue per store and window, open windows included."""
-    return read_totals(spark, paths.out(name), WINDOW_KEYS, _merged).drop("last_order")
+    return _view(spark, paths, name, WINDOW_KEYS).drop("last_order")
 
 
 def read_closed_windows(spark: SparkSession, paths: AppPaths, name: str) -> DataFrame:
     """The rows of a window view that no later order can change."""
-    final_time = max_time(read_batches(spark, paths.out("stream_time")), "event_time")
+    final_time = max_time(_records(spark, paths, "stream_time", "views"), "event_time")
     return closed(read_window_view(spark, paths, name), final_time, WINDOW_VIEWS[name][1])
 
 
 def read_store_changes(spark: SparkSession, paths: AppPaths) -> DataFrame:
-    return read_batches(spark, paths.out("store_changes")).drop(BATCH_COL)
+    return _records(spark, paths, "store_changes", "stores")
 
 
 def read_store_window_revenue(spark: SparkSession, paths: AppPaths) -> DataFrame:
     """15 s window totals with the store details current at the window's last order."""
-    totals = read_totals(spark, paths.out("window_revenue_view"), WINDOW_KEYS, _merged)
+    totals = _view(spark, paths, "window_revenue_view", WINDOW_KEYS)
     totals = totals.withColumn("last_ts", F.col("last_order.ts")).drop("last_order")
     details = ["address_line1", "city", "state", "zip", "contact_num"]
     return asof_lookup(totals, read_store_changes(spark, paths), "location_id", "last_ts", details).drop("last_ts")

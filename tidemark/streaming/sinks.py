@@ -98,7 +98,9 @@ def write_totals(totals: DataFrame, batch_id: int, out_dir: str, keys: list[str]
 def read_totals(spark: SparkSession, out_dir: str, keys: list[str], merged: Callable[[], list[Column]], before: int | None = None) -> DataFrame:
     """Totals per key over all batches, or over those before one."""
     df = read_batches(spark, out_dir)
-    if before is not None:
+    if before is None:
+        last = df.agg(F.max(BATCH_COL)).first()[0] or 0
+    else:
+        last = max(before - 1, 0)
         df = df.filter(F.col(BATCH_COL) < before)
-    last = df.agg(F.max(BATCH_COL)).first()[0] or 0
     return df.filter(F.col(BATCH_COL) >= last - last % WHOLE_EVERY).groupBy(*keys).agg(*merged())
