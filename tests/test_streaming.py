@@ -60,29 +60,48 @@ def test_views_survive_restart(spark, sf001):
         assert _rows(J.read_window_view(spark, paths, name), want.columns) == _rows(want, want.columns)
 
 
-def test_keyed_state_snapshots_equal_batch(spark, sf001):
-    from tidemark.plans import purchases
-    from tidemark.session import run_dir
-    from tidemark.streaming import stateful
-    from tidemark.streaming.sinks import read_view
+def _land_halves(spark, source, topic):
+    """A folder with the first half of every partition's records, and a function that lands the rest."""
+    base = tempfile.mkdtemp(prefix="tidemark-halves-")
+    raw = read_topic(spark, source, topic)
+    half = F.col("log_offset") * 2 <= raw.select(F.max("log_offset")).scalar()
+    raw.filter(half).write.parquet(f"{base}/{topic}-1.parquet")
+    return base, lambda: raw.filter(~half).write.parquet(f"{base}/{topic}-2.parquet")
 
-    d = run_dir(spark, "snapshots-test")
-    q = stateful.run_price_snapshots(spark, sf001, f"{d}/out", f"{d}/ck")
-    q.awaitTermination()
-    cols = ["part_no", "tick_time", "key", "total"]
 
-    def norm(df):
-        return sorted((p, t, k, round(v, 6)) for p, t, k, v in df.select(*cols).collect())
+def test_keyed_state_survives_restart(spark, sf0001):
+    """Snapshots and totals equal the batch ones; snapshots written before the stop stay as they are."""
+    from tidemark.plans import purchases
+    from tidemark.streaming import stateful
 
-    assert norm(stateful.read_snapshots(spark, f"{d}/out")) == norm(purchases.processor_price_snapshots(spark, sf001))
-    q = stateful.run_partition_totals(spark, sf001, f"{d}/totals", f"{d}/ck2")
-    q.awaitTermination()
-    got = read_view(spark, f"{d}/totals", ["part_no", "key"])
-    want = purchases.keyed_state_total(spark, sf001)
-    key = ["part_no", "key", "total"]
-    assert sorted((p, k, round(t, 6)) for p, k, t in got.select(*key).collect()) == sorted(
-        (p, k, round(t, 6)) for p, k, t in want.select(*key).collect()
-    )
+    def rows(df):
+        return {(*row[:-1], round(row[-1], 6)) for row in df.collect()}
+
+    landing, land_rest = _land_halves(spark, sf0001, "electronic_orders")
+    paths = J.AppPaths(f"{landing}-app")
+    J._finish(stateful.run_price_snapshots(spark, landing, paths))
+    first = rows(stateful.read_snapshots(spark, paths))
+    land_rest()
+    for _ in range(2):  # the second start finds nothing new
+        J._finish(stateful.run_price_snapshots(spark, landing, paths))
+    want = purchases.processor_price_snapshots(spark, sf0001)
+    assert stateful.read_snapshots(spark, paths).count() == want.count() and first < rows(want) == rows(stateful.read_snapshots(spark, paths))
+    assert rows(stateful.read_partition_totals(spark, paths)) == rows(purchases.keyed_state_total(spark, sf0001))
+
+
+def test_hours_are_reported_once_when_final(spark, sf0001):
+    landing, land_rest = _land_halves(spark, sf0001, "order_log")
+    paths = J.AppPaths(f"{landing}-app")
+    J._finish(J.run_views(spark, landing, paths))
+    want = orders.suppress_until_close(spark, sf0001)
+    everything = _rows(want, want.columns)
+    first = _rows(J.read_final_hours(spark, paths), want.columns)
+    assert first and set(first) < set(everything)
+    land_rest()
+    J._finish(J.run_views(spark, landing, paths))
+    reported = _rows(J.read_final_hours(spark, paths), want.columns)
+    assert len(set(reported)) == len(reported) > len(first) and set(first) < set(reported) <= set(everything)
+    assert _rows(J.read_final_hours(spark, paths, ended=True), want.columns) == everything
 
 
 def test_streamed_pairs_equal_batch(spark, sf001):

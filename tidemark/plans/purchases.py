@@ -134,8 +134,18 @@ def processor_price_snapshots(
     the count of keys it has seen; totals are carried forward from each key's
     last interval with records.
     """
+    return price_snapshots(ingest_electronic_orders(spark, base_dir), every, block)
+
+
+def price_snapshots(orders: DataFrame, every: _dt.timedelta = SNAPSHOT_EVERY, block: int = 1 << 13) -> DataFrame:
+    """The snapshots of :func:`processor_price_snapshots` for given orders.
+
+    Rows with offset -1 stand for what came before these orders: a key's total
+    so far, and the stream time that its partition had reached.  They count in
+    totals but cause no snapshot.
+    """
     every_us = to_micros(every)
-    e = ingest_electronic_orders(spark, base_dir).select("part_no", "log_offset", "key", "price", "ts")
+    e = orders.select("part_no", "log_offset", "key", "price", "ts")
     st = W.stream_time(e, "ts", block=block)
     st = st.withColumn("_iv", F.floor(F.unix_micros("stream_time") / F.lit(every_us)).cast("long"))
     # Ticks: the first record of every interval reached by stream time.
@@ -160,7 +170,7 @@ def processor_price_snapshots(
     new_per_iv = firsts.groupBy("part_no", "_first_iv").agg(F.count(F.lit(1)).alias("_new"))
     wi = Window.partitionBy("part_no").orderBy("_first_iv")
     new_per_iv = new_per_iv.withColumn("_before", F.coalesce(F.sum("_new").over(wi.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    wn = Window.partitionBy("part_no", "_first_iv").orderBy("_first_off")
+    wn = Window.partitionBy("part_no", "_first_iv").orderBy("_first_off", "key")
     ranked = firsts.join(new_per_iv, ["part_no", "_first_iv"]).withColumn(
         "_rank", F.col("_before") + F.row_number().over(wn)
     ).select("part_no", "key", "_rank", "_first_iv")
@@ -173,6 +183,7 @@ def processor_price_snapshots(
         "_n_before",
         F.coalesce(F.max("_upto").over(Window.partitionBy("part_no").orderBy("_iv").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     )
+    tick_seen = tick_seen.filter(F.col("tick_offset") >= 0)
     older = tick_seen.filter(F.col("_n_before") > 0).select(
         "part_no", "_iv", "tick_time", "tick_key", "tick_price", F.explode(F.sequence(F.lit(1), F.col("_n_before").cast("int"))).alias("_rank")
     ).join(ranked.drop("_first_iv"), ["part_no", "_rank"])

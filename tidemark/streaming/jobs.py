@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators.joins import asof_lookup
 from tidemark.operators.tables import snapshot
 from tidemark.operators.windows import closed, max_time
-from tidemark.plans.orders import COUNT_GRACE, COUNT_WINDOW, ORDER_ID, REVENUE_WINDOW, counted_windows, with_event_time
+from tidemark.plans.orders import COUNT_GRACE, COUNT_WINDOW, HOUR, ORDER_ID, REVENUE_WINDOW, counted_windows, with_event_time
 from tidemark.sources.decode import STORE_FIELDS, accepted, decode_orders, decode_stores, rejected
 from tidemark.sources.topics import read_topic_stream
 from tidemark.streaming.progress import LostProgress, Records, is_lost, recorded
@@ -38,6 +38,7 @@ from tidemark.streaming.sinks import BATCH_COL, batch_writer, fanout_writer, rea
 
 STORE_KEYS = ["order_type", "location_id"]
 WINDOW_KEYS = [*STORE_KEYS, "window_start", "window_end"]
+HOUR_KEYS = ["location_id", "window_start", "window_end"]
 # Size and grace of the windows of each view.
 WINDOW_VIEWS = {
     "window_count_view": (COUNT_WINDOW, COUNT_GRACE),
@@ -68,7 +69,7 @@ def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     return w.start()
 
 
-def _start(stream: DataFrame, write: Callable[[DataFrame, int], None], paths: AppPaths, name: str, available_now: bool = True) -> StreamingQuery:
+def start_stream(stream: DataFrame, write: Callable[[DataFrame, int], None], paths: AppPaths, name: str, available_now: bool = True) -> StreamingQuery:
     """Start a stream of the application, unless its outputs come from a checkpoint that is gone."""
     if is_lost(stream.sparkSession, paths.progress(name), paths.checkpoint(name)):
         raise LostProgress(f"{paths.checkpoint(name)} is not the checkpoint that wrote the outputs; build them anew in another folder")
@@ -110,7 +111,7 @@ def run_decode(spark: SparkSession, source_dir: str, paths: AppPaths, glob: str
     """
     d = decoded_order_stream(spark, source_dir, glob, max_files, keep_payload=True)
     d = d.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-    return _start(d, batch_writer(paths.out("decoded"), record_id=ORDER_ID), paths, "decode", available_now)
+    return start_stream(d, batch_writer(paths.out("decoded"), record_id=ORDER_ID), paths, "decode", available_now)
 
 
 def decoded_table_stream(spark: SparkSession, paths: AppPaths) -> DataFrame:
@@ -126,7 +127,7 @@ def run_ingest(spark: SparkSession, source_dir: str, paths: AppPaths, glob: str
         "accepted": (lambda d: accepted(d).drop("payload", "key"), paths.out("orders")),
         "quarantine": (lambda d: rejected(d).select("part_no", "log_offset", "key", "payload", "reason"), paths.out("quarantine")),
     }
-    return _start(decoded, fanout_writer(outputs, record_id=ORDER_ID), paths, "ingest", available_now)
+    return start_stream(decoded, fanout_writer(outputs, record_id=ORDER_ID), paths, "ingest", available_now)
 
 
 def run_store_table(spark: SparkSession, source_dir: str, paths: AppPaths, glob: str | None = None, available_now: bool = True) -> StreamingQuery:
@@ -138,7 +139,7 @@ def run_store_table(spark: SparkSession, source_dir: str, paths: AppPaths, glob:
         # A filter on the stream itself would parse each payload once more for every condition.
         write(batch.filter(F.col("key").isNotNull() & F.col("reason").isNull()).drop("reason"), batch_id)
 
-    return _start(decode_stores(raw), write_valid, paths, "stores", available_now)
+    return start_stream(decode_stores(raw), write_valid, paths, "stores", available_now)
 
 
 def run_views(
@@ -156,7 +157,7 @@ def run_views(
     """
     if source_dir is not None:
         _finish(run_decode(spark, source_dir, paths, glob, max_files))
-    return _start(decoded_table_stream(spark, paths), _view_writer(paths), paths, "views", available_now)
+    return start_stream(decoded_table_stream(spark, paths), _view_writer(paths), paths, "views", available_now)
 
 
 def _view_writer(paths: AppPaths):
@@ -177,6 +178,8 @@ def _view_writer(paths: AppPaths):
                 write_totals(_totals(counted_windows(timed, size, grace), WINDOW_KEYS), batch_id, paths.out(name), WINDOW_KEYS, _merged)
             times = orders.filter("event_time is not null").groupBy("part_no").agg(*_latest_time())
             write_totals(times, batch_id, paths.out("stream_time"), ["part_no"], _latest_time)
+            write_totals(_totals(counted_windows(timed, HOUR, _dt.timedelta(0)), HOUR_KEYS), batch_id, paths.out("hour_totals"), HOUR_KEYS, _merged)
+            _report_final_hours(spark, paths, batch_id)
         finally:
             timed.unpersist()
             orders.unpersist()
@@ -184,6 +187,30 @@ def _view_writer(paths: AppPaths):
     return write
 
 
+def _report_final_hours(spark: SparkSession, paths: AppPaths, batch_id: int) -> None:
+    """Write the hourly totals that this batch made final, and the time up to which all hours are reported.
+
+    An hour is final once every partition's stream time has passed its end,
+    as orders of that hour then count as late wherever they land.
+    """
+    reached = read_totals(spark, paths.out("stream_time"), ["part_no"], _latest_time, before=batch_id + 1)
+    now = reached.select(F.min("event_time").alias("until"))
+    since = _reported_until(spark, paths, batch_id) if batch_id > 0 else None
+    if since is not None:
+        # A partition that appears later does not open reported hours again.
+        now = now.select(F.greatest("until", F.lit(since)).alias("until"))
+    totals = read_totals(spark, paths.out("hour_totals"), HOUR_KEYS, _merged, before=batch_id + 1)
+    final = closed(totals, now.scalar())
+    if since is not None:
+        final = final.filter(F.col("window_end") > F.lit(since))
+    batch_writer(paths.out("final_hours"))(final.drop("last_order"), batch_id)
+    batch_writer(paths.out("reported_until"))(now, batch_id)
+
+
+def _reported_until(spark: SparkSession, paths: AppPaths, batches: int) -> _dt.datetime | None:
+    return read_batches(spark, paths.out("reported_until")).filter(F.col(BATCH_COL) == batches - 1).agg(F.max("until")).first()[0]
+
+
 def _totals(orders: DataFrame, keys: list[str]) -> DataFrame:
     return orders.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("order_count"),
@@ -207,17 +234,17 @@ def _latest_time() -> list[Column]:
 
 # ---------------------------------------------------------------- readers of the outputs
 
-def _whole(spark: SparkSession, paths: AppPaths, name: str) -> int:
+def whole_batches(spark: SparkSession, paths: AppPaths, name: str) -> int:
     """The number of batches that a stream has written whole; readers look at no others."""
     return Records(spark, paths.progress(name)).last() + 1
 
 
 def _records(spark: SparkSession, paths: AppPaths, name: str, stream: str) -> DataFrame:
-    return read_batches(spark, paths.out(name)).filter(F.col(BATCH_COL) < _whole(spark, paths, stream)).drop(BATCH_COL)
+    return read_batches(spark, paths.out(name)).filter(F.col(BATCH_COL) < whole_batches(spark, paths, stream)).drop(BATCH_COL)
 
 
 def _view(spark: SparkSession, paths: AppPaths, name: str, keys: list[str]) -> DataFrame:
-    return read_totals(spark, paths.out(name), keys, _merged, before=_whole(spark, paths, "views"))
+    return read_totals(spark, paths.out(name), keys, _merged, before=whole_batches(spark, paths, "views"))
 
 
 def read_orders(spark: SparkSession, paths: AppPaths) -> DataFrame:
@@ -250,6 +277,23 @@ def read_closed_windows(spark: SparkSession, paths: AppPaths, name: str) -> Data
     return closed(read_window_view(spark, paths, name), final_time, WINDOW_VIEWS[name][1])
 
 
+def read_final_hours(spark: SparkSession, paths: AppPaths, ended: bool = False) -> DataFrame:
+    """Hourly totals per store as reported, each once, when the hour was final.
+
+    ``ended`` says that no more orders will come: then the hours that ended
+    before the latest order are final too, though some partition is behind them.
+    """
+    columns = [*HOUR_KEYS, "order_count", "revenue"]
+    reported = _records(spark, paths, "final_hours", "views").select(columns)
+    if not ended:
+        return reported
+    since = _reported_until(spark, paths, whole_batches(spark, paths, "views"))
+    last = max_time(_records(spark, paths, "stream_time", "views"), "event_time")
+    rest = closed(_view(spark, paths, "hour_totals", HOUR_KEYS), last)
+    rest = rest if since is None else rest.filter(F.col("window_end") > F.lit(since))
+    return reported.unionByName(rest.select(columns))
+
+
 def read_store_changes(spark: SparkSession, paths: AppPaths) -> DataFrame:
     return _records(spark, paths, "store_changes", "stores")
 

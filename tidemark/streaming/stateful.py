@@ -1,120 +1,81 @@
-"""Keyed-state streaming operators: per-partition price totals and periodic snapshots.
-
-A record processor keeps, per topic partition, a running price total per
-product key, and -- every time stream time enters a new epoch-aligned interval
--- emits the totals of every key it has seen.  The state (totals, stream time,
-last interval) lives in Spark's checkpointed state store, so a restarted job
-continues where it stopped.  Rows of one partition are handled in offset
-order within each micro-batch; the per-row work is a small dictionary update.
+"""Price totals per topic partition and product, kept from batch to batch, with periodic snapshots.
+
+The state is a table: what each batch adds to every key's total, and how far
+each partition's stream time has come.  The next batch starts from it, so the
+batch logic gives the same snapshots however the topic is cut into batches.
+No task holds a partition; work is spread by key and offset block.  State and
+outputs of a batch are recorded together, so a restart loses and repeats nothing.
+
+The records of a partition must land in offset order.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidemark.functions.time import to_micros
+from tidemark.plans.purchases import SNAPSHOT_EVERY, price_snapshots
 from tidemark.sources.decode import accepted, conform_electronic_orders
-from tidemark.sources.topics import read_topic_stream
-from tidemark.streaming.sinks import batch_writer, read_batches
-
-SNAPSHOT_SCHEMA = "part_no int, tick_time timestamp, key string, total double"
-STATE_SCHEMA = "keys array<string>, totals array<double>, stream_time_us long, last_interval long"
-DEDUP_DELAY = "1 day"
-
-
-def snapshot_processor(every: _dt.timedelta):
-    """The per-partition function for ``applyInPandasWithState``."""
-    every_us = to_micros(every)
-
-    def process(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (part_no,) = key
-        if state.exists:
-            keys, totals, stream_us, last_iv = state.get
-            totals_by_key = dict(zip(keys, totals))
-        else:
-            totals_by_key, stream_us, last_iv = {}, None, None
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("log_offset", kind="stable")
-        ts_us = pdf["ts_us"].to_numpy()
-        out_time, out_key, out_total = [], [], []
-        for k, price, t in zip(pdf["key"].to_numpy(), pdf["price"].to_numpy(), ts_us):
-            stream_us = int(t) if stream_us is None else max(stream_us, int(t))
-            if k is not None:
-                totals_by_key[k] = totals_by_key.get(k, 0.0) + float(price)
-            iv = stream_us // every_us
-            if last_iv is None or iv > last_iv:
-                last_iv = iv
-                for kk, tot in totals_by_key.items():
-                    out_time.append(stream_us)
-                    out_key.append(kk)
-                    out_total.append(tot)
-        if stream_us is not None:
-            state.update((list(totals_by_key), list(totals_by_key.values()), stream_us, last_iv))
-        if out_key:
-            yield pd.DataFrame(
-                {
-                    "part_no": part_no,
-                    "tick_time": pd.to_datetime(pd.Series(out_time, dtype="int64"), unit="us", utc=True),
-                    "key": out_key,
-                    "total": out_total,
-                }
-            )
-
-    return process
-
-
-def electronic_stream(spark: SparkSession, source_dir: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Accepted electronic orders as a stream, copies of a record dropped."""
-    raw = read_topic_stream(spark, source_dir, "electronic_orders", max_files, glob)
-    conformed = conform_electronic_orders(raw)
-    dedup = conformed.withWatermark("ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(["part_no", "log_offset"])
-    return accepted(dedup)
+from tidemark.sources.topics import IDENTITY, read_topic_stream
+from tidemark.streaming.jobs import AppPaths, start_stream, whole_batches
+from tidemark.streaming.sinks import BATCH_COL, batch_writer, read_batches, read_totals, write_totals
+
+STREAM = "price_snapshots"
+STATE_KEYS = ["part_no", "key"]
+
+
+def _total() -> list[Column]:
+    return [F.sum("total").alias("total")]
+
+
+def _reached() -> list[Column]:
+    return [F.max("ts").alias("ts")]
 
 
 def run_price_snapshots(
     spark: SparkSession,
     source_dir: str,
-    out_dir: str,
-    checkpoint: str,
-    every: _dt.timedelta = _dt.timedelta(seconds=30),
+    paths: AppPaths,
+    every: _dt.timedelta = SNAPSHOT_EVERY,
     glob: str | None = None,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Periodic per-partition price snapshots, written per micro-batch to ``out_dir``."""
-    e = electronic_stream(spark, source_dir, glob, max_files).select(
-        "part_no", "log_offset", "key", "price", F.unix_micros("ts").alias("ts_us")
-    )
-    snaps = e.groupBy("part_no").applyInPandasWithState(
-        snapshot_processor(every), SNAPSHOT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    q = (
-        snaps.writeStream.outputMode("append")
-        .foreachBatch(batch_writer(out_dir))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    return q
-
-
-def read_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, out_dir).select("part_no", "tick_time", "key", "total")
-
-
-def run_partition_totals(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, glob: str | None = None) -> StreamingQuery:
-    """Per-partition, per-key price totals held in state; each batch upserts the changed keys."""
-    e = electronic_stream(spark, source_dir, glob).filter(F.col("key").isNotNull())
-    totals = e.groupBy("part_no", "key").agg(F.sum("price").alias("total"))
-    return (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(out_dir))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Write the totals of all keys seen so far, per partition and every ``every`` of stream time."""
+    write_orders = batch_writer(paths.out("orders"), record_id=IDENTITY["electronic_orders"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_orders(accepted(batch).select("part_no", "log_offset", "key", "price", "ts"), batch_id)
+        orders = batch.sparkSession.read.parquet(f"{paths.out('orders')}/{BATCH_COL}={batch_id}")
+        batch_writer(paths.out("snapshots"))(price_snapshots(orders.unionByName(_state(orders, paths, batch_id)), every), batch_id)
+        added = orders.filter("key is not null").groupBy(*STATE_KEYS).agg(F.sum("price").alias("total"))
+        write_totals(added, batch_id, paths.out("totals"), STATE_KEYS, _total)
+        write_totals(orders.groupBy("part_no").agg(*_reached()), batch_id, paths.out("reached"), ["part_no"], _reached)
+
+    orders = conform_electronic_orders(read_topic_stream(spark, source_dir, "electronic_orders", max_files, glob))
+    return start_stream(orders, write, paths, STREAM)
+
+
+def _state(orders: DataFrame, paths: AppPaths, batch_id: int) -> DataFrame:
+    """What the batches before this one left, as rows ahead of its orders."""
+    if batch_id == 0:
+        return orders.limit(0)
+    spark = orders.sparkSession
+    reached = read_totals(spark, paths.out("reached"), ["part_no"], _reached, before=batch_id)
+    totals = read_totals(spark, paths.out("totals"), STATE_KEYS, _total, before=batch_id).join(reached, "part_no")
+    before = F.lit(-1).cast("long").alias("log_offset")
+    times = reached.select("part_no", before, F.lit(None).cast("string").alias("key"), F.lit(0.0).alias("price"), "ts")
+    return times.unionByName(totals.select("part_no", before, "key", F.col("total").alias("price"), "ts"))
+
+
+def read_snapshots(spark: SparkSession, paths: AppPaths) -> DataFrame:
+    """Snapshots of all whole batches."""
+    written = read_batches(spark, paths.out("snapshots")).filter(F.col(BATCH_COL) < whole_batches(spark, paths, STREAM))
+    return written.select("part_no", "tick_time", "key", "total")
+
+
+def read_partition_totals(spark: SparkSession, paths: AppPaths) -> DataFrame:
+    """The price total that each partition now holds for every key."""
+    return read_totals(spark, paths.out("totals"), STATE_KEYS, _total, before=whole_batches(spark, paths, STREAM))
