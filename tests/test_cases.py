@@ -33,7 +33,7 @@ def land(spark, tables: dict) -> str:
 
 def order(oid, store, otype, amount, local_time, items=None, spelling="new", **extra):
     body = {"orderId": oid, "locationId": store, "finalAmount": amount, "orderType": otype}
-    li = items if items is not None else [{"item": "Bananas", "count": 2, "amount": 2.00}]
+    li = items if items is not None else [{"item": "Desk lamp", "count": 3, "amount": 41.70}]
     if spelling == "new":
         body.update(orderLineItems=li, orderedDateTime=local_time)
     else:
@@ -171,27 +171,22 @@ def _words(pairs, topic="words", start=0.0, step=1.0, part=0):
 
 
 def test_word_aggregates(spark):
-    pairs = [("A", "Apple"), ("A", "Alligator"), ("A", "Ambulance"), ("D", "Apple"), ("D", "Alligator"),
-             ("D", "Ambulance"), ("B", "Bus"), ("B", "Baby"), ("C", "Cat"), ("A", "Apple"), ("a", "ß"),
-             (" A", "x"), (None, "Apple"), ("E", None)]
+    pairs = [("P", "plum"), ("Q", "quince"), ("P", "pear"), ("P", "plum"), ("q", "ß"), (" P", "x"), (None, "plum"), ("R", None), ("Q", "fig")]
     base = land(spark, {"word_log": _words(pairs)})
     counts = dict(rows(words.count_by_key(spark, base), "key", "count"))
-    assert counts == {"A": 4, "D": 3, "B": 2, "C": 1, "a": 1, " A": 1}
+    assert counts == {"P": 3, "Q": 2, "q": 1, " P": 1}
     per_word = dict(rows(words.group_by_expr(spark, base), "word", "count"))
-    assert per_word["Apple"] == 4 and per_word["Bus"] == 1
+    assert per_word["plum"] == 3 and per_word["fig"] == 1
     red = dict(rows(words.reduce_by_key(spark, base), "key", "reduced"))
-    assert red["A"] == "APPLE:::ALLIGATOR:::AMBULANCE:::APPLE" and red["B"] == "BUS:::BABY"
-    assert red["C"] == "Cat" and red["a"] == "ß"
+    assert red == {"P": "PLUM:::PEAR:::PLUM", "Q": "QUINCE:::FIG", "q": "ß", " P": "x"}
     sets = {k: (tuple(w), n) for k, w, n in rows(words.distinct_values_by_key(spark, base), "key", "words", "running_count")}
-    assert sets["A"] == (("Alligator", "Ambulance", "Apple"), 4)
+    assert sets["P"] == (("pear", "plum"), 3)
 
 
 def test_word_table_and_long_words(spark):
-    recs = _words([("A", "Apple"), ("A", "Airplane"), ("B", "Bus"), ("B", "Baby"), ("C", "Cow"), ("C", "Ox"),
-                   ("D", "Dog"), ("D", None), ("E", "\U0001F600a")])
+    recs = _words([("G", "grape"), ("H", "hazel"), ("G", "gooseberry"), ("H", "ha"), ("I", "ivy"), ("J", "juniper"), ("J", None), ("E", "\U0001F600a")])
     base = land(spark, {"word_log": recs})
-    assert dict(rows(words.latest_long_words(spark, base), "key", "word")) == {
-        "A": "Airplane", "B": "Baby", "E": "\U0001F600a"}
+    assert dict(rows(words.latest_long_words(spark, base), "key", "word")) == {"G": "gooseberry", "I": "ivy", "E": "\U0001F600a"}
 
 
 @pytest.fixture(scope="module")
@@ -241,18 +236,15 @@ def test_table_join_changelog(spark):
 # ---------------------------------------------------------------- order numbers and messages
 
 def test_order_numbers(spark):
-    values = ["orderNumber-1001", "orderNumber-5000", "orderNumber-999", "orderNumber-3330", "bogus-1",
-              "bogus-2", "orderNumber-8400", "orderNumber-1000", "x-orderNumber-5", "orderNumber-01001",
-              "orderNumber-١٢٣٤", "orderNumber- 2000", "orderNumber-2000.0",
-              "orderNumber-99999999999999999999", "orderNumber-", None, "orderNumber-+2001"]
+    numbers = ["1000", "+1750", "12", "٢٠٠٠", " 1800", "1800.5", "7" * 22, "", "1002", "000999", "0001003"]
+    values = [f"orderNumber-{n}" for n in numbers] + ["nonsense-4000", "old-orderNumber-4000", None, "orderNumber-+3001"]
     recs = [(0, i, "orders", v, at(i)) for i, v in enumerate(values)]
     base = land(spark, {"order_number_log": recs})
     got = [v for _, v in rows(order_numbers.order_number_stream(spark, base), "log_offset", "value")]
-    assert got == ["1001", "5000", "3330", "8400", "01001", "١٢٣٤", "+2001"]
-    parsed = dict(rows(order_numbers.guarded_map(spark, base), "log_offset", "order_number"))
-    assert parsed[10] == 1234 and parsed[11] is None and parsed[13] is None and parsed[15] is None
-    assert parsed[8] is None  # "orderNumber-5" does not parse
-    assert rows(order_numbers.order_number_table(spark, base), "key", "value") == [("orders", "+2001")]
+    assert got == ["+1750", "٢٠٠٠", "1002", "0001003", "+3001"]
+    parsed = [n for _, n in rows(order_numbers.guarded_map(spark, base), "log_offset", "order_number")]
+    assert parsed == [1000, 1750, 12, 2000, None, None, None, None, 1002, 999, 1003, 4000, None, None, 3001]
+    assert rows(order_numbers.order_number_table(spark, base), "key", "value") == [("orders", "+3001")]
 
 
 def test_uppercase_messages(spark):
@@ -282,29 +274,29 @@ def test_running_total_follows_arrival(spark):
 
 
 def test_hourly_totals(spark):
-    prices = [2000.00, 1999.23, 4500.00, 1333.98, 1333.98]
+    prices = [12.50, 80.25, 7.10, 31.40, 9.99]
     mins = [0, 15, 30, 45, 63]
     recs = _elec([(0, i, "p", "u1", p, int(at(m * 60).timestamp() * 1000), at(m * 60)) for i, (p, m) in enumerate(zip(prices, mins))])
     base = land(spark, {"electronic_orders": recs})
     upd = {s.astimezone(UTC): round(t, 2) for s, t in rows(purchases.hourly_price_updates(spark, base), "window_start", "total")}
-    assert upd == {at(0): 9833.21, at(3600): 1333.98}
+    assert upd == {at(0): 131.25, at(3600): 9.99}
     assert purchases.hourly_price_final(spark, base).count() == 0  # minute 63 is inside the grace
     recs.append(_elec([(0, 5, "p", "u1", 1.0, int(at(65 * 60).timestamp() * 1000), at(65 * 60))])[0])
     base2 = land(spark, {"electronic_orders": recs})
     fin = rows(purchases.hourly_price_final(spark, base2), "window_start", "total")
-    assert [(s.astimezone(UTC), round(t, 2)) for s, t in fin] == [(at(0), 9833.21)]
+    assert [(s.astimezone(UTC), round(t, 2)) for s, t in fin] == [(at(0), 131.25)]
 
 
 def test_periodic_snapshots(spark):
-    prices = [2000.00, 1999.23, 4500.00, 1333.98]
+    prices = [12.50, 80.25, 7.10, 31.40]
     recs = _elec([(0, 0, "p", "u1", prices[0], 0, at(0)), (0, 1, "q", "u1", 7.0, 0, at(1))]
                  + [(0, i + 1, "p", "u1", p, 0, at(35 * i)) for i, p in enumerate(prices) if i > 0])
     recs = [r[:1] + (i,) + r[2:] for i, r in enumerate(recs)]
     base = land(spark, {"electronic_orders": recs})
     snap = rows(purchases.processor_price_snapshots(spark, base), "tick_time", "key", "total")
     got = [((t.astimezone(UTC) - H).total_seconds(), k, round(v, 2)) for t, k, v in snap]
-    assert got == [(0.0, "p", 2000.0), (35.0, "p", 3999.23), (35.0, "q", 7.0), (70.0, "p", 8499.23),
-                   (70.0, "q", 7.0), (105.0, "p", 9833.21), (105.0, "q", 7.0)]
+    assert got == [(0.0, "p", 12.5), (35.0, "p", 92.75), (35.0, "q", 7.0), (70.0, "p", 99.85),
+                   (70.0, "q", 7.0), (105.0, "p", 131.25), (105.0, "q", 7.0)]
 
 
 def test_combined_orders_and_user_names(spark):
