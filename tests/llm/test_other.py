@@ -1,9 +1,11 @@
 """Archives, chats, vectors and classifiers on small made-up rows."""
 
 import random
+import tempfile
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import chat, quality, topk, toxicity, warc
 from tidemark.session import run_dir, stored
@@ -26,6 +28,37 @@ def test_archives_round_trip_in_small_splits(spark):
             assert i != last or bytes(rows[i].payload).decode() == text
 
 
+def test_splits_are_read_by_many_tasks(spark):
+    table = spark.createDataFrame([(i, None, f"page {i}") for i in range(200)] + [(None, "u", "no id")], "page_id long, url string, html string")
+    folder = run_dir(spark, "warc")
+    files = stored(warc.write_archives(warc.with_revisits(table), folder), "files")
+    read = warc.read_archives(files, folder, 1000).withColumn("task", F.spark_partition_id())
+    assert read.select("task").distinct().count() > 5
+    assert read.filter("page_id is null").select("url", "record_type").collect() == [("u", "response")]
+    assert warc.read_archives(files.limit(0), folder).count() == warc.write_archives(warc.with_revisits(table.limit(0)), folder).count() == 0
+
+
+def test_records_from_elsewhere(spark):
+    """A made-up archive as a crawler writes it, with ids and records that this library does not write."""
+    http = "Content-Type: application/http; msgtype="
+    records = [
+        ("warcinfo", "Content-Type: application/warc-fields", "software: made-up\r\n"),
+        ("request", http + "request", "GET / HTTP/1.1\r\nHost: x\r\n\r\n"),
+        ("response", http + "response", "HTTP/1.1 200 OK\r\n\r\n<p>hi</p>"),
+        ("metadata", "content-type: text/plain", "fetchTimeMs: 12"),
+    ]
+    folder = tempfile.mkdtemp(prefix="tidemark-warc-")
+    with open(f"{folder}/a.warc.gz", "wb") as out:
+        for i, (kind, head, block) in enumerate(records):
+            text = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{i}>\r\n{head}\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
+            out.write(zlib.compress(text.encode(), wbits=31))
+        size = out.tell()
+    files = spark.createDataFrame([(f"{folder}/a.warc.gz", size)], "path string, bytes long")
+    rows = warc.read_archives(files, folder).orderBy("record_id").collect()
+    assert [(r.record_type, r.record_id, r.page_id) for r in rows] == [(kind, f"urn:uuid:{i}", None) for i, (kind, _, _) in enumerate(records)]
+    assert [bytes(r.payload).decode() for r in rows] == ["software: made-up\r\n", "", "<p>hi</p>", "fetchTimeMs: 12"]
+
+
 def test_damaged_record_is_passed_over():
     records = [warc.record(i, None, "text " * i, None) for i in range(4)]
     data = records[0] + records[1][:-20] + bytes(20) + records[2] + zlib.compress(b"x", wbits=31) + records[3]

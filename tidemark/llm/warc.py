@@ -25,7 +25,7 @@ SPLIT_BYTES = 16 << 20
 READ_BYTES = 1 << 16
 FILE_BYTES = 256 << 20
 PAGE_ID = "urn:page:"
-RECORD_SCHEMA = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
+RECORD_SCHEMA = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary, record_id string"
 
 
 def digest(payload: bytes) -> str:
@@ -139,21 +139,32 @@ def split_records(read, size: int, start: int, stop: int) -> Iterator[bytes]:
 
 
 def parse_record(content: bytes) -> tuple:
-    """The fields of RECORD_SCHEMA."""
+    """The fields of RECORD_SCHEMA; ``page_id`` and ``refers_to`` are null unless an archive of this module holds them."""
     head, _, block = content.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode("utf-8").split("\r\n")[1:])
-    block = block[: int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    length = next(int(line[15:]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:"))
-    number = lambda name: int(fields[name][len(PAGE_ID) + 1 : -1]) if name in fields else None
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+    payload = block[: int(fields.get("content-length", len(block)))]
+    length = None
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        sizes = [line[15:].strip() for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")]
+        length = int(sizes[0]) if sizes and sizes[0].isdigit() else None
+    digest_field = fields.get("warc-payload-digest")
+    kind = fields.get("warc-type")
+
+    def page(name: str) -> int | None:
+        own = fields.get(name, "").removeprefix(f"<{PAGE_ID}").removesuffix(">")
+        return int(own) if own.isascii() and own.removeprefix("-").isdigit() else None
+
     return (
-        number("WARC-Record-ID"),
-        fields.get("WARC-Target-URI"),
-        fields["WARC-Type"],
-        number("WARC-Refers-To"),
-        fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-        length,
-        payload if fields["WARC-Type"] == "response" else None,
+        page("warc-record-id"),
+        fields.get("warc-target-uri"),
+        kind,
+        page("warc-refers-to"),
+        digest_field and digest_field.removeprefix("sha1:"),
+        len(payload) if length is None else length,
+        None if kind == "revisit" else payload,
+        fields.get("warc-record-id", "").strip("<>") or None,
     )
 
 
@@ -161,10 +172,14 @@ def read_archives(files: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES)
     """Every record of the archives in ``files`` (path, bytes), read in splits of ``split_bytes``.
 
     The payload of a revisit is null; its digest and size are those of the page.
+    Archives from elsewhere can be read too: requests, metadata and the like come
+    with their own type and ``record_id`` and what their header gives, and
+    ``page_id`` is null.  So it is for pages that were written without an id.
     """
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(split_bytes).cast("long")))
     splits = files.select("path", "bytes", starts.alias("start"))
-    tasks = splits.repartition(F.col("path"), F.col("start"))
+    # With a number of its own, each split keeps a task; by size they would all be merged into one.
+    tasks = splits.repartition(max(splits.count(), 1), "path", "start")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(folder)
@@ -184,7 +199,7 @@ def read_archives(files: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES)
 
 
 def _records(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
+    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary(), pa.string()]
     names = [c.split()[0] for c in RECORD_SCHEMA.split(", ")]
     columns = zip(*rows) if rows else [[]] * len(types)
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
