@@ -22,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 from tokenizers import Tokenizer
 
 from tidemark.llm.words import gather, text_chunks
@@ -105,13 +106,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
 
     Columns: doc_id, piece (from 0), start (tokens before it), length and
     ids_crc32 (of the ids as little-endian 32-bit numbers), with ``keep_ids``
-    also ids.  A null text is an empty one, which is a piece of one token.
+    also ids, as bytes that :func:`unpacked_ids` reads: two for each id where
+    the vocabulary allows.  A null text is an empty one, a piece of one token.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
+        small = "<u2" if max(encoder.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4"
         for chunk in text_chunks(batches):
             ids, counts = encoder.encode([t or "" for t in chunk.column("text").to_pylist()])
             ends = np.cumsum(counts)
@@ -120,13 +123,20 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
                 own = np.append(ids[end - count : end], np.uint32(end_id))
                 for piece, start in enumerate(range(0, len(own), capacity)):
                     part = own[start : start + capacity].astype("<u4")
-                    rows.append((doc, piece, start, len(part), zlib.crc32(part.tobytes()), *([part.astype(np.int32)] if keep_ids else [])))
+                    rows.append((doc, piece, start, len(part), zlib.crc32(part.tobytes()), *([part.astype(small).tobytes()] if keep_ids else [])))
             columns = list(zip(*rows))
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names[: len(columns)])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE_SCHEMA + (", ids array<int>" if keep_ids else ""))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE_SCHEMA + (", ids binary" if keep_ids else ""))
+
+
+@F.arrow_udf(ArrayType(IntegerType()))
+def unpacked_ids(ids: pa.Array, length: pa.Array) -> pa.Array:
+    """Token ids of a piece from its bytes and its number of tokens."""
+    found = [np.frombuffer(data, f"<u{len(data) // n}").astype(np.int32) for data, n in zip(ids.to_pylist(), length.to_pylist())]
+    return pa.array(found, pa.list_(pa.int32()))
 
 
 def best_two_fit(counts: np.ndarray, capacity: int) -> pd.DataFrame:
@@ -200,4 +210,5 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
     """Tokenize (doc_id, text) documents once and pack them."""
-    return pack(stored(token_pieces(docs, tokenizer_file, capacity, keep_ids=keep_ids), "token-pieces"), capacity)
+    packed = pack(stored(token_pieces(docs, tokenizer_file, capacity, keep_ids=keep_ids), "token-pieces"), capacity)
+    return packed.withColumn("ids", unpacked_ids("ids", "length")) if keep_ids else packed
