@@ -104,17 +104,25 @@ def test_hours_are_reported_once_when_final(spark, sf0001):
     assert _rows(J.read_final_hours(spark, paths, ended=True), want.columns) == everything
 
 
-def test_streamed_pairs_equal_batch(spark, sf001):
+def test_streamed_pairs_equal_batch_in_any_landing_order(spark, sf0001):
+    """The later half of one topic lands first, days before its partners."""
     from tidemark.plans import purchases
-    from tidemark.session import run_dir
     from tidemark.streaming import pairing
 
-    d = run_dir(spark, "pairs-test")
-    q = pairing.run_combined_orders(spark, sf001, f"{d}/out", f"{d}/ck")
-    q.awaitTermination()
+    base = tempfile.mkdtemp(prefix="tidemark-pairs-")
+    read_topic(spark, sf0001, "user_profiles").write.parquet(f"{base}/user_profiles.parquet")
+    paths = J.AppPaths(f"{base}/app")
+    for later in (True, False):
+        for topic in ("electronic_orders", "appliance_orders"):
+            raw = read_topic(spark, sf0001, topic)
+            half = F.col("log_offset") * 2 > raw.select(F.max("log_offset")).scalar()
+            part = half if later == (topic == "electronic_orders") else ~half
+            raw.filter(part).write.parquet(f"{base}/{topic}-{later}.parquet")
+        J._finish(pairing.run_combined_orders(spark, base, paths))
     cols = ["appliance_part_no", "appliance_log_offset", "electronic_part_no", "electronic_log_offset",
             "user_id", "appliance_order_id", "appliance_id", "electronic_order_id", "user_name"]
-    assert _rows(pairing.read_combined(spark, f"{d}/out"), cols) == _rows(purchases.combined_orders(spark, sf001), cols)
+    want = _rows(purchases.combined_orders(spark, sf0001), cols)
+    assert want and _rows(pairing.read_combined(spark, paths), cols) == want
 
 
 def test_streamed_ingest_equals_batch(spark, sf001):
@@ -125,7 +133,7 @@ def test_streamed_ingest_equals_batch(spark, sf001):
 
     d = run_dir(spark, "ingest-test")
     ingest.run_uppercase_messages(spark, sf001, f"{d}/msg", f"{d}/msg_bad", f"{d}/ck1").awaitTermination()
-    got = read_batches(spark, f"{d}/msg").drop("batch_id")
+    got = read_batches(spark, f"{d}/msg")
     want = messages.uppercase_messages_json(spark, sf001)
     assert _rows(got, want.columns) == _rows(want, want.columns)
     bad = read_batches(spark, f"{d}/msg_bad").drop("batch_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import full_upper
@@ -24,7 +24,7 @@ def decoded_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return decode_messages(merge_streams(spark, base_dir))
 
 
-def guarded_upper(message) -> "F.Column":
+def guarded_upper(message) -> Column:
     """Upper-case text; a failing record keeps its place with a null value."""
     return F.when(message == F.lit(FAILING_MESSAGE), F.lit(None)).otherwise(full_upper(message))
 
@@ -51,14 +51,13 @@ def message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def messages_as_json(upper: DataFrame) -> DataFrame:
     """Upper-cased messages as JSON payloads for the output topic (nulls written)."""
+    return upper.select("source_topic", "part_no", "log_offset", "key", message_payload().alias("payload"))
+
+
+def message_payload() -> Column:
+    """JSON payload of an upper-cased message."""
     body = F.struct(F.col("message_upper").alias("message"), F.col("time_stamp").alias("timeStamp"))
-    return upper.select(
-        "source_topic",
-        "part_no",
-        "log_offset",
-        "key",
-        F.to_json(body, {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS"}).alias("payload"),
-    )
+    return F.to_json(body, {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS"})
 
 
 def uppercase_messages_json(spark: SparkSession, base_dir: str) -> DataFrame:

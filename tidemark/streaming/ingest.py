@@ -36,7 +36,7 @@ def run_split(
 
 def run_uppercase_messages(spark: SparkSession, source_dir: str, out_dir: str, quarantine_dir: str, checkpoint: str) -> StreamingQuery:
     """Both message topics as one stream: upper-cased messages as JSON to one output, rejects aside."""
-    from tidemark.plans.messages import guarded_upper, messages_as_json
+    from tidemark.plans.messages import guarded_upper, message_payload
 
     raw = read_topic_stream(spark, source_dir, "message_log")
     decoded = decode_messages(raw)
@@ -46,7 +46,8 @@ def run_uppercase_messages(spark: SparkSession, source_dir: str, out_dir: str, q
             "source_topic", "part_no", "log_offset", "key",
             guarded_upper(F.col("message")).alias("message_upper"), "time_stamp",
         )
-        return messages_as_json(upper)
+        # The payload is what an output topic takes; the typed columns beside it serve readers.
+        return upper.withColumn("payload", message_payload())
 
     def bad(d: DataFrame) -> DataFrame:
         return d.select("source_topic", "part_no", "log_offset", "key", "payload", "reason")
