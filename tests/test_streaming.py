@@ -170,3 +170,30 @@ def test_impossible_dates_are_rejected(spark):
     rows = [(0, i, "k", order % day) for i, day in enumerate(("28", "30"))]
     raw = spark.createDataFrame(rows, "part_no int, log_offset long, key string, payload string").withColumn("ts", F.timestamp_seconds(F.lit(0)))
     assert [r.reason for r in decode_orders(raw).orderBy("log_offset").collect()] == [None, "invalid_field"]
+
+
+def test_table_join_follows_changes_in_any_landing_order(spark, sf0001):
+    from tidemark.plans import words
+    from tidemark.streaming import tables
+
+    base = tempfile.mkdtemp(prefix="tidemark-join-")
+    paths = J.AppPaths(f"{base}/app")
+    raw = read_topic(spark, sf0001, "word_log")
+    for part in (1, 2, 0):
+        raw.filter(F.pmod(F.xxhash64("topic", "log_offset"), F.lit(3)) == part).write.parquet(f"{base}/word_log-{part}.parquet")
+        J._finish(tables.run_table_join(spark, base, paths))
+    want = words.table_table_join_changelog(spark, sf0001)
+    assert _rows(tables.read_join_changes(spark, paths), want.columns) == _rows(want, want.columns) != []
+
+
+def test_stream_from_the_latest_offset(spark, sf0001):
+    landing, land_rest = _land_halves(spark, sf0001, "order_log")
+    before = read_topic(spark, sf0001, "order_log").join(spark.read.parquet(f"{landing}/order_log-1.parquet"), streams.ORDER_ID, "left_anti").dropDuplicates(streams.ORDER_ID)
+    out = f"{landing}-out", f"{landing}-checkpoint"
+    streams.run_from_latest(spark, landing, *out)
+    assert streams.read_sink(spark, out[0]).count() == 0
+    land_rest()
+    for _ in range(2):
+        streams.run_from_latest(spark, landing, *out)
+    cols = ["part_no", "log_offset", "key", "payload", "ts"]
+    assert _rows(streams.read_sink(spark, out[0]), cols) == _rows(before, cols) != []

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import wall_clock_in_zone
@@ -97,6 +97,24 @@ def store_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def store_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods in which a store was open with the same details; the last one of a live store has no end.
+
+    Of several changes at one instant the last counts.  An update that changes
+    nothing starts no period, a store that opens again does.
+    """
+    last = F.max_by(F.struct("deleted", *STORE_FIELDS), F.struct("part_no", "log_offset")).alias("now")
+    changes = store_changes(spark, base_dir).groupBy("key", "ts").agg(last)
+    order = Window.partitionBy("key").orderBy("ts")
+    changes = changes.withColumn("before", F.lag("now").over(order))
+    opened = ~F.col("now.deleted") & ~F.col("now").eqNullSafe(F.col("before"))
+    closed = F.col("now.deleted") & ~F.coalesce(F.col("before.deleted"), F.lit(True))
+    periods = changes.filter(opened | closed).withColumn("valid_to", F.lead("ts").over(order))
+    return periods.filter(~F.col("now.deleted")).select(
+        F.col("key").alias("location_id"), F.col("ts").alias("valid_from"), "valid_to", *[f"now.{c}" for c in STORE_FIELDS]
+    )
+
+
 def table_filter(spark: SparkSession, base_dir: str, state: str = "TX") -> DataFrame:
     """Store changelog filtered to one state: leaving the state deletes the store."""
     from tidemark.operators.tables import filter_changelog
@@ -123,6 +141,11 @@ def totals_by_type_and_store(orders: DataFrame) -> DataFrame:
     )
 
 
+def revenue_of(records: DataFrame) -> DataFrame:
+    """Count and exact revenue per (order_type, location_id) of raw order records."""
+    return totals_by_type_and_store(accepted(decode_distinct(records, decode_orders, ORDER_ID)))
+
+
 def _with_store(totals: DataFrame, stores: DataFrame) -> DataFrame:
     return totals.join(stores, "location_id", "inner")
 
@@ -296,6 +319,21 @@ def store_window_counts_grace(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def window_revenue_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """15 s windows that lost late orders: the figures published when they closed, and those of all their orders."""
+    orders = W.tumbling(with_event_time(ingest_orders(spark, base_dir)), "et", REVENUE_WINDOW)
+    late = W.is_late(F.col("window_end"), F.col("stream_time"), _dt.timedelta(0))
+    revenue = F.sum("final_amount").cast("decimal(28,2)")
+    in_time = F.sum(F.when(~late, F.col("final_amount"))).cast("decimal(28,2)")
+    windows = orders.groupBy("order_type", "location_id", "window_start", "window_end").agg(
+        F.count(F.when(~late, 1)).alias("published_count"),
+        F.coalesce(in_time, F.lit(0).cast("decimal(28,2)")).alias("published_revenue"),
+        F.count("*").alias("complete_count"),
+        revenue.alias("complete_revenue"),
+    )
+    return windows.filter("complete_count > published_count")
+
+
 def window_count_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """60 s window counts with 15 s grace, open windows included (the window-count view)."""
     t, _ = window_totals(spark, base_dir, COUNT_WINDOW, COUNT_GRACE)
@@ -488,6 +526,23 @@ def order_line_item_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def items_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of items that share an order, how often, and how much more often than by chance (``lift``).
+
+    An item counts once per order; lines without a name are ignored.
+    """
+    names = F.array_sort(F.array_distinct(F.filter(F.transform("line_items", lambda line: line["item"]), lambda item: item.isNotNull())))
+    baskets = ingest_orders(spark, base_dir).select(names.alias("items")).filter(F.size("items") > 0)
+    counts = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("orders"))
+    firsts = baskets.select("items", F.posexplode("items").alias("at", "item_a"))
+    pairs = firsts.select("item_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("item_b"))
+    pairs = pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("orders_both"))
+    for side in ("a", "b"):
+        pairs = pairs.join(counts.select(F.col("item").alias(f"item_{side}"), F.col("orders").alias(f"orders_{side}")), f"item_{side}")
+    lift = F.col("orders_both").cast("double") * baskets.select(F.count("*")).scalar() / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("item_a", "item_b", "orders_a", "orders_b", "orders_both", lift.alias("lift"))
+
+
 def split_branches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders sent to the first matching branch by order type; unmatched orders dropped.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.tables import snapshot
-from tidemark.plans import order_numbers, orders, purchases, quality, words
+from tidemark.plans import order_numbers, orders, purchases, quality, streams, words
 from tidemark.session import run_dir
 from tidemark.streaming import ingest, jobs, pairing
 from tidemark.streaming.sinks import BATCH_COL, read_batches
@@ -118,3 +118,24 @@ def processed_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     base = run_dir(spark, "processed-orders")
     written(purchases.product_rejects(spark, base_dir), f"{base}/quarantine")
     return written(purchases.processed_orders(spark, base_dir), f"{base}/output")
+
+
+def customer_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The account table of all users; purchases without a required field go to a quarantine."""
+    base = run_dir(spark, "customer-accounts")
+    written(purchases.purchase_rejects(spark, base_dir), f"{base}/quarantine", ["topic"])
+    return written(purchases.customer_accounts(spark, base_dir), f"{base}/output")
+
+
+def window_revenue_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Corrected figures of every window that lost late orders, to put over the published ones."""
+    return written(orders.window_revenue_corrections(spark, base_dir), _topic(spark, "window-corrections"))
+
+
+def revenue_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue by the present state of live stores, from the streamed order totals and store table."""
+    stores = streams.orders_application(spark, base_dir)
+    totals = stores.groupBy("state").agg(
+        F.count_distinct("location_id").alias("stores"), F.sum("order_count").alias("order_count"), F.sum("revenue").cast("decimal(28,2)").alias("revenue")
+    )
+    return written(totals, _topic(spark, "revenue-by-state"))

@@ -9,6 +9,7 @@ keeps periodic per-partition price snapshots.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -281,6 +282,45 @@ def product_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return rejected(product_conformed(spark, base_dir))
 
 
+# ---------------------------------------------------------------- accounts
+
+def appliance_conformed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return conform_required(read_records(spark, base_dir, "appliance_orders"), ["order_id", "appliance_id", "user_id", "time"])
+
+
+def purchase_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine of all three purchase topics: records without a required field, which ``reason`` names."""
+    topics = {"electronic": electronic_conformed, "appliance": appliance_conformed, "product": product_conformed}
+    found = [rejected(read(spark, base_dir)).select(F.lit(name).alias("topic"), "part_no", "log_offset", "key", "reason") for name, read in topics.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
+def customer_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per user with a purchase or a live profile: purchases of all three topics, and name and address."""
+    price = {"electronic": F.col("price"), "appliance": F.lit(None).cast("double"), "product": F.lit(None).cast("double")}
+    read = {"electronic": electronic_conformed, "appliance": appliance_conformed, "product": product_conformed}
+    rows = [accepted(read[name](spark, base_dir)).select("user_id", F.lit(name).alias("topic"), price[name].alias("price"), "time") for name in read]
+    totals = reduce(DataFrame.unionByName, rows).groupBy("user_id").agg(
+        *[F.count(F.when(F.col("topic") == name, 1)).alias(f"{name}_count") for name in read],
+        F.sum("price").alias("electronic_spend"),
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+    )
+    users = user_table(spark, base_dir).select(F.col("key").alias("user_id"), "name", "address")
+    none = F.lit(0).cast("long")
+    return totals.join(users, "user_id", "full").select(
+        "user_id",
+        "name",
+        "address",
+        F.coalesce("electronic_count", none).alias("electronic_count"),
+        F.coalesce("electronic_spend", F.lit(0.0)).alias("electronic_spend"),
+        F.coalesce("appliance_count", none).alias("appliance_count"),
+        F.coalesce("product_count", none).alias("product_count"),
+        "first_time",
+        "last_time",
+    )
+
+
 # ---------------------------------------------------------------- binary export
 
 # Field order and types of the CombinedOrder and ProcessedOrder record schemas.

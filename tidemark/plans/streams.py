@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import run_dir, shared_dir
 from tidemark.sources.decode import accepted
-from tidemark.sources.topics import read_topic_stream
+from tidemark.sources.topics import SCHEMAS, read_topic_stream
 from tidemark.streaming import jobs as J
 from tidemark.streaming.progress import Records
 from tidemark.streaming.sinks import batch_writer, read_batches
@@ -35,6 +35,29 @@ def run_stream_sink(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
     J._finish(q)
 
 
+def run_from_latest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, max_files: int | None = None) -> None:
+    """Copy the order records that land after the first start, each once, also across restarts.
+
+    The first start notes the highest offset of every partition beside the
+    checkpoint.  Only records beyond it count, in that run and in all later ones.
+    """
+    notes = Records(spark, f"{checkpoint.rstrip('/')}-start")
+    if notes.last() < 0:
+        landed = spark.read.schema(SCHEMAS["order_log"]).option("pathGlobFilter", "*.parquet").parquet(f"{source_dir.rstrip('/')}/order_log*.parquet")
+        highest = landed.groupBy("part_no").agg(F.max("log_offset").alias("log_offset")).collect()  # one row for each partition
+        notes.add(0, {str(row.part_no): row.log_offset for row in highest})
+    start = notes.latest()
+    write = batch_writer(out_dir, record_id=ORDER_ID)
+    before = F.create_map(*[F.lit(x) for part, offset in start.items() for x in (int(part), offset)]) if start else None
+
+    def write_later(batch: DataFrame, batch_id: int) -> None:
+        later = F.lit(True) if before is None else F.col("log_offset") > F.coalesce(F.try_element_at(before, F.col("part_no")), F.lit(-1))
+        write(batch.filter(later), batch_id)
+
+    records = read_topic_stream(spark, source_dir, "order_log", max_files)
+    J._finish(J._run(records.writeStream.foreachBatch(write_later), checkpoint))
+
+
 def read_sink(spark: SparkSession, out_dir: str) -> DataFrame:
     """Records as :func:`run_stream_sink` wrote them."""
     return read_batches(spark, out_dir).select("part_no", "log_offset", "key", "payload", "ts")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import utf16_length
@@ -121,9 +121,18 @@ def table_table_join_changelog(
     stopped being so.  Current values come from running "latest" aggregates
     over time slices of each key, so a busy key is spread over many tasks.
     """
-    r = read_records(spark, base_dir, "word_log").filter(
-        F.col("topic").isin("abbreviations", "descriptions") & F.col("key").isNotNull()
-    ).withColumn("_rank", F.when(F.col("topic") == "abbreviations", 0).otherwise(1))
+    records = read_records(spark, base_dir, "word_log").filter(joined_records())
+    return join_changes(records, slice_width).filter("changed").drop("changed")
+
+
+def joined_records() -> Column:
+    """Whether a word record belongs to one of the two joined tables."""
+    return F.col("topic").isin("abbreviations", "descriptions") & F.col("key").isNotNull()
+
+
+def join_changes(records: DataFrame, slice_width: _dt.timedelta = _dt.timedelta(hours=1)) -> DataFrame:
+    """What each record does to the joined table; ``changed`` is false where it does nothing."""
+    r = records.withColumn("_rank", F.when(F.col("topic") == "abbreviations", 0).otherwise(1))
     order = ["ts", "part_no", "log_offset", "_rank"]
     bucket = time_slice("ts", int(slice_width.total_seconds() * 1000))
     is_a = F.col("topic") == "abbreviations"
@@ -142,7 +151,8 @@ def table_table_join_changelog(
     prev = cur.select("key", (F.col("_seq") + 1).alias("_seq"), F.col("_live").alias("_was_live"))
     j = cur.join(prev, ["key", "_seq"], "left")
     was = F.coalesce(F.col("_was_live"), F.lit(False))
-    return j.filter(F.col("_live") | was).select(
+    return j.select(
+        (F.col("_live") | was).alias("changed"),
         "topic",
         "part_no",
         "log_offset",
