@@ -210,5 +210,5 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
     """Tokenize (doc_id, text) documents once and pack them."""
-    packed = pack(stored(token_pieces(docs, tokenizer_file, capacity, keep_ids=keep_ids), "token-pieces"), capacity)
+    packed = pack(stored(token_pieces(docs, tokenizer_file, capacity, keep_ids=keep_ids), "token-pieces", "zstd"), capacity)
     return packed.withColumn("ids", unpacked_ids("ids", "length")) if keep_ids else packed
