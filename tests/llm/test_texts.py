@@ -145,7 +145,7 @@ def test_language_model(spark, odd_docs, no_docs):
 def test_language_model_probabilities_sum_to_one(spark, odd_docs):
     model = language_model.fit_language_model(odd_docs)
     contexts = language_model._joined(list(model.contexts.filter("bucket is not null").toPandas().itertuples()))
-    cells = language_model._Cells(next(model.cells.toPandas().itertuples()), contexts, model.seating)
+    cells = language_model._Cells(next(model.cells.toPandas().itertuples()), contexts, model.seatings)
     for context in (*cells.contexts, 1 << 54):
         _, known, _ = cells.look_up(cells.words, np.full(len(cells.words), context, np.uint64))
         _, unseen, _ = cells.look_up(np.array([12345], np.uint64), np.array([context], np.uint64))
@@ -165,11 +165,19 @@ def test_words_of_one_ending_are_contexts_of_their_own(spark, monkeypatch):
     assert scores[0] == pytest.approx(scores[1], abs=0.3)
 
 
-def test_seating_follows_the_restaurant_process():
-    """Mean number of tables of three customers against the sum over all seatings."""
-    new, discount = 0.7, 0.4
-    second = new / (new + 1 - discount * 1)
-    third = [new / (new + 2 - discount * t) for t in (1, 2)]
-    expected = 1 + second + (1 - second) * third[0] + second * third[1]
-    drawn = language_model.seat(np.full(200_000, 3), np.full(200_000, new), discount, np.random.default_rng(1))
-    assert drawn.mean() == pytest.approx(expected, abs=0.01)
+@pytest.mark.parametrize("customers, new, discount", [(3, 0.7, 0.4), (6, 2.5, 0.8), (40, 0.3, 0.6), (128, 9.0, 0.7), (400, 9.0, 0.7), (400, 300.0, 0.4)])
+def test_seating_follows_the_restaurant_process(customers, new, discount):
+    """Drawn numbers of tables against their distribution, found by seating one customer after another."""
+    weight = np.zeros(customers + 1)
+    weight[1] = 1
+    tables = np.arange(customers + 1)
+    for seated in range(1, customers):
+        weight = np.r_[0, weight[:-1] * new] + weight * np.maximum(seated - discount * tables, 0)
+        weight /= weight.sum()
+    drawn = language_model.seat(np.full(100_000, customers), np.full(100_000, new), discount, np.random.default_rng(1))
+    if customers <= language_model.EXACT:
+        assert np.abs(np.bincount(drawn, minlength=customers + 1) / len(drawn) - weight).max() < 0.01
+    else:  # an approximation, close in mean and spread
+        mean = weight @ tables
+        assert drawn.mean() == pytest.approx(mean, rel=0.05)
+        assert drawn.std() == pytest.approx(math.sqrt(weight @ (tables - mean) ** 2), rel=0.15)

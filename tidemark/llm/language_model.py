@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from types import SimpleNamespace
 
 import numpy as np
@@ -29,9 +30,10 @@ from tidemark.session import stored
 
 CLASSES = 1024
 ENDING = 3
-BUCKET_BYTES = 16 << 20  # of text for each bucket of words
+BUCKET_BYTES = 4 << 20  # of text for each bucket of words
 CHUNK_BYTES = 3 << 20
-ROUNDS, BURN_IN, SAMPLES = 2, 2, 4
+ROUNDS, BURN_IN, SAMPLES = 2, 1, 2
+EXACT = 128  # customers whose seating is drawn from its exact distribution
 STRENGTH = 1.0
 
 # A context is one number: its class above 54 bits of the word's hash.
@@ -64,9 +66,10 @@ class Seating:
 class LanguageModel:
     cells: DataFrame
     contexts: DataFrame  # customers and tables of each bucket's contexts, and of all contexts where the bucket is null
-    seating: Seating
+    seatings: list[Seating]  # one for each sample kept
     tokens: int
-    splits: list[int]  # per bucket, among how many tasks its scoring is split
+    splits: dict[int, int]  # among how many tasks the scoring of large buckets is split
+    buckets: int
 
 
 def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,9 +140,9 @@ def count_pairs(docs: DataFrame, buckets: int) -> DataFrame:
         words, sizes = np.unique(words[order[first]], return_counts=True)
         contexts, at = np.unique(contexts[order[first]], return_inverse=True)
         row = SimpleNamespace(sizes=sizes.astype(np.int32), at=at.astype(np.int32), n=n, contexts=contexts)
-        once = np.ones(len(n))
         levels = _levels(row)
-        shared = _shared(levels, once, np.ones(len(levels.first)), np.ones(len(words)))
+        customers = np.diff(np.r_[levels.first, len(n)])
+        shared = _shared(levels, customers[None], np.ones((1, len(customers))), np.ones((1, len(words))))
         columns = _binary(words, row.sizes, row.at, n, contexts, np.bincount(at, n), np.bincount(at).astype(float), shared)
         return pa.table([rows["bucket"].slice(0, 1), *columns], COUNTED)
 
@@ -148,7 +151,7 @@ def count_pairs(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 COUNTED = ["bucket", "words", "sizes", "at", "n", "contexts", "customers", "tables", "shared"]
-SEATED = [*COUNTED, "cell_tables", "class_tables", "parent_tables"]
+SEATED = [*COUNTED, "cell_tables", "class_customers", "class_tables", "parent_tables"]
 
 
 def _schema(columns: list[str]) -> str:
@@ -167,11 +170,10 @@ def _levels(row) -> SimpleNamespace:
     return SimpleNamespace(n=_read(row.n, np.int64), at=at, word=word, pairs=pairs, first=first, group=np.cumsum(new, dtype=np.int32) - 1, start=start)
 
 
-def _shared(levels: SimpleNamespace, cells: np.ndarray, classes: np.ndarray, parent: np.ndarray) -> np.ndarray:
-    """Customers and tables by class, and tables in the parent."""
+def _shared(levels: SimpleNamespace, customers: np.ndarray, tables: np.ndarray, parent: np.ndarray) -> np.ndarray:
+    """For each sample, customers and tables by class, and tables in the parent."""
     kind = levels.pairs % CLASSES
-    customers = np.add.reduceat(cells, levels.first)
-    return np.r_[np.bincount(kind, customers, CLASSES), np.bincount(kind, classes, CLASSES), parent.sum(dtype=float)]
+    return np.concatenate([np.r_[np.bincount(kind, c, CLASSES), np.bincount(kind, t, CLASSES), p.sum(dtype=float)] for c, t, p in zip(customers, tables, parent)])
 
 
 def context_totals(counts: DataFrame, parts: int) -> DataFrame:
@@ -202,51 +204,74 @@ def _joined(rows: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return contexts[order], customers[order], tables[order]
 
 
+@lru_cache(8)
+def log_seatings(discount: float) -> np.ndarray:
+    """Log-weight of all ways to seat c customers at t tables, for c and t up to EXACT."""
+    ways = np.zeros((EXACT + 1, EXACT + 1))
+    ways[1, 1], scale = 1, np.zeros(EXACT + 1)
+    tables = np.arange(1, EXACT + 1)
+    for c in range(1, EXACT):
+        ways[c + 1, 1:] = (ways[c, :-1] + np.maximum(c - discount * tables, 0) * ways[c, 1:]) / c
+        scale[c + 1] = scale[c] + np.log(c)
+    with np.errstate(divide="ignore"):
+        return np.log(ways) + scale[:, None]
+
+
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
-    """Draw the number of tables at which each dish's customers sit down, one after another.
+    """Draw the number of tables of each dish's customers, given all other tables.
 
-    A customer opens a table with a weight of ``new_table``, and joins one of
-    the t tables of the n seated before with a weight of n - discount * t.
-    From the sixteenth on, customers come in groups of an eighth of those
-    seated, within which the odds stay the same.
+    t tables have the weight new_table ** t times that of all seatings at t
+    tables.  Up to EXACT customers are drawn from just that.  For more, the
+    draw is binomial, with its mean at the saddle point of the generating
+    function (1 - (1 - x) ** discount) / discount of table sizes.
     """
     tables = np.minimum(customers, 1).astype(np.int64)
-    open_ = np.flatnonzero(customers > 1)
-    seated = np.ones(len(open_), np.int64)
-    while len(open_):
-        group = np.minimum(np.maximum(seated // 8, 1), customers[open_] - seated)
-        weight = new_table[open_]
-        tables[open_] += random.binomial(group, weight / (weight + seated - discount * tables[open_]))
-        seated += group
-        more = seated < customers[open_]
-        open_, seated = open_[more], seated[more]
+    few = np.flatnonzero((customers > 1) & (customers <= EXACT))
+    few = few[np.argsort(customers[few].astype(np.uint8), kind="stable")]
+    bounds = np.searchsorted(customers[few], np.arange(2, EXACT + 2))
+    for c in np.flatnonzero(np.diff(bounds)) + 2:
+        rows = few[bounds[c - 2] : bounds[c - 1]]
+        odds = log_seatings(discount)[c, 1 : c + 1, None] + np.arange(c)[:, None] * np.log(new_table[rows])
+        odds = np.cumsum(np.exp(odds - odds.max(axis=0)), axis=0)
+        tables[rows] += (random.random(len(rows)) * odds[-1] > odds).sum(axis=0)
+    many = np.flatnonzero(customers > EXACT)
+    if len(many):
+        n, weight = customers[many], new_table[many]
+        low, high = np.full(len(many), -700.0), np.zeros(len(many))  # of log(1 - x)
+        for _ in range(40):
+            middle = (low + high) / 2
+            above = np.log(-np.expm1(middle)) + (discount - 1) * middle > np.log(n / weight)
+            low, high = np.where(above, middle, low), np.where(above, high, middle)
+        mean = weight * -np.expm1(discount * high) / discount
+        tables[many] += random.binomial(n - 1, np.minimum(mean / n, 1))
     return tables
 
 
-def sample_bucket(levels: SimpleNamespace, context_tables: np.ndarray, seating: Seating, seed: int, burn_in: int = BURN_IN, samples: int = SAMPLES) -> tuple[np.ndarray, ...]:
-    """Mean number of tables of every cell, of every pair of word and class, and of every word in the parent."""
+def sample_bucket(levels: SimpleNamespace, context_tables: np.ndarray, seating: Seating, seed: int, samples: int, burn_in: int = BURN_IN) -> tuple[np.ndarray, ...]:
+    """Mean number of tables of every cell; then, for each sample kept, customers and tables of every pair of word and class, and tables of every word in the parent."""
     random = np.random.default_rng(seed)
     kind, word = levels.pairs % CLASSES, levels.pairs // CLASSES
     open_weight = STRENGTH + seating.discounts[0] * context_tables[levels.at]
     class_weight = STRENGTH + seating.discounts[1] * seating.tables[kind]
     base = np.full(len(levels.start), (STRENGTH + seating.discounts[2] * seating.parent_tables) / (seating.words + 1))
-    customers = np.diff(np.r_[levels.start, len(word)])
-    parent = seating.parent(customers, np.minimum(customers, 1))
-    customers = np.diff(np.r_[levels.first, len(levels.n)])
-    probability = seating.in_class(kind, customers, np.minimum(customers, 1), parent[word])
-    sums = [np.zeros(len(levels.n)), np.zeros(len(word)), np.zeros(len(base))]
+    tables, class_tables, parent_tables = np.ones(len(levels.n), np.int64), np.ones(len(word), np.int64), np.ones(len(base), np.int64)
+    mean, kept = np.zeros(len(tables)), []
     for sweep in range(burn_in + samples):
-        tables = seat(levels.n, open_weight * probability[levels.group], seating.discounts[0], random)
+        # What the others have ordered, without a pair's own tables: first in the parent, then in the class.
+        class_customers, customers = np.add.reduceat(tables, levels.first), np.add.reduceat(class_tables, levels.start)
+        others = customers[word] - class_tables
+        parent = seating.parent(others, parent_tables[word] * others / customers[word])
+        others = class_customers[levels.group] - tables
+        share = (class_tables / class_customers)[levels.group] * others
+        probability = seating.in_class(kind[levels.group], others, share, parent[levels.group])
+        tables = seat(levels.n, open_weight * probability, seating.discounts[0], random)
         class_customers = np.add.reduceat(tables, levels.first)
-        class_tables = seat(class_customers, class_weight * parent[word], seating.discounts[1], random)
-        customers = np.add.reduceat(class_tables, levels.start)
-        parent_tables = seat(customers, base, seating.discounts[2], random)
-        parent = seating.parent(customers, parent_tables)
-        probability = seating.in_class(kind, class_customers, class_tables, parent[word])
+        class_tables = seat(class_customers, class_weight * parent, seating.discounts[1], random)
+        parent_tables = seat(np.add.reduceat(class_tables, levels.start), base, seating.discounts[2], random)
         if sweep >= burn_in:
-            for total, value in zip(sums, (tables, class_tables, parent_tables)):
-                total += value / samples
-    return tuple(sums)
+            mean += tables / samples
+            kept.append((class_customers, class_tables, parent_tables))
+    return mean, *map(np.stack, zip(*kept))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[SimpleNamespace, list[pa.Array]]]:
@@ -290,32 +315,40 @@ def fit_language_model(docs: DataFrame, rounds: int = ROUNDS) -> LanguageModel:
     tokens, words, *few = _summed(counts, _counted, 8)
     discounts = tuple(float(np.clip(a / max(a + 2 * b, 1), 0.1, 0.95)) for a, b in zip(few[::2], few[1::2]))
 
-    def shared(cells: DataFrame) -> Seating:
-        found = _summed(cells.select("shared"), lambda row: _read(row.shared, float), 2 * CLASSES + 1)
-        return Seating(found[:CLASSES], found[CLASSES:-1], found[-1], int(words), discounts)
+    def shared(cells: DataFrame, samples: int) -> list[Seating]:
+        found = _summed(cells.select("shared"), lambda row: _read(row.shared, float), samples * (2 * CLASSES + 1))
+        return [Seating(x[:CLASSES], x[CLASSES:-1], x[-1], int(words), discounts) for x in found.reshape(samples, -1)]
 
-    def sampler(given: Seating, turn: int):
+    def sampler(given: Seating, turn: int, samples: int):
         def sample(counted: pa.Table, totals: pa.Table) -> pa.Table:
             release_memory()  # of the groups before
             [(row, columns)] = _rows(counted.to_batches())
             levels = _levels(row)
-            means = sample_bucket(levels, _joined([r for r, _ in _rows(totals.to_batches())])[2], given, seed=turn * 1_000_003 + row.bucket)
-            means = [m.astype(np.float32) for m in means]
-            changed = _binary(np.bincount(levels.at, means[0]), _shared(levels, *means))
-            return pa.table([*columns[:-2], *changed, *_binary(*means)], SEATED)
+            tables, *above = sample_bucket(levels, _joined([r for r, _ in _rows(totals.to_batches())])[2], given, turn * 1_000_003 + row.bucket, samples)
+            changed = _binary(np.bincount(levels.at, tables), _shared(levels, *above))
+            return pa.table([*columns[:-2], *changed, *_binary(*(x.astype(np.float32) for x in (tables, *above)))], SEATED)
 
         return sample
 
+    seatings = shared(cells, 1)
     for turn in range(rounds):
+        last = turn == rounds - 1
+        samples = SAMPLES if last else 1
         totals = context_totals(cells, buckets).filter("bucket is not null")
-        cells = counts.groupBy("bucket").cogroup(totals.groupBy("bucket")).applyInArrow(sampler(shared(cells), turn), _schema(SEATED))
-        if turn < rounds - 1:
-            cells = cells.select("bucket", "contexts", "customers", "tables", "shared")
-        cells = stored(cells, "language-model")
+        cells = counts.groupBy("bucket").cogroup(totals.groupBy("bucket")).applyInArrow(sampler(seatings[0], turn, samples), _schema(SEATED))
+        cells = stored(cells if last else cells.select("bucket", "contexts", "customers", "tables", "shared"), "language-model")
+        seatings = shared(cells, samples)
+
+    most = max(2 * tokens / buckets, 1)
 
-    load = _summed(counts.select("bucket", "n"), lambda row: np.bincount([row.bucket], [_read(row.n, np.int64).sum()], buckets), buckets)
-    splits = np.maximum(np.ceil(load / max(2 * tokens / buckets, 1)), 1).astype(int).tolist()
-    return LanguageModel(cells.drop("customers", "tables", "shared"), stored(context_totals(cells, buckets), "contexts"), shared(cells), int(tokens), splits)
+    def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, _ in _rows(batches):
+            parts = int(np.ceil(_read(row.n, np.int64).sum() / most))
+            if parts > 1:
+                yield pa.RecordBatch.from_arrays([pa.array([row.bucket], pa.int32()), pa.array([parts], pa.int32())], ["bucket", "parts"])
+
+    splits = {r.bucket: r.parts for r in counts.select("bucket", "n").mapInArrow(loads, "bucket int, parts int").collect()}
+    return LanguageModel(cells.drop("customers", "tables", "shared"), stored(context_totals(cells, buckets), "contexts"), seatings, int(tokens), splits, buckets)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -325,7 +358,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     of an add-one model of single tokens, and n_known counts the tokens that
     the model has seen.  Perplexity is 10 ** (-score / n_tokens).
     """
-    buckets, seating, tokens, splits = len(model.splits), model.seating, model.tokens, model.splits
+    buckets, seatings, tokens, splits = model.buckets, model.seatings, model.tokens, model.splits
+    seating = seatings[0]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, chunk in enumerate(text_chunks(batches, limit=CHUNK_BYTES)):
@@ -341,7 +375,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 rows = rows[order]
                 n = np.diff(np.r_[first, len(rows)]).astype(np.uint32)
                 columns = _binary(words[rows[first]], contexts[rows[first]], n, text[rows].astype(np.uint16), ids)
-                split = pa.array([(number + int(ids[0])) % splits[b]], pa.int32())
+                split = pa.array([(number + int(ids[0])) % splits.get(b, 1)], pa.int32())
                 yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), split, *columns], ["bucket", "split", "words", "contexts", "n", "texts", "ids"])
 
     columns = ["doc_id", "n_tokens", "n_known", "base_score", "score", "context"]
@@ -349,7 +383,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         """Sums by text, and a row without tokens for each token whose context this bucket doesn't have."""
         rows = [row for row, _ in _rows(known.to_batches())]
-        cells = _Cells(next((r for r in rows if r.words is not None), None), _joined([r for r in rows if r.words is None]), seating)
+        cells = _Cells(next((r for r in rows if r.words is not None), None), _joined([r for r in rows if r.words is None]), seatings)
         out = [[np.zeros(0, np.int64), *[np.zeros(0)] * 4, np.zeros(0, np.int64)]]
         for row, _ in _rows(asked.to_batches()):
             contexts, n = _read(row.contexts), _read(row.n, np.uint32)
@@ -370,7 +404,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(contexts.view(np.int64)), pa.array(np.log10(rest))], ["context", "rest"])
 
     asked = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(ask, "bucket int, split int, words binary, contexts binary, n binary, texts binary, ids binary")
-    parts = F.explode(F.sequence(F.lit(0), F.element_at(F.array(*map(F.lit, splits)), F.col("bucket") + 1) - 1))
+    parts = F.lit(1)
+    if splits:
+        parts = F.coalesce(F.create_map(*(F.lit(x) for pair in splits.items() for x in pair))[F.col("bucket")], parts)
+    parts = F.explode(F.sequence(F.lit(0), parts - 1))
     known = model.cells.unionByName(model.contexts.filter("bucket is not null"), allowMissingColumns=True).withColumn("split", parts)
     scored = asked.groupBy("bucket", "split").cogroup(known.groupBy("bucket", "split"))
     scored = stored(scored.applyInArrow(answer, "doc_id long, n_tokens double, n_known double, base_score double, score double, context long"), "scores")
@@ -390,33 +427,38 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 class _Cells:
     """Counts and predictions of one bucket of words."""
 
-    def __init__(self, row, contexts: tuple[np.ndarray, np.ndarray, np.ndarray], seating: Seating) -> None:
-        self.seating = seating
+    def __init__(self, row, contexts: tuple[np.ndarray, np.ndarray, np.ndarray], seatings: list[Seating]) -> None:
+        self.seatings = seatings
         self.contexts, self.customers, tables = contexts
-        self.rest = STRENGTH + seating.discounts[0] * tables
+        self.rest = STRENGTH + seatings[0].discounts[0] * tables
         self.words = self.cells = self.pairs = self.seen = np.zeros(0, np.uint64)
-        self.own = self.in_class = self.parent = np.zeros(0)
+        self.own = np.zeros(0)
+        self.in_class = self.in_parent = np.zeros((len(seatings), 2, 0))
         if row:
             levels = _levels(row)
-            cell_tables, class_tables, parent_tables = (_read(c, np.float32).astype(float) for c in (row.cell_tables, row.class_tables, row.parent_tables))
             self.words, self.pairs = _read(row.words), levels.pairs
             self.cells = levels.word.astype(np.int64) * len(self.contexts) + levels.at
             self.seen = np.bincount(levels.word, levels.n).astype(np.int64)
-            self.own = levels.n - seating.discounts[0] * cell_tables
-            self.parent = seating.parent(np.add.reduceat(class_tables, levels.start), parent_tables)
-            customers = np.add.reduceat(cell_tables, levels.first)
-            self.in_class = seating.in_class(levels.pairs % CLASSES, customers, class_tables, self.parent[levels.pairs // CLASSES])
+            self.own = levels.n - seatings[0].discounts[0] * _read(row.cell_tables, np.float32)
+            customers, tables, parent = (_read(c, np.float32).reshape(len(seatings), -1) for c in (row.class_customers, row.class_tables, row.parent_tables))
+            self.in_class = np.stack([customers, tables], axis=1)
+            self.in_parent = np.stack([np.add.reduceat(tables, levels.start, axis=1), parent], axis=1)
 
     def look_up(self, words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How often each word was seen, its probability in the context, and whether the context is known here; if not, in its class."""
+        """How often each word was seen, its probability in the context, and whether the context is known here; if not, in its class.
+
+        Probabilities are averaged over the samples.
+        """
         (word, known), (at, near) = _find(self.words, words), _find(self.contexts, contexts)
         kind = (contexts >> _CLASS).astype(np.int64)
-        seen, own, parent = np.zeros(len(words), np.int64), np.zeros(len(words)), np.full(len(words), self.seating.parent(np.zeros(1), np.zeros(1))[0])
-        seen[known], parent[known] = self.seen[word[known]], self.parent[word[known]]
-        probability = self.seating.in_class(kind, 0, 0, parent)
+        seen, own, probability = np.zeros(len(words), np.int64), np.zeros(len(words)), np.zeros(len(words))
+        seen[known] = self.seen[word[known]]
         pair, met = _find(self.pairs, word * CLASSES + kind)
         met &= known
-        probability[met] = self.in_class[pair[met]]
+        for seating, in_class, in_parent in zip(self.seatings, self.in_class, self.in_parent):
+            above, below = np.zeros((2, len(words))), np.zeros((2, len(words)))
+            above[:, known], below[:, met] = in_parent[:, word[known]], in_class[:, pair[met]]
+            probability += seating.in_class(kind, *below, seating.parent(*above)) / len(self.seatings)
         cell, met = _find(self.cells, word * len(self.contexts) + at)
         met &= known & near
         own[met] = self.own[cell[met]]
