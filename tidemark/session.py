@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Settings the library's plans are tuned for; applied only where unset.
 RECOMMENDED = {
@@ -56,6 +57,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """The rows written once to the shared folder and read back: computed once, and safe when executors are lost."""
-    path = run_dir(df.sparkSession, name)
-    df.write.option("compression", compression).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    before = spark.conf.get(CLEANUP_CONF, None)
+    spark.conf.set(CLEANUP_CONF, "true")  # nobody reads the write's shuffles once the table is there
+    try:
+        df.write.option("compression", compression).parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(CLEANUP_CONF)
+        else:
+            spark.conf.set(CLEANUP_CONF, before)
+    return spark.read.schema(df.schema).parquet(path)
