@@ -145,7 +145,8 @@ def test_language_model(spark, odd_docs, no_docs):
 def test_language_model_probabilities_sum_to_one(spark, odd_docs):
     model = language_model.fit_language_model(odd_docs)
     contexts = language_model._joined(list(model.contexts.filter("bucket is not null").toPandas().itertuples()))
-    cells = language_model._Cells(next(model.cells.toPandas().itertuples()), contexts, model.seatings)
+    rows = model.cells.unionByName(model.samples, allowMissingColumns=True).toPandas().itertuples()
+    cells = language_model._Cells(list(rows), contexts, model.seatings)
     for context in (*cells.contexts, 1 << 54):
         _, known, _ = cells.look_up(cells.words, np.full(len(cells.words), context, np.uint64))
         _, unseen, _ = cells.look_up(np.array([12345], np.uint64), np.array([context], np.uint64))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 from types import SimpleNamespace
 
 import numpy as np
@@ -31,8 +31,9 @@ from tidemark.session import stored
 CLASSES = 1024
 ENDING = 3
 BUCKET_BYTES = 4 << 20  # of text for each bucket of words
-CHUNK_BYTES = 3 << 20
+CHUNK_BYTES = 8 << 20
 ROUNDS, BURN_IN, SAMPLES = 2, 1, 2
+PASSES = 3  # over the texts to score, so that the shuffles of only one are on disk
 EXACT = 128  # customers whose seating is drawn from its exact distribution
 STRENGTH = 1.0
 
@@ -64,7 +65,8 @@ class Seating:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    cells: DataFrame
+    cells: DataFrame  # counts of each bucket's words in their contexts
+    samples: DataFrame  # their tables
     contexts: DataFrame  # customers and tables of each bucket's contexts, and of all contexts where the bucket is null
     seatings: list[Seating]  # one for each sample kept
     tokens: int
@@ -151,7 +153,7 @@ def count_pairs(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 COUNTED = ["bucket", "words", "sizes", "at", "n", "contexts", "customers", "tables", "shared"]
-SEATED = [*COUNTED, "cell_tables", "class_customers", "class_tables", "parent_tables"]
+SEATED = ["bucket", "contexts", "customers", "tables", "shared", "cell_tables", "class_customers", "class_tables", "parent_tables"]
 
 
 def _schema(columns: list[str]) -> str:
@@ -311,7 +313,8 @@ def fit_language_model(docs: DataFrame, rounds: int = ROUNDS) -> LanguageModel:
     """Learn from every text of ``docs``; a null text is an empty one, of one closing token."""
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
-    counts = cells = stored(count_pairs(docs, buckets), "word-counts")
+    counts = cells = stored(count_pairs(docs, buckets), "word-counts", "zstd")
+    known = counts.select("bucket", "words", "sizes", "at", "n", "contexts")
     tokens, words, *few = _summed(counts, _counted, 8)
     discounts = tuple(float(np.clip(a / max(a + 2 * b, 1), 0.1, 0.95)) for a, b in zip(few[::2], few[1::2]))
 
@@ -322,11 +325,11 @@ def fit_language_model(docs: DataFrame, rounds: int = ROUNDS) -> LanguageModel:
     def sampler(given: Seating, turn: int, samples: int):
         def sample(counted: pa.Table, totals: pa.Table) -> pa.Table:
             release_memory()  # of the groups before
-            [(row, columns)] = _rows(counted.to_batches())
+            [(row, _)] = _rows(counted.to_batches())
             levels = _levels(row)
             tables, *above = sample_bucket(levels, _joined([r for r, _ in _rows(totals.to_batches())])[2], given, turn * 1_000_003 + row.bucket, samples)
-            changed = _binary(np.bincount(levels.at, tables), _shared(levels, *above))
-            return pa.table([*columns[:-2], *changed, *_binary(*(x.astype(np.float32) for x in (tables, *above)))], SEATED)
+            contexts = _binary(_read(row.contexts), np.bincount(levels.at, levels.n), np.bincount(levels.at, tables))
+            return pa.table([counted["bucket"], *contexts, *_binary(_shared(levels, *above), *(x.astype(np.float32) for x in (tables, *above)))], SEATED)
 
         return sample
 
@@ -335,8 +338,8 @@ def fit_language_model(docs: DataFrame, rounds: int = ROUNDS) -> LanguageModel:
         last = turn == rounds - 1
         samples = SAMPLES if last else 1
         totals = context_totals(cells, buckets).filter("bucket is not null")
-        cells = counts.groupBy("bucket").cogroup(totals.groupBy("bucket")).applyInArrow(sampler(seatings[0], turn, samples), _schema(SEATED))
-        cells = stored(cells if last else cells.select("bucket", "contexts", "customers", "tables", "shared"), "language-model")
+        cells = known.drop("words").groupBy("bucket").cogroup(totals.groupBy("bucket")).applyInArrow(sampler(seatings[0], turn, samples), _schema(SEATED))
+        cells = stored(cells if last else cells.select(SEATED[:5]), "language-model", "zstd")
         seatings = shared(cells, samples)
 
     most = max(2 * tokens / buckets, 1)
@@ -348,7 +351,7 @@ def fit_language_model(docs: DataFrame, rounds: int = ROUNDS) -> LanguageModel:
                 yield pa.RecordBatch.from_arrays([pa.array([row.bucket], pa.int32()), pa.array([parts], pa.int32())], ["bucket", "parts"])
 
     splits = {r.bucket: r.parts for r in counts.select("bucket", "n").mapInArrow(loads, "bucket int, parts int").collect()}
-    return LanguageModel(cells.drop("customers", "tables", "shared"), stored(context_totals(cells, buckets), "contexts"), seatings, int(tokens), splits, buckets)
+    return LanguageModel(known, cells.select("bucket", *SEATED[5:]), stored(context_totals(cells, buckets), "contexts", "zstd"), seatings, int(tokens), splits, buckets)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -383,7 +386,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         """Sums by text, and a row without tokens for each token whose context this bucket doesn't have."""
         rows = [row for row, _ in _rows(known.to_batches())]
-        cells = _Cells(next((r for r in rows if r.words is not None), None), _joined([r for r in rows if r.words is None]), seatings)
+        cells = _Cells([r for r in rows if r.customers is None], _joined([r for r in rows if r.customers is not None]), seatings)
         out = [[np.zeros(0, np.int64), *[np.zeros(0)] * 4, np.zeros(0, np.int64)]]
         for row, _ in _rows(asked.to_batches()):
             contexts, n = _read(row.contexts), _read(row.n, np.uint32)
@@ -403,14 +406,20 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             rest = (STRENGTH + seating.discounts[0] * tables) / (STRENGTH + customers)
             yield pa.RecordBatch.from_arrays([pa.array(contexts.view(np.int64)), pa.array(np.log10(rest))], ["context", "rest"])
 
-    asked = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(ask, "bucket int, split int, words binary, contexts binary, n binary, texts binary, ids binary")
+    asked_schema = "bucket int, split int, words binary, contexts binary, n binary, texts binary, ids binary"
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
     parts = F.lit(1)
     if splits:
         parts = F.coalesce(F.create_map(*(F.lit(x) for pair in splits.items() for x in pair))[F.col("bucket")], parts)
     parts = F.explode(F.sequence(F.lit(0), parts - 1))
-    known = model.cells.unionByName(model.contexts.filter("bucket is not null"), allowMissingColumns=True).withColumn("split", parts)
-    scored = asked.groupBy("bucket", "split").cogroup(known.groupBy("bucket", "split"))
-    scored = stored(scored.applyInArrow(answer, "doc_id long, n_tokens double, n_known double, base_score double, score double, context long"), "scores")
+    known = model.cells.unionByName(model.samples, allowMissingColumns=True)
+    known = known.unionByName(model.contexts.filter("bucket is not null"), allowMissingColumns=True).withColumn("split", parts)
+    passes = []
+    for number in range(PASSES):
+        own = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(PASSES)) == number)
+        asked = own.mapInArrow(ask, asked_schema).groupBy("bucket", "split").cogroup(known.groupBy("bucket", "split"))
+        passes.append(stored(asked.applyInArrow(answer, "doc_id long, n_tokens double, n_known double, base_score double, score double, context long"), "scores", "zstd"))
+    scored = reduce(DataFrame.unionAll, passes)
 
     # A word never seen in a context has the context's rest times its probability in the class; new contexts are all rest.
     rest = model.contexts.filter("bucket is null").mapInArrow(rests, "context long, rest double")
@@ -427,20 +436,21 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 class _Cells:
     """Counts and predictions of one bucket of words."""
 
-    def __init__(self, row, contexts: tuple[np.ndarray, np.ndarray, np.ndarray], seatings: list[Seating]) -> None:
+    def __init__(self, rows: list, contexts: tuple[np.ndarray, np.ndarray, np.ndarray], seatings: list[Seating]) -> None:
         self.seatings = seatings
         self.contexts, self.customers, tables = contexts
         self.rest = STRENGTH + seatings[0].discounts[0] * tables
         self.words = self.cells = self.pairs = self.seen = np.zeros(0, np.uint64)
         self.own = np.zeros(0)
         self.in_class = self.in_parent = np.zeros((len(seatings), 2, 0))
-        if row:
+        if rows:
+            row, sample = sorted(rows, key=lambda r: r.words is None)
             levels = _levels(row)
             self.words, self.pairs = _read(row.words), levels.pairs
             self.cells = levels.word.astype(np.int64) * len(self.contexts) + levels.at
             self.seen = np.bincount(levels.word, levels.n).astype(np.int64)
-            self.own = levels.n - seatings[0].discounts[0] * _read(row.cell_tables, np.float32)
-            customers, tables, parent = (_read(c, np.float32).reshape(len(seatings), -1) for c in (row.class_customers, row.class_tables, row.parent_tables))
+            self.own = levels.n - seatings[0].discounts[0] * _read(sample.cell_tables, np.float32)
+            customers, tables, parent = (_read(c, np.float32).reshape(len(seatings), -1) for c in (sample.class_customers, sample.class_tables, sample.parent_tables))
             self.in_class = np.stack([customers, tables], axis=1)
             self.in_parent = np.stack([np.add.reduceat(tables, levels.start, axis=1), parent], axis=1)
 
