@@ -1,4 +1,4 @@
-"""Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary documents.
+"""Toxicity scores from two discounted models of single words, one of toxic and one of ordinary documents.
 
 Both models discount their own word counts and back off to counts shared by the
 two classes.  A word that is rare, or that both classes use alike, is left to
