@@ -23,7 +23,7 @@ from tidemark.sources.decode import accepted
 from tidemark.sources.topics import SCHEMAS, read_topic_stream
 from tidemark.streaming import jobs as J
 from tidemark.streaming.progress import Records
-from tidemark.streaming.sinks import batch_writer, read_batches
+from tidemark.streaming.sinks import batch_writer, fanout_writer, read_batches
 
 ORDER_ID = ["part_no", "log_offset"]
 
@@ -75,7 +75,7 @@ _WRITING = threading.Lock()
 
 
 def _application_folder(spark: SparkSession, base_dir: str) -> str:
-    return f"{shared_dir(spark)}/orders-{hashlib.sha256(base_dir.encode()).hexdigest()[:16]}"
+    return f"{shared_dir(spark)}/order-views-{hashlib.sha256(base_dir.encode()).hexdigest()[:16]}"
 
 
 def deployment(spark: SparkSession, base_dir: str) -> J.AppPaths | None:
@@ -145,14 +145,13 @@ def rebuild_views(spark: SparkSession, source_dir: str, lost: J.AppPaths, glob:
 
 def run_first_sends(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, glob: str | None = None, max_files: int | None = None) -> None:
     """Write every accepted order record once, with a digest of its payload."""
-    write = batch_writer(out_dir, record_id=ORDER_ID)
 
-    def write_accepted(batch: DataFrame, batch_id: int) -> None:
-        # A filter on the stream itself would parse each payload once more for every condition.
-        write(accepted(batch).withColumn("digest", F.sha2("payload", 256)).drop("payload"), batch_id)
+    def sends(decoded: DataFrame) -> DataFrame:
+        return accepted(decoded).withColumn("digest", F.sha2("payload", 256)).drop("payload")
 
-    decoded = J.decoded_order_stream(spark, source_dir, glob, max_files, keep_payload=True)
-    J._finish(J._run(decoded.writeStream.foreachBatch(write_accepted), checkpoint))
+    write = fanout_writer({"accepted": (sends, out_dir)}, ORDER_ID, J.decode_payloads)
+    raw = read_topic_stream(spark, source_dir, "order_log", max_files, glob)
+    J._finish(J._run(raw.writeStream.foreachBatch(write), checkpoint))
 
 
 def read_first_sends(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ from tidemark.streaming.sinks import fanout_writer
 
 
 def run_split(
-    classified: DataFrame,
+    raw: DataFrame,
+    classify: Callable[[DataFrame], DataFrame],
     ok: Callable[[DataFrame], DataFrame],
     bad: Callable[[DataFrame], DataFrame],
     ok_dir: str,
@@ -27,9 +28,9 @@ def run_split(
     checkpoint: str,
     record_id: list[str],
 ) -> StreamingQuery:
-    """Write accepted and rejected rows of a classified stream to two outputs."""
-    writer = classified.writeStream.foreachBatch(
-        fanout_writer({"accepted": (lambda d: ok(accepted(d)), ok_dir), "rejected": (lambda d: bad(rejected(d)), bad_dir)}, record_id)
+    """Classify the records of a stream and write accepted and rejected ones to two outputs."""
+    writer = raw.writeStream.foreachBatch(
+        fanout_writer({"accepted": (lambda d: ok(accepted(d)), ok_dir), "rejected": (lambda d: bad(rejected(d)), bad_dir)}, record_id, classify)
     )
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
@@ -39,7 +40,6 @@ def run_uppercase_messages(spark: SparkSession, source_dir: str, out_dir: str, q
     from tidemark.plans.messages import guarded_upper, message_payload
 
     raw = read_topic_stream(spark, source_dir, "message_log")
-    decoded = decode_messages(raw)
 
     def ok(d: DataFrame) -> DataFrame:
         upper = d.select(
@@ -52,12 +52,11 @@ def run_uppercase_messages(spark: SparkSession, source_dir: str, out_dir: str, q
     def bad(d: DataFrame) -> DataFrame:
         return d.select("source_topic", "part_no", "log_offset", "key", "payload", "reason")
 
-    return run_split(decoded, ok, bad, out_dir, quarantine_dir, checkpoint, IDENTITY["message_log"])
+    return run_split(raw, decode_messages, ok, bad, out_dir, quarantine_dir, checkpoint, IDENTITY["message_log"])
 
 
 def run_electronic_ingest(spark: SparkSession, source_dir: str, out_dir: str, quarantine_dir: str, checkpoint: str) -> StreamingQuery:
     """Electronic orders conformed to their schema: typed table of accepted rows, rejects with the missing field."""
     raw = read_topic_stream(spark, source_dir, "electronic_orders")
-    conformed = conform_electronic_orders(raw)
     cols = ["part_no", "log_offset", "key", "order_id", "electronic_id", "user_id", "price", "time", "event_time", "ts"]
-    return run_split(conformed, lambda d: d.select(*cols), lambda d: d, out_dir, quarantine_dir, checkpoint, IDENTITY["electronic_orders"])
+    return run_split(raw, conform_electronic_orders, lambda d: d.select(*cols), lambda d: d, out_dir, quarantine_dir, checkpoint, IDENTITY["electronic_orders"])

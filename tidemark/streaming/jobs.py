@@ -34,7 +34,7 @@ from tidemark.plans.orders import COUNT_GRACE, COUNT_WINDOW, HOUR, ORDER_ID, REV
 from tidemark.sources.decode import STORE_FIELDS, accepted, decode_orders, decode_stores, rejected
 from tidemark.sources.topics import read_topic_stream
 from tidemark.streaming.progress import LostProgress, Records, is_lost, recorded
-from tidemark.streaming.sinks import BATCH_COL, batch_writer, fanout_writer, read_batches, read_totals, write_totals
+from tidemark.streaming.sinks import BATCH_COL, batch_writer, fanout_writer, read_batches, read_totals, write_partitions, write_totals
 
 STORE_KEYS = ["order_type", "location_id"]
 WINDOW_KEYS = [*STORE_KEYS, "window_start", "window_end"]
@@ -88,11 +88,9 @@ def _finish(q: StreamingQuery) -> None:
         raise q.exception()
 
 
-def decoded_order_stream(
-    spark: SparkSession, source_dir: str, glob: str | None = None, max_files: int | None = None, keep_payload: bool = False
-) -> DataFrame:
-    """Decoded order records as a stream; copies of a record are left to the writer (``record_id``)."""
-    return decode_orders(read_topic_stream(spark, source_dir, "order_log", max_files, glob), keep_payload=keep_payload)
+def decode_payloads(raw: DataFrame) -> DataFrame:
+    """Decoded order records with their payload."""
+    return decode_orders(raw, keep_payload=True)
 
 
 def decoded_schema(spark: SparkSession):
@@ -109,9 +107,12 @@ def run_decode(spark: SparkSession, source_dir: str, paths: AppPaths, glob: str
     whenever its copies land; the other streams read this table instead of
     decoding again.
     """
-    d = decoded_order_stream(spark, source_dir, glob, max_files, keep_payload=True)
-    d = d.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-    return start_stream(d, batch_writer(paths.out("decoded"), record_id=ORDER_ID), paths, "decode", available_now)
+
+    def decode(raw: DataFrame) -> DataFrame:
+        return decode_payloads(raw).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+
+    raw = read_topic_stream(spark, source_dir, "order_log", max_files, glob)
+    return start_stream(raw, batch_writer(paths.out("decoded"), record_id=ORDER_ID, decode=decode), paths, "decode", available_now)
 
 
 def decoded_table_stream(spark: SparkSession, paths: AppPaths) -> DataFrame:
@@ -122,24 +123,19 @@ def decoded_table_stream(spark: SparkSession, paths: AppPaths) -> DataFrame:
 
 def run_ingest(spark: SparkSession, source_dir: str, paths: AppPaths, glob: str | None = None, max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Accepted orders and the quarantine, written per micro-batch."""
-    decoded = decoded_order_stream(spark, source_dir, glob, max_files, keep_payload=True)
+    raw = read_topic_stream(spark, source_dir, "order_log", max_files, glob)
     outputs = {
         "accepted": (lambda d: accepted(d).drop("payload", "key"), paths.out("orders")),
         "quarantine": (lambda d: rejected(d).select("part_no", "log_offset", "key", "payload", "reason"), paths.out("quarantine")),
     }
-    return start_stream(decoded, fanout_writer(outputs, record_id=ORDER_ID), paths, "ingest", available_now)
+    return start_stream(raw, fanout_writer(outputs, ORDER_ID, decode_payloads), paths, "ingest", available_now)
 
 
 def run_store_table(spark: SparkSession, source_dir: str, paths: AppPaths, glob: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Valid store changes (updates and deletions), written per micro-batch."""
     raw = read_topic_stream(spark, source_dir, "store_log", None, glob)
-    write = batch_writer(paths.out("store_changes"), record_id=ORDER_ID)
-
-    def write_valid(batch: DataFrame, batch_id: int) -> None:
-        # A filter on the stream itself would parse each payload once more for every condition.
-        write(batch.filter(F.col("key").isNotNull() & F.col("reason").isNull()).drop("reason"), batch_id)
-
-    return start_stream(decode_stores(raw), write_valid, paths, "stores", available_now)
+    outputs = {"valid": (lambda d: accepted(d).filter(F.col("key").isNotNull()), paths.out("store_changes"))}
+    return start_stream(raw, fanout_writer(outputs, ORDER_ID, decode_stores), paths, "stores", available_now)
 
 
 def run_views(
@@ -163,7 +159,8 @@ def run_views(
 def _view_writer(paths: AppPaths):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        orders = accepted(batch).drop("payload").persist()
+        # Views need few columns; only those are cached and shuffled.
+        orders = accepted(batch).select(*ORDER_ID, *STORE_KEYS, "final_amount", "event_time", "ts").persist()
         timed = orders
         if batch_id > 0:
             # One row per partition, ahead of the batch, brings the time that the partition had reached.
@@ -172,7 +169,7 @@ def _view_writer(paths: AppPaths):
         timed = with_event_time(timed).filter("log_offset >= 0").persist()
         try:
             routed = f"{paths.out('orders_by_type')}/{BATCH_COL}={batch_id}"
-            orders.drop("key").write.mode("overwrite").partitionBy("order_type").parquet(routed)
+            write_partitions(accepted(batch).drop("payload", "key"), routed, "order_type")
             write_totals(_totals(orders, STORE_KEYS), batch_id, paths.out("revenue_view"), STORE_KEYS, _merged)
             for name, (size, grace) in WINDOW_VIEWS.items():
                 write_totals(_totals(counted_windows(timed, size, grace), WINDOW_KEYS), batch_id, paths.out(name), WINDOW_KEYS, _merged)
@@ -203,7 +200,7 @@ def _report_final_hours(spark: SparkSession, paths: AppPaths, batch_id: int) ->
     final = closed(totals, now.scalar())
     if since is not None:
         final = final.filter(F.col("window_end") > F.lit(since))
-    batch_writer(paths.out("final_hours"))(final.drop("last_order"), batch_id)
+    batch_writer(paths.out("final_hours"))(final.drop("last_ts"), batch_id)
     batch_writer(paths.out("reported_until"))(now, batch_id)
 
 
@@ -215,7 +212,7 @@ def _totals(orders: DataFrame, keys: list[str]) -> DataFrame:
     return orders.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("final_amount").alias("revenue"),
-        F.max(F.struct("ts", "part_no", "log_offset")).alias("last_order"),
+        F.max("ts").alias("last_ts"),
     )
 
 
@@ -224,7 +221,7 @@ def _merged() -> list[Column]:
     return [
         F.sum("order_count").alias("order_count"),
         F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
-        F.max("last_order").alias("last_order"),
+        F.max("last_ts").alias("last_ts"),
     ]
 
 
@@ -259,7 +256,7 @@ def read_quarantine(spark: SparkSession, paths: AppPaths) -> DataFrame:
 
 
 def read_revenue_view(spark: SparkSession, paths: AppPaths) -> DataFrame:
-    return _view(spark, paths, "revenue_view", STORE_KEYS).drop("last_order")
+    return _view(spark, paths, "revenue_view", STORE_KEYS).drop("last_ts")
 
 
 def read_count_view(spark: SparkSession, paths: AppPaths) -> DataFrame:
@@ -268,7 +265,7 @@ def read_count_view(spark: SparkSession, paths: AppPaths) -> DataFrame:
 
 def read_window_view(spark: SparkSession, paths: AppPaths, name: str) -> DataFrame:
     """Count and revenue per store and window, open windows included."""
-    return _view(spark, paths, name, WINDOW_KEYS).drop("last_order")
+    return _view(spark, paths, name, WINDOW_KEYS).drop("last_ts")
 
 
 def read_closed_windows(spark: SparkSession, paths: AppPaths, name: str) -> DataFrame:
@@ -301,7 +298,6 @@ def read_store_changes(spark: SparkSession, paths: AppPaths) -> DataFrame:
 def read_store_window_revenue(spark: SparkSession, paths: AppPaths) -> DataFrame:
     """15 s window totals with the store details current at the window's last order."""
     totals = _view(spark, paths, "window_revenue_view", WINDOW_KEYS)
-    totals = totals.withColumn("last_ts", F.col("last_order.ts")).drop("last_order")
     details = ["address_line1", "city", "state", "zip", "contact_num"]
     return asof_lookup(totals, read_store_changes(spark, paths), "location_id", "last_ts", details).drop("last_ts")
 
