@@ -85,6 +85,17 @@ def test_packing(spark, odd_docs, no_docs):
     assert packing.pack_documents(no_docs, TOKENIZER).count() == 0
 
 
+def test_words_are_encoded_once_whatever_their_case_and_marks():
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read())
+    texts = ["River; river, RIVER", None, "", "river;\triver's e\u0301t\u00e9; \u00c9t\u00e9.", "don't x<y \u2014;"]
+    ids, counts = encoder.encode(pa.array(texts[:1]))
+    assert len(encoder.words) == 3  # the word and two marks
+    ids, counts = encoder.encode(pa.array(texts))
+    expected = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert list(counts) == [len(x) for x in expected] and list(ids) == [i for x in expected for i in x]
+
+
 def test_best_two_fit_places_everything():
     for lengths in (np.random.default_rng(3).integers(1, 101, 5000), np.array([60] * 30 + [70] * 5), np.array([3] * 1000)):
         counts = np.bincount(lengths, minlength=101)

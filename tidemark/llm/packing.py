@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 from tokenizers import Tokenizer
 
-from tidemark.llm.words import gather, text_chunks
+from tidemark.llm.words import BLANKS, gather, text_chunks, utf8, word_spans
 from tidemark.session import stored
 
 SEQUENCE_TOKENS = 2048
@@ -35,10 +35,12 @@ KNOWN_WORDS = 500_000
 
 # Latin letters, and ASCII punctuation after them other than an apostrophe.
 _PLAIN = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u017F]+)([!-&(-/:-@\[-`{-~]*)")
+_IS_ASCII_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+_IS_MARK = np.array([bool(_PLAIN.fullmatch("a" + chr(b))) and b < 128 and not chr(b).isalpha() for b in range(256)])
 
 
 class WordEncoder:
-    """Token ids of texts, for tokenizers that drop white space: each distinct word is encoded once and remembered."""
+    """Token ids of texts, for tokenizers that drop white space: each distinct word is encoded once and remembered by its hash."""
 
     def __init__(self, tokenizer: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -48,6 +50,7 @@ class WordEncoder:
         self.letters = {ord(c): self._prepared(c) for c in letters}
         self.plain = self._prepared("Ab\u00c9z;.") == [*self._prepared("ab\u00e9z"), *self._prepared(";.")] and self._prepared("Ab") == ["ab"]
         self.letters = {c: "".join(prepared) for c, prepared in self.letters.items()}
+        self.codes = BLANKS if self.plain else np.where(BLANKS > 0, np.arange(1, 257), 0)
         self.forget()
 
     def _prepared(self, text: str) -> list[str]:
@@ -57,42 +60,45 @@ class WordEncoder:
         return [piece for piece, _ in t.pre_tokenizer.pre_tokenize_str(text)] if t.pre_tokenizer else [text]
 
     def forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.parts: dict[str, list[int]] = {"": []}
+        self.marks: dict[str, list[int]] = {"": []}
+        self.words, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # ascending hashes, and each word's place in lengths
         self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _encode_word(self, word: str) -> list[int]:
         plain = _PLAIN.fullmatch(word) if self.plain else None
         if not plain:
             return self.tokenizer.encode(word, add_special_tokens=False).ids
-        letters, marks = plain[1].translate(self.letters), plain[2]
-        if letters not in self.parts:
-            self.parts[letters] = [token.id for token in self.tokenizer.model.tokenize(letters)]
-        if marks not in self.parts:
-            self.parts[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
-        return self.parts[letters] + self.parts[marks]
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        letters, marks = plain.groups()
+        if marks not in self.marks:
+            self.marks[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
+        return [token.id for token in self.tokenizer.model.tokenize(letters.translate(self.letters))] + self.marks[marks]
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        encoded = [self._encode_word(w) for w in words]
+        number = np.r_[self.number, np.arange(len(words)) + len(self.lengths)]
+        hashes = np.r_[self.words, hashes]
+        order = np.argsort(hashes, kind="stable")
+        self.words, self.number = hashes[order], number[order]
+        self.lengths = np.r_[self.lengths, [len(x) for x in encoded]].astype(np.int64)
+        self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32)]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and how many each text has."""
-        if len(self.number) > KNOWN_WORDS:
+        if len(self.words) > KNOWN_WORDS:
             self.forget()
-        words: list[str] = []
-        counts = []
-        for text in texts:
-            own = text.replace("\n", " ").split(" ")
-            counts.append(len(own))
-            words += own
-        new = [w for w in dict.fromkeys(words) if w not in self.number]
-        if new:
-            encoded = [self._encode_word(w) for w in new]
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-            self.lengths = np.r_[self.lengths, [len(x) for x in encoded]].astype(np.int64)
-            self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32)]
-        number = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        raw, at = utf8(texts)
+        # Where letters are tokens of their own, the marks after them are words too.
+        marks = np.flatnonzero(_IS_ASCII_LETTER[raw[:-1]] & _IS_MARK[raw[1:]]) + 1 if self.plain else None
+        hashes, bounds, start, stop = word_spans(raw, at, self.codes, marks)
+        hashes, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        new = ~np.isin(hashes, self.words, assume_unique=True)
+        if new.any():
+            data = raw.tobytes()
+            self._learn(hashes[new], [data[a:b].decode() for a, b in zip(start[first[new]].tolist(), stop[first[new]].tolist())])
+        number = self.number[np.searchsorted(self.words, hashes)][which]
         starts = np.cumsum(self.lengths) - self.lengths
         each = self.lengths[number]
-        text_of = np.repeat(np.arange(len(texts)), counts)
-        return self.ids[gather(starts[number], each)], np.bincount(text_of, each, len(texts)).astype(np.int64)
+        return self.ids[gather(starts[number], each)], np.diff(np.r_[0, np.cumsum(each)][bounds])
 
 
 @lru_cache(1)
@@ -116,7 +122,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
         encoder = _encoder(shared.value)
         small = "<u2" if max(encoder.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4"
         for chunk in text_chunks(batches):
-            ids, counts = encoder.encode([t or "" for t in chunk.column("text").to_pylist()])
+            ids, counts = encoder.encode(chunk.column("text"))
             ends = np.cumsum(counts)
             rows = []
             for doc, end, count in zip(chunk.column("doc_id").to_pylist(), ends, counts):

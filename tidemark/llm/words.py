@@ -86,14 +86,19 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", limit:
     release_memory()
 
 
-def word_spans(raw: np.ndarray, at: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Hash of every word, the n + 1 word offsets of the n texts, and where each word starts and stops in ``raw``."""
+def word_spans(raw: np.ndarray, at: np.ndarray, codes: np.ndarray, joints: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Hash of every word, the n + 1 word offsets of the n texts, and where each word starts and stops in ``raw``.
+
+    Words are also cut before each place in ``joints``.
+    """
     code = codes[raw]
     inside = code != 0
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
     cuts = at[1:-1][(at[1:-1] > 0) & (at[1:-1] < len(raw))]  # words end where their text ends
+    if joints is not None:
+        cuts = np.r_[cuts, joints]
     first[cuts] = inside[cuts]
     last[cuts - 1] = inside[cuts - 1]
     start, stop = np.flatnonzero(first), np.flatnonzero(last) + 1
