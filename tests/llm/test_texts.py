@@ -3,6 +3,7 @@
 import collections
 import math
 import os
+import pathlib
 import random
 import re
 
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tidemark.llm import credentials, decontaminate, language_model, near_copies, packing
 from tidemark.llm.words import BLANKS, LETTERS, word_hashes
+from tidemark.session import shared_dir
 from tests.llm.conftest import ODD_TEXTS
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -96,6 +98,14 @@ def test_words_are_encoded_once_whatever_their_case_and_marks():
     assert list(counts) == [len(x) for x in expected] and list(ids) == [i for x in expected for i in x]
 
 
+def test_fitting_leaves_one_table_of_samples(spark, odd_docs):
+    shared = pathlib.Path(shared_dir(spark).removeprefix("file:"))
+    before = set(shared.glob("language-model-*"))
+    model = language_model.fit_language_model(odd_docs)
+    assert len(set(shared.glob("language-model-*")) - before) == 1
+    assert model.samples.count() == model.cells.count() > 0
+
+
 def test_best_two_fit_places_everything():
     for lengths in (np.random.default_rng(3).integers(1, 101, 5000), np.array([60] * 30 + [70] * 5), np.array([3] * 1000)):
         counts = np.bincount(lengths, minlength=101)

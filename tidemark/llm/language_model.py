@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.words import BLANKS, mix, release_memory, text_chunks, utf8, word_spans
-from tidemark.session import stored
+from tidemark.session import remove, run_dir, stored
 
 CLASSES = 1024
 ENDING = 3
@@ -141,8 +141,8 @@ def count_pairs(docs: DataFrame, buckets: int) -> DataFrame:
         n = np.add.reduceat(n[order].astype(np.int64), first)
         words, sizes = np.unique(words[order[first]], return_counts=True)
         contexts, at = np.unique(contexts[order[first]], return_inverse=True)
-        row = SimpleNamespace(sizes=sizes.astype(np.int32), at=at.astype(np.int32), n=n, contexts=contexts)
-        levels = _levels(row)
+        row = SimpleNamespace(sizes=sizes.astype(np.int32), at=at.astype(np.int32), n=n)
+        levels = _levels(row, contexts)
         customers = np.diff(np.r_[levels.first, len(n)])
         shared = _shared(levels, customers[None], np.ones((1, len(customers))), np.ones((1, len(words))))
         columns = _binary(words, row.sizes, row.at, n, contexts, np.bincount(at, n), np.bincount(at).astype(float), shared)
@@ -160,11 +160,11 @@ def _schema(columns: list[str]) -> str:
     return ", ".join(f"{c} {'int' if c in ('bucket', 'part') else 'binary'}" for c in columns)
 
 
-def _levels(row) -> SimpleNamespace:
-    """How a bucket's cells, ordered by word and context, form pairs of word and class, and these form words."""
+def _levels(row, contexts: np.ndarray) -> SimpleNamespace:
+    """How the cells of a bucket with these contexts, ordered by word and context, form pairs of word and class, and these form words."""
     sizes, at = _read(row.sizes, np.int32), _read(row.at, np.int32)
     word = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    kind = (_read(row.contexts) >> _CLASS).astype(np.int16)[at]
+    kind = (contexts >> _CLASS).astype(np.int16)[at]
     new = np.r_[True, (word[1:] != word[:-1]) | (kind[1:] != kind[:-1])]
     first = np.flatnonzero(new)
     pairs = word[first].astype(np.int64) * CLASSES + kind[first]
@@ -304,7 +304,7 @@ def _summed(cells: DataFrame, function, size: int) -> np.ndarray:
 
 def _counted(row) -> np.ndarray:
     """Tokens and words; then how many cells, pairs of word and class, and words have one and two customers."""
-    levels = _levels(row)
+    levels = _levels(row, _read(row.contexts))
     customers = (levels.n, np.diff(np.r_[levels.first, len(levels.n)]), np.diff(np.r_[levels.start, len(levels.pairs)]))
     return np.array([levels.n.sum(), len(levels.start), *((c == few).sum() for c in customers for few in (1, 2))], float)
 
@@ -314,7 +314,7 @@ def fit_language_model(docs: DataFrame, rounds: int = ROUNDS) -> LanguageModel:
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
     counts = cells = stored(count_pairs(docs, buckets), "word-counts", "zstd")
-    known = counts.select("bucket", "words", "sizes", "at", "n", "contexts")
+    known = counts.select("bucket", "words", "sizes", "at", "n")  # a bucket's contexts come with their totals
     tokens, words, *few = _summed(counts, _counted, 8)
     discounts = tuple(float(np.clip(a / max(a + 2 * b, 1), 0.1, 0.95)) for a, b in zip(few[::2], few[1::2]))
 
@@ -326,21 +326,26 @@ def fit_language_model(docs: DataFrame, rounds: int = ROUNDS) -> LanguageModel:
         def sample(counted: pa.Table, totals: pa.Table) -> pa.Table:
             release_memory()  # of the groups before
             [(row, _)] = _rows(counted.to_batches())
-            levels = _levels(row)
-            tables, *above = sample_bucket(levels, _joined([r for r, _ in _rows(totals.to_batches())])[2], given, turn * 1_000_003 + row.bucket, samples)
-            contexts = _binary(_read(row.contexts), np.bincount(levels.at, levels.n), np.bincount(levels.at, tables))
+            own, _, context_tables = _joined([r for r, _ in _rows(totals.to_batches())])
+            levels = _levels(row, own)
+            tables, *above = sample_bucket(levels, context_tables, given, turn * 1_000_003 + row.bucket, samples)
+            contexts = _binary(own, np.bincount(levels.at, levels.n), np.bincount(levels.at, tables))
             return pa.table([counted["bucket"], *contexts, *_binary(_shared(levels, *above), *(x.astype(np.float32) for x in (tables, *above)))], SEATED)
 
         return sample
 
-    seatings = shared(cells, 1)
+    seatings, before = shared(cells, 1), None
     for turn in range(rounds):
         last = turn == rounds - 1
         samples = SAMPLES if last else 1
         totals = context_totals(cells, buckets).filter("bucket is not null")
         cells = known.drop("words").groupBy("bucket").cogroup(totals.groupBy("bucket")).applyInArrow(sampler(seatings[0], turn, samples), _schema(SEATED))
-        cells = stored(cells if last else cells.select(SEATED[:5]), "language-model", "zstd")
+        path = run_dir(docs.sparkSession, "language-model")
+        cells = stored(cells if last else cells.select(SEATED[:5]), "language-model", "zstd", path)
         seatings = shared(cells, samples)
+        if before:
+            remove(docs.sparkSession, before)
+        before = path
 
     most = max(2 * tokens / buckets, 1)
 
@@ -445,7 +450,7 @@ class _Cells:
         self.in_class = self.in_parent = np.zeros((len(seatings), 2, 0))
         if rows:
             row, sample = sorted(rows, key=lambda r: r.words is None)
-            levels = _levels(row)
+            levels = _levels(row, self.contexts)
             self.words, self.pairs = _read(row.words), levels.pairs
             self.cells = levels.word.astype(np.int64) * len(self.contexts) + levels.at
             self.seen = np.bincount(levels.word, levels.n).astype(np.int64)
