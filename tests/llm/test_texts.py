@@ -106,6 +106,15 @@ def test_fitting_leaves_one_table_of_samples(spark, odd_docs):
     assert model.samples.count() == model.cells.count() > 0
 
 
+def test_unpacked_ids_come_in_small_batches():
+    ids = np.arange(2048, dtype="<u2")
+    rows = 2000
+    batch = pa.RecordBatch.from_pydict({"length": [2048] * rows, "ids": [ids.tobytes()] * rows})
+    parts = list(packing.unpacked_ids(iter([batch])))
+    assert sum(p.num_rows for p in parts) == rows and max(p.nbytes for p in parts) < 4 << 20
+    assert all(p.column("ids")[-1].as_py() == ids.tolist() for p in parts)
+
+
 def test_best_two_fit_places_everything():
     for lengths in (np.random.default_rng(3).integers(1, 101, 5000), np.array([60] * 30 + [70] * 5), np.array([3] * 1000)):
         counts = np.bincount(lengths, minlength=101)

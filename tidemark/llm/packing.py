@@ -22,7 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer
 
 from tidemark.llm.words import BLANKS, gather, text_chunks, utf8, word_spans
@@ -138,11 +138,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE_SCHEMA + (", ids binary" if keep_ids else ""))
 
 
-@F.arrow_udf(ArrayType(IntegerType()))
-def unpacked_ids(ids: pa.Array, length: pa.Array) -> pa.Array:
-    """Token ids of a piece from its bytes and its number of tokens."""
-    found = [np.frombuffer(data, f"<u{len(data) // n}").astype(np.int32) for data, n in zip(ids.to_pylist(), length.to_pylist())]
-    return pa.array(found, pa.list_(pa.int32()))
+def unpacked_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces with their token ids as lists instead of bytes, in batches of bounded size."""
+    for chunk in text_chunks(batches, "ids"):
+        length = chunk.column("length").to_numpy()
+        data = b"".join(chunk.column("ids").to_pylist())
+        ids = np.frombuffer(data, f"<u{len(data) // length.sum()}").astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(length)], pa.int32()), pa.array(ids))
+        yield chunk.set_column(chunk.schema.get_field_index("ids"), "ids", lists)
 
 
 def best_two_fit(counts: np.ndarray, capacity: int) -> pd.DataFrame:
@@ -217,4 +220,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
     """Tokenize (doc_id, text) documents once and pack them."""
     packed = pack(stored(token_pieces(docs, tokenizer_file, capacity, keep_ids=keep_ids), "token-pieces", "zstd"), capacity)
-    return packed.withColumn("ids", unpacked_ids("ids", "length")) if keep_ids else packed
+    if not keep_ids:
+        return packed
+    schema = StructType([StructField(f.name, ArrayType(IntegerType()) if f.name == "ids" else f.dataType) for f in packed.schema])
+    return packed.mapInArrow(unpacked_ids, schema)
