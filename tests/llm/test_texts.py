@@ -196,6 +196,24 @@ def test_words_of_one_ending_are_contexts_of_their_own(spark, monkeypatch):
     assert scores[0] == pytest.approx(scores[1], abs=0.3)
 
 
+def test_each_pass_scores_a_share_of_the_words(spark, monkeypatch):
+    texts = [f"word{i % 20} and word{i % 7}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 100)
+    model = language_model.fit_language_model(docs)
+    write, passes = language_model.stored, []
+
+    def stored(*args):
+        passes.append(write(*args))
+        return passes[-1]
+
+    monkeypatch.setattr(language_model, "stored", stored)
+    language_model.score_texts(docs, model)
+    tokens, _, _ = language_model.token_pairs(pa.array(texts))
+    shares = np.bincount(language_model._bucket(tokens, model.buckets) % language_model.PASSES, minlength=language_model.PASSES)
+    assert [p.agg({"n_tokens": "sum"}).first()[0] or 0 for p in passes] == shares.tolist()
+
+
 @pytest.mark.parametrize("customers, new, discount", [(3, 0.7, 0.4), (6, 2.5, 0.8), (40, 0.3, 0.6), (128, 9.0, 0.7), (400, 9.0, 0.7), (400, 300.0, 0.4)])
 def test_seating_follows_the_restaurant_process(customers, new, discount):
     """Drawn numbers of tables against their distribution, found by seating one customer after another."""

@@ -15,7 +15,7 @@ context, which are added up in a table split by context, and of each class.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
 from types import SimpleNamespace
@@ -33,7 +33,7 @@ ENDING = 3
 BUCKET_BYTES = 4 << 20  # of text for each bucket of words
 CHUNK_BYTES = 8 << 20
 ROUNDS, BURN_IN, SAMPLES = 2, 1, 2
-PASSES = 3  # over the texts to score, so that the shuffles of only one are on disk
+PASSES = 3  # over the texts to score, each for its share of the words, so that only that share's shuffles are on disk
 EXACT = 128  # customers whose seating is drawn from its exact distribution
 STRENGTH = 1.0
 
@@ -74,20 +74,28 @@ class LanguageModel:
     buckets: int
 
 
-def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every token, those that close a text included, its word, its context and its text."""
+def token_pairs(texts: pa.Array, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every token, those that close a text included, its word, its context and its text.
+
+    With ``wanted``, which tells for each word whether to keep it, only for those.
+    """
     raw, at = utf8(texts)
     words, bounds, start, stop = word_spans(raw, at, BLANKS)
     text = np.repeat(np.arange(len(texts)), np.diff(bounds) + 1)
     place = np.arange(len(words)) + np.repeat(np.arange(len(texts)), np.diff(bounds))
-    tokens, context = np.full(len(text), END), np.zeros(len(text), np.uint64)
-    tokens[place] = words
+    tokens, before = np.full(len(text), END), np.full(len(text), -1)
+    tokens[place], before[place + 1] = words, np.arange(len(words))
+    if wanted:
+        own = wanted(tokens)
+        tokens, before, text = tokens[own], before[own], text[own]
+    context, inner = np.zeros(len(text), np.uint64), np.flatnonzero(before >= 0)
+    words, start, stop = (x[before[inner]] for x in (words, start, stop))
     ending = np.zeros(len(words), np.uint64)
     for back in range(1, ENDING + 1):
         letter = BLANKS[raw[np.maximum(stop - back, 0)]].astype(np.uint64) if len(words) else ending
         ending = ending * np.uint64(257) + np.where(stop - back >= start, letter, 0).astype(np.uint64)
     kind = np.uint64(1) + mix(ending) % np.uint64(CLASSES - 1)  # 0 opens a text
-    context[place + 1] = kind << _CLASS | words >> (np.uint64(64) - _CLASS)
+    context[inner] = kind << _CLASS | words >> (np.uint64(64) - _CLASS)
     return tokens, context, text
 
 
@@ -98,9 +106,13 @@ def _distinct(words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.n
     return order, np.flatnonzero(np.r_[True, (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])])
 
 
+def _bucket(hashes: np.ndarray, count: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) % np.uint64(count)).astype(np.int32)
+
+
 def _buckets(hashes: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
     """Rows of each bucket, in their order."""
-    bucket = ((hashes >> np.uint64(32)) % np.uint64(count)).astype(np.int32)
+    bucket = _bucket(hashes, count)
     order = np.argsort(bucket, kind="stable")
     bounds = np.searchsorted(bucket[order], np.arange(count + 1))
     for b in np.flatnonzero(np.diff(bounds)):
@@ -369,22 +381,27 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     buckets, seatings, tokens, splits = model.buckets, model.seatings, model.tokens, model.splits
     seating = seatings[0]
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, chunk in enumerate(text_chunks(batches, limit=CHUNK_BYTES)):
-            found, before = [], 0
-            for part in text_chunks(iter([chunk])):
-                words, contexts, text = token_pairs(part.column("text"))
-                found.append((words, contexts, text + before))
-                before += part.num_rows
-            words, contexts, text = (np.concatenate(x) for x in zip(*found))
-            ids = chunk.column("doc_id").to_numpy(zero_copy_only=False)
-            for b, rows in _buckets(words, buckets):
-                order, first = _distinct(words[rows], contexts[rows])
-                rows = rows[order]
-                n = np.diff(np.r_[first, len(rows)]).astype(np.uint32)
-                columns = _binary(words[rows[first]], contexts[rows[first]], n, text[rows].astype(np.uint16), ids)
-                split = pa.array([(number + int(ids[0])) % splits.get(b, 1)], pa.int32())
-                yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), split, *columns], ["bucket", "split", "words", "contexts", "n", "texts", "ids"])
+    def asker(turn: int):
+        """Tokens of the texts whose words lie in this turn's buckets."""
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, chunk in enumerate(text_chunks(batches, limit=CHUNK_BYTES)):
+                found, before = [], 0
+                for part in text_chunks(iter([chunk])):
+                    words, contexts, text = token_pairs(part.column("text"), lambda words: _bucket(words, buckets) % PASSES == turn)
+                    found.append((words, contexts, text + before))
+                    before += part.num_rows
+                words, contexts, text = (np.concatenate(x) for x in zip(*found))
+                ids = chunk.column("doc_id").to_numpy(zero_copy_only=False)
+                for b, rows in _buckets(words, buckets):
+                    order, first = _distinct(words[rows], contexts[rows])
+                    rows = rows[order]
+                    n = np.diff(np.r_[first, len(rows)]).astype(np.uint32)
+                    columns = _binary(words[rows[first]], contexts[rows[first]], n, text[rows].astype(np.uint16), ids)
+                    split = pa.array([(number + int(ids[0])) % splits.get(b, 1)], pa.int32())
+                    yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), split, *columns], ["bucket", "split", "words", "contexts", "n", "texts", "ids"])
+
+        return ask
 
     columns = ["doc_id", "n_tokens", "n_known", "base_score", "score", "context"]
 
@@ -420,9 +437,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     known = model.cells.unionByName(model.samples, allowMissingColumns=True)
     known = known.unionByName(model.contexts.filter("bucket is not null"), allowMissingColumns=True).withColumn("split", parts)
     passes = []
-    for number in range(PASSES):
-        own = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(PASSES)) == number)
-        asked = own.mapInArrow(ask, asked_schema).groupBy("bucket", "split").cogroup(known.groupBy("bucket", "split"))
+    for turn in range(PASSES):
+        own = known.filter(F.col("bucket") % PASSES == turn)
+        asked = docs.mapInArrow(asker(turn), asked_schema).groupBy("bucket", "split").cogroup(own.groupBy("bucket", "split"))
         passes.append(stored(asked.applyInArrow(answer, "doc_id long, n_tokens double, n_known double, base_score double, score double, context long"), "scores", "zstd"))
     scored = reduce(DataFrame.unionAll, passes)
 
